@@ -1,18 +1,216 @@
-"""Placeholder until the streaming jobs land."""
+"""Streaming fleet jobs over the input folder's tables read as file streams.
+
+Every job runs its stream until the available input is read
+(``availableNow``), keeps its checkpoint under the shared folder, and
+returns its current result table. Running it again over the same folder
+resumes from the checkpoint: new files are processed, old ones never twice.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from fleetlens.operators import utilization as U
+from fleetlens.operators.capacity import queue_depth
+from fleetlens.operators.metrics import cloud_metric_rows, egress_metric_rows
+from fleetlens.operators.network import DEFAULT_TZ
+from fleetlens.operators.processes import classify_processes
+from fleetlens.operators.hosts import listed_hosts
+from fleetlens.schemas import HOST, ROUND
+from fleetlens.session import shared_dir
+from fleetlens.sinks import append_metrics
+from fleetlens.sources import read_table
+from fleetlens.streaming.incremental import (
+    latest_rows,
+    read_stream,
+    run_incremental,
+    stream_folder,
+)
+
+# Rows collected more than this after their round (or received after their
+# sample) are late and ignored; it is also the watermark delay.
+LATE_S = 600
+WATERMARK = "10 minutes"
+
+FIGURES_SCHEMA = T.StructType(
+    [T.StructField("cloud", T.StringType()), T.StructField("snapshot_ts", T.TimestampType())]
+    + [T.StructField(c, T.LongType()) for c in U.FIGURES])
+
+
+def _on_time(event: str, arrival: str) -> F.Column:
+    return (F.unix_micros(arrival) - F.unix_micros(event)) <= LATE_S * 1_000_000
+
+
+def stream_cloud_utilization(spark: SparkSession, root: str, metrics_path: str | None = None) -> DataFrame:
+    """Cloud figures per round from host rounds, processes and sandbox files as streams.
+
+    Host rows collected more than 10 minutes after their round are ignored.
+    Each micro-batch recomputes the rounds it touched with the batch
+    operators and appends their metric rows, so the result equals the batch
+    job over the on-time host rounds.
+    """
+    hosts = (read_stream(spark, root, "host_rounds").withWatermark("snapshot_ts", WATERMARK)
+             .filter(_on_time("snapshot_ts", "collected_ts")))
+    inputs = {"host_rounds": hosts,
+              "proc_snapshots": read_stream(spark, root, "proc_snapshots"),
+              "sandbox_files": read_stream(spark, root, "sandbox_files")}
+
+    def recompute(staged: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
+        summary = U.host_summary(staged["host_rounds"], staged["proc_snapshots"], staged["sandbox_files"])
+        return U.cloud_figures(summary)
+
+    metrics = metrics_path or f"{shared_dir(spark)}/metrics"
+    out = run_incremental(spark, stream_folder(spark, "cloud_utilization", root), inputs, ROUND,
+                          recompute, FIGURES_SCHEMA,
+                          publish=lambda rows: append_metrics(cloud_metric_rows(rows), metrics))
+    return latest_rows(spark, out, FIGURES_SCHEMA, ROUND)
+
+
+QUEUE_SCHEMA = T.StructType([T.StructField("snapshot_ts", T.TimestampType()),
+                             T.StructField("idle_jobs", T.LongType()),
+                             T.StructField("enough", T.BooleanType())])
 
 
-def stream_cloud_utilization(spark: SparkSession, root: str) -> DataFrame:
-    raise NotImplementedError
+def stream_queue_depth(spark: SparkSession, root: str, min_idle: int = 150) -> DataFrame:
+    """Idle jobs and the enough flag per queue listing as listings arrive.
 
+    Listings are keyed by their exact time, so two listings never add up.
+    """
+    inputs = {"queue_jobs": read_stream(spark, root, "queue_jobs")}
 
-def stream_daily_egress(spark: SparkSession, root: str) -> DataFrame:
-    raise NotImplementedError
+    def recompute(staged: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
+        return queue_depth(staged["queue_jobs"], min_idle)
 
+    out = run_incremental(spark, stream_folder(spark, "queue_depth", root), inputs, ["snapshot_ts"],
+                          recompute, QUEUE_SCHEMA)
+    return latest_rows(spark, out, QUEUE_SCHEMA, ["snapshot_ts"])
 
-def stream_queue_depth(spark: SparkSession, root: str) -> DataFrame:
-    raise NotImplementedError
+
+ALERT_SCHEMA = T.StructType([T.StructField("cloud", T.StringType()),
+                             T.StructField("snapshot_ts", T.TimestampType()),
+                             T.StructField("ip", T.StringType()),
+                             T.StructField("alert", T.StringType()),
+                             T.StructField("payloads", T.LongType()),
+                             T.StructField("pilots", T.LongType())])
 
 
 def stream_slot_alerts(spark: SparkSession, root: str) -> DataFrame:
-    raise NotImplementedError
+    """Alerts for hosts not yet accepted: 'unreachable' or 'underfilled', per round.
+
+    Host rounds arrive as a stream (late rows ignored, exact repeats dropped
+    within the watermark); accepted hosts and processes are read as tables.
+    A host round whose alert is withdrawn by later rows is kept as a row with
+    no alert in the output and left out of the result, so each host round
+    alerts at most once.
+    """
+    hosts = (read_stream(spark, root, "host_rounds")
+             .filter(_on_time("snapshot_ts", "collected_ts"))
+             .withWatermark("snapshot_ts", WATERMARK)
+             .dropDuplicatesWithinWatermark())
+    accepted = read_table(spark, root, "accepted_hosts").select("cloud", "ip").distinct()
+    procs = read_table(spark, root, "proc_snapshots")
+
+    def recompute(staged: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
+        listed = listed_hosts(staged["host_rounds"]).join(accepted, ["cloud", "ip"], "left_anti")
+        counts = (classify_processes(procs.join(touched, HOST, "left_semi"), "belle_audit")
+                  .groupBy(*HOST).agg(F.count_if("is_payload").alias("payloads"),
+                                      F.count_if("is_pilot").alias("pilots")))
+        joined = listed.join(counts, HOST, "left")
+        pl, pi = F.coalesce("payloads", F.lit(0)), F.coalesce("pilots", F.lit(0))
+        alert = (F.when(~F.col("reachable"), "unreachable")
+                 .when((pl < pi) | (pl == 0), "underfilled"))
+        return joined.select(*HOST, alert.alias("alert"),
+                             F.when(F.col("reachable"), pl).cast("long").alias("payloads"),
+                             F.when(F.col("reachable"), pi).cast("long").alias("pilots"))
+
+    out = run_incremental(spark, stream_folder(spark, "slot_alerts", root), {"host_rounds": hosts},
+                          HOST, recompute, ALERT_SCHEMA)
+    return latest_rows(spark, out, ALERT_SCHEMA, HOST).filter(F.col("alert").isNotNull())
+
+
+EGRESS_SCHEMA = T.StructType([T.StructField("ip", T.StringType()),
+                              T.StructField("ts", T.TimestampType()),
+                              T.StructField("sent_bytes", T.LongType())])
+EGRESS_STATE = T.StructType([T.StructField("baseline", T.LongType()),
+                             T.StructField("buffer", T.StringType())])
+
+
+def _egress_state_fn(tz: str):
+    """Per-server state step: baseline before the buffer, and the samples of
+    the last 10 minutes of event time, which a sample on time may still join.
+
+    All buffered samples are re-evaluated in (ts, tx_bytes) order at every
+    step, and samples that fall out of the reordering horizon are committed
+    into the baseline.
+    """
+    horizon = pd.Timedelta(seconds=LATE_S)
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (ip,) = key
+        new = pd.concat(list(batches), ignore_index=True)[["ts", "tx_bytes"]]
+        new = new.assign(ts=pd.to_datetime(new["ts"], utc=True), tx_bytes=new["tx_bytes"].astype("int64"))
+        baseline, buffered = None, new.iloc[0:0]
+        if state.exists:
+            baseline, raw = state.get
+            rows = json.loads(raw)
+            buffered = pd.DataFrame({"ts": pd.to_datetime([r[0] for r in rows], unit="us", utc=True),
+                                     "tx_bytes": pd.Series([r[1] for r in rows], dtype="int64")})
+        samples = (pd.concat([buffered, new], ignore_index=True)
+                   .drop_duplicates().sort_values(["ts", "tx_bytes"], kind="stable")
+                   .reset_index(drop=True))
+        local = samples["ts"].dt.tz_convert(tz)
+        midnight = (local.dt.hour == 0) & (local.dt.minute == 0)
+        cutoff = samples["ts"].max() - horizon
+        sent, committed = [], baseline
+        current = baseline
+        for i, (ts, tx) in enumerate(zip(samples["ts"], samples["tx_bytes"])):
+            if current is None or midnight.iloc[i]:
+                current = int(tx)
+            sent.append(int(tx) - current)
+            if ts < cutoff:
+                committed = current
+        keep = samples["ts"] >= cutoff
+        rest = samples[keep]
+        state.update((committed, json.dumps(
+            [[int(t.value // 1000), int(x)] for t, x in zip(rest["ts"], rest["tx_bytes"])])))
+        out = pd.DataFrame({"ip": ip, "ts": samples["ts"], "sent_bytes": sent})
+        yield out.groupby("ts", as_index=False).last()[["ip", "ts", "sent_bytes"]]
+
+    return step
+
+
+def stream_daily_egress(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
+                        metrics_path: str | None = None) -> DataFrame:
+    """Bytes sent since the local-midnight baseline per sample, as a stream.
+
+    The baseline is kept as state per server across micro-batches and
+    restarts. Samples received more than 10 minutes after their time are
+    late and ignored, as are failed reads and exact repeats. Each batch's rows
+    are written to the output and appended as 'send' metrics; a sample
+    re-evaluated in a later batch supersedes its earlier row.
+    """
+    folder = stream_folder(spark, "daily_egress", root)
+    samples = (read_stream(spark, root, "tx_counters")
+               .filter(F.col("tx_bytes").isNotNull() & _on_time("ts", "received_ts"))
+               .select("ip", "ts", "tx_bytes"))
+    updates = samples.groupBy("ip").applyInPandasWithState(
+        _egress_state_fn(tz), EGRESS_SCHEMA, EGRESS_STATE, "update", GroupStateTimeout.NoTimeout)
+    out, metrics = f"{folder}/out", metrics_path or f"{shared_dir(spark)}/metrics"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        path = f"{out}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        append_metrics(egress_metric_rows(spark.read.schema(EGRESS_SCHEMA).parquet(path)), metrics)
+
+    query = (updates.writeStream.foreachBatch(handle).outputMode("update")
+             .option("checkpointLocation", f"{folder}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return latest_rows(spark, out, EGRESS_SCHEMA, ["ip", "ts"])
