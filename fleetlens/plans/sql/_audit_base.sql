@@ -24,7 +24,7 @@ audit AS (
 ),
 idle AS (
   SELECT cloud, snapshot_ts, ip, payloads, pilots,
-         list_filter([printf('slot%02d', i) FOR i IN range(1, 9)], s -> NOT list_contains(owners, s))
+         list_filter([printf('slot%02d', i) FOR i IN range(1, 9)], lambda s: NOT list_contains(owners, s))
            AS idle_slots
   FROM audit WHERE payloads < pilots OR payloads = 0
 ),

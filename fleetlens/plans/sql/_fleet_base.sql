@@ -55,7 +55,7 @@ boxes AS (
          CASE WHEN contains(arg, '/') THEN regexp_extract(arg, '^(.*)/[^/]*$', 1) END AS sandbox
   FROM (
     SELECT cloud, snapshot_ts, ip, ppid,
-           list_filter(regexp_split_to_array(trim(arg_min(cmd, pid)), '\s+'), x -> x <> '')[2] AS arg
+           list_filter(regexp_split_to_array(trim(arg_min(cmd, pid)), '\s+'), lambda x: x <> '')[2] AS arg
     FROM procs WHERE contains(cmd, 'condor') GROUP BY cloud, snapshot_ts, ip, ppid
   )
 ),
