@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import inventory as I
+from fleetlens.operators import launches as L
 from fleetlens.operators.asof import last_value
+from fleetlens.sources import captures as CP
 from fleetlens.sources import read_table
 
 
@@ -76,3 +78,20 @@ def catalog_as_of(spark: SparkSession, root: str) -> DataFrame:
     return (timeline.filter(F.col("_is_round"))
             .select("cloud", "snapshot_ts", "c.catalog_ts", "c.host", "c.port", "c.hypervisor",
                     "c.available"))
+
+
+def vm_inventory(spark: SparkSession, root: str, cloud: str = "all", vm_type: str = "all") -> DataFrame:
+    """The VM list: every workspace of the captured status listings, typed batch
+    or interactive, with its image and state, filtered by cloud and type."""
+    lines = read_table(spark, root, "capture_lines")
+    return I.vm_inventory(CP.workspace_blocks(lines), read_table(spark, root, "vm_listings"),
+                          CP.launch_history(lines), read_table(spark, root, "cloud_status"),
+                          cloud=cloud, vm_type=vm_type)
+
+
+def launch_audit(spark: SparkSession, root: str, owner: str | None = None,
+                 url_style: str = "path") -> DataFrame:
+    """Effective settings and first error of every captured VM launch request."""
+    lines = read_table(spark, root, "capture_lines")
+    return L.launch_audit(L.launch_requests(lines), read_table(spark, root, "cloud_status"),
+                          read_table(spark, root, "credentials"), owner=owner, url_style=url_style)
