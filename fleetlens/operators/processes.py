@@ -16,11 +16,14 @@ from fleetlens.schemas import HOST
 
 # Text a payload command contains in the pilot walk and the stall audit.
 WALK_PAYLOAD_TEXT = "basf2"
+# A pilot's sandbox is named by the first argument of its child whose command contains this.
+SANDBOX_CHILD_TEXT = "condor"
 
 
 def distinct_processes(proc_snapshots: DataFrame) -> DataFrame:
-    """One row per (cloud, snapshot_ts, ip, pid); repeated captures are copies."""
-    return proc_snapshots.dropDuplicates(HOST + ["pid"])
+    """One row per (cloud, snapshot_ts, ip, pid); repeated captures are copies,
+    so a hash-based distinct of whole rows removes them."""
+    return proc_snapshots.distinct()
 
 
 def classify_processes(proc_snapshots: DataFrame,
@@ -33,12 +36,70 @@ def classify_processes(proc_snapshots: DataFrame,
     )
 
 
-def process_counts(proc_snapshots: DataFrame, profile: str | Column = "belle_metrics") -> DataFrame:
-    """Payload and pilot counts per host round that has processes."""
-    return classify_processes(proc_snapshots, profile).groupBy(*HOST).agg(
+def process_facts(proc_snapshots: DataFrame, profile: str | Column = "belle_metrics") -> DataFrame:
+    """Narrow facts of every distinct process, clustered by host round.
+
+    The flags are computed at the scan, so the shuffle carries a few small
+    columns per process instead of whole commands. Rows are partitioned by
+    (cloud, snapshot_ts, ip) once; every per-host and per-parent aggregation
+    on top runs without another shuffle, and the exchange is reused by all
+    branches of a query built on the same facts.
+    """
+    cmd = F.trim("cmd")
+    payload = is_payload(profile, "cmd")
+    has_condor = F.col("cmd").contains(SANDBOX_CHILD_TEXT)
+    return (proc_snapshots.select(
+        *HOST, "pid", "ppid",
+        is_pilot("cmd").alias("is_pilot"),
+        payload.alias("is_payload"),
+        F.when(payload, F.col("owner")).alias("payload_owner"),
+        cmd.contains(WALK_PAYLOAD_TEXT).alias("walk_stop"),
+        has_condor.alias("has_condor"),
+        F.when(has_condor, dirname(ws_field("cmd", 1))).alias("condor_dir"))
+        .repartition(*HOST)
+        .distinct())
+
+
+def host_processes(proc_snapshots: DataFrame, profile: str | Column = "belle_metrics") -> DataFrame:
+    """One row per host round with processes: counts, payload owners and the
+    maps the pilot walk reads.
+
+    * ``payloads``, ``pilots``: distinct processes tagged so;
+    * ``payload_owners``: owners of payload processes;
+    * ``first_child``: parent pid -> its child with the lowest pid;
+    * ``sandboxes``: parent pid -> directory of the first argument of its
+      lowest-pid child whose command contains 'condor';
+    * ``stops``: pids whose command contains the payload text of the walk;
+    * ``pilot_pids``: pids of pilots.
+
+    Two aggregations, by (host round, parent) and then by host round, both on
+    the host-round partitioning of ``process_facts``. A group is one
+    machine's process table at one time.
+    """
+    facts = process_facts(proc_snapshots, profile)
+    by_parent = facts.groupBy(*HOST, "ppid").agg(
+        F.min("pid").alias("child"),
+        F.min(F.when(F.col("has_condor"), F.struct("pid", "condor_dir"))).alias("condor_child"),
         F.count_if("is_payload").alias("payloads"),
         F.count_if("is_pilot").alias("pilots"),
-    )
+        F.collect_set("payload_owner").alias("owners"),
+        F.collect_list(F.when(F.col("walk_stop"), F.col("pid"))).alias("stops"),
+        F.collect_list(F.when(F.col("is_pilot"), F.col("pid"))).alias("pilot_pids"))
+    box = F.col("condor_child")
+    return by_parent.groupBy(*HOST).agg(
+        F.sum("payloads").cast("long").alias("payloads"),
+        F.sum("pilots").cast("long").alias("pilots"),
+        F.array_distinct(F.flatten(F.collect_list("owners"))).alias("payload_owners"),
+        F.map_from_entries(F.collect_list(F.struct("ppid", "child"))).alias("first_child"),
+        F.map_from_entries(F.collect_list(F.when(box.isNotNull(), F.struct("ppid", box["condor_dir"]))))
+        .alias("sandboxes"),
+        F.flatten(F.collect_list("stops")).alias("stops"),
+        F.flatten(F.collect_list("pilot_pids")).alias("pilot_pids"))
+
+
+def process_counts(proc_snapshots: DataFrame, profile: str | Column = "belle_metrics") -> DataFrame:
+    """Payload and pilot counts per host round that has processes."""
+    return host_processes(proc_snapshots, profile).select(*HOST, "payloads", "pilots")
 
 
 def host_counts(host_rounds: DataFrame, proc_snapshots: DataFrame,
@@ -59,42 +120,19 @@ def host_counts(host_rounds: DataFrame, proc_snapshots: DataFrame,
     )
 
 
-def _walk_inputs(procs: DataFrame) -> DataFrame:
-    """Per host round with pilots: first-child map, payload pids and pilot pids.
-
-    The first child of a process is its child with the lowest pid. Only
-    parents enter the map; a pid missing from it is a leaf.
-    """
-    p = procs.select(*HOST, "pid", "ppid", F.trim("cmd").alias("tcmd"))
-    first_child = p.groupBy(*HOST, "ppid").agg(F.min("pid").alias("child"))
-    edges = first_child.select(*HOST, F.lit(0).alias("kind"), F.col("ppid").alias("a"),
-                               F.col("child").alias("b"))
-    marked = p.filter(F.col("tcmd").contains(WALK_PAYLOAD_TEXT)).select(
-        *HOST, F.lit(1).alias("kind"), F.col("pid").alias("a"), F.lit(None).cast("long").alias("b"))
-    pilots = p.filter(is_pilot("tcmd")).select(
-        *HOST, F.lit(2).alias("kind"), F.col("pid").alias("a"), F.lit(None).cast("long").alias("b"))
-    kind = F.col("kind")
-    return (edges.unionByName(marked).unionByName(pilots)
-            .groupBy(*HOST).agg(
-                F.map_from_entries(F.collect_list(F.when(kind == 0, F.struct("a", "b")))).alias("first_child"),
-                F.collect_list(F.when(kind == 1, F.col("a"))).alias("marked"),
-                F.collect_list(F.when(kind == 2, F.col("a"))).alias("pilots"))
-            .filter(F.size("pilots") > 0))
-
-
-def pilot_leaves(proc_snapshots: DataFrame, max_depth: int = 32) -> DataFrame:
+def pilot_walks(host_procs: DataFrame, max_depth: int = 32) -> DataFrame:
     """Walk each pilot down its first child until a payload or a leaf.
 
-    A walk stops at a process whose command contains the payload text or that
-    has no child, after at most ``max_depth`` moves. ``hit_cap`` marks walks
-    stopped only by the cap. The walk runs as a fold over a per-host map
-    inside the JVM: one shuffle, no join per tree level.
+    ``host_procs`` is ``host_processes``. A walk stops at a process whose
+    command contains the payload text or that has no child, after at most
+    ``max_depth`` moves; ``hit_cap`` marks walks stopped only by the cap.
+    The walk is a fold over the host's first-child map inside the JVM: no
+    join per tree level. ``sandbox`` is the pilot's sandbox directory.
     """
-    inputs = _walk_inputs(distinct_processes(proc_snapshots))
-    fc, marked = F.col("first_child"), F.col("marked")
+    fc, stops_at = F.col("first_child"), F.col("stops")
 
     def stops(pid: Column) -> Column:
-        return F.array_contains(marked, pid) | ~F.map_contains_key(fc, pid)
+        return F.array_contains(stops_at, pid) | ~F.map_contains_key(fc, pid)
 
     def step(acc: Column, _: Column) -> Column:
         cur, depth, done = acc["cur"], acc["depth"], acc["done"]
@@ -112,20 +150,19 @@ def pilot_leaves(proc_snapshots: DataFrame, max_depth: int = 32) -> DataFrame:
         end = F.aggregate(moves, start, step)
         return F.struct(pilot.alias("pilot_pid"), end["cur"].alias("leaf_pid"),
                         end["depth"].alias("depth"),
-                        F.array_contains(marked, end["cur"]).alias("has_payload"),
-                        (~(end["done"] | stops(end["cur"]))).alias("hit_cap"))
+                        F.array_contains(stops_at, end["cur"]).alias("has_payload"),
+                        (~(end["done"] | stops(end["cur"]))).alias("hit_cap"),
+                        F.try_element_at(F.col("sandboxes"), pilot).alias("sandbox"))
 
-    return (inputs.select(*HOST, F.explode(F.transform("pilots", walk)).alias("w"))
-            .select(*HOST, "w.pilot_pid", "w.leaf_pid", "w.depth", "w.has_payload", "w.hit_cap"))
+    return (host_procs.filter(F.size("pilot_pids") > 0)
+            .select(*HOST, F.explode(F.transform("pilot_pids", walk)).alias("w"))
+            .select(*HOST, "w.pilot_pid", "w.leaf_pid", "w.depth", "w.has_payload", "w.hit_cap",
+                    "w.sandbox"))
 
 
-def pilot_sandboxes(proc_snapshots: DataFrame) -> DataFrame:
-    """Sandbox of each parent: directory of the first argument of its lowest-pid
-    child whose command contains 'condor'."""
-    p = distinct_processes(proc_snapshots).filter(F.col("cmd").contains("condor"))
-    return (p.groupBy(*HOST, "ppid").agg(F.min_by("cmd", "pid").alias("child_cmd"))
-            .select(*HOST, F.col("ppid").alias("pilot_pid"),
-                    dirname(ws_field("child_cmd", 1)).alias("sandbox")))
+def pilot_leaves(proc_snapshots: DataFrame, max_depth: int = 32) -> DataFrame:
+    """End of each pilot's first-child walk, per host round."""
+    return pilot_walks(host_processes(proc_snapshots), max_depth).drop("sandbox")
 
 
 def orphan_processes(proc_snapshots: DataFrame) -> DataFrame:

@@ -1,12 +1,18 @@
 """Process forests: depth of every process and pilot subtree sizes.
 
-Both walk the forest top-down one level per step: the frontier joins the
-processes on (host round, parent pid), and the loop ends when a level is
-empty. The child side is partitioned once by (host round, ppid) and cached,
-so a step shuffles one level, not the whole table. Process trees are
-shallow, so there are few steps; a step's action only counts rows and
-brings nothing to the driver. Keys include the pid, so a host with many
-processes spreads over many tasks.
+A forest never leaves its host round, so each host round's parent links
+become one map (pid -> ppid) after a single shuffle of narrow rows, and the
+walks run inside the JVM on that map:
+
+* depth and root by pointer doubling: every process points to an ancestor
+  and knows the distance to it; each step replaces the pointer by the
+  pointer's pointer, so ``DOUBLING_STEPS`` steps reach roots up to
+  2 ** DOUBLING_STEPS levels up;
+* pilot ancestors by a fold up the parent links, as many steps as the
+  process is deep.
+
+A group is one machine's process table at one time, bounded whatever the
+size of the fleet or the length of the history.
 """
 
 from __future__ import annotations
@@ -15,70 +21,98 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import is_payload, is_pilot
-from fleetlens.operators.processes import distinct_processes
 from fleetlens.schemas import HOST
 
-# Safety bound on forest depth; a parent cycle has no root and is never entered.
-MAX_LEVELS = 4096
+# Pointer-doubling steps: forests up to 2 ** 12 = 4096 levels deep are resolved.
+# A process on a parent cycle has no root and gets no row.
+DOUBLING_STEPS = 12
+
+
+def _host_links(proc_snapshots: DataFrame) -> DataFrame:
+    """Per host round: the parent map and a flag map (is_pilot, is_payload) of its processes."""
+    payload = is_payload("belle_metrics", "cmd") | is_payload("atlas", "cmd")
+    facts = (proc_snapshots.select(*HOST, "pid", "ppid", is_pilot("cmd").alias("is_pilot"),
+                                   payload.alias("is_payload"))
+             .repartition(*HOST).distinct())
+    return facts.groupBy(*HOST).agg(
+        F.map_from_entries(F.collect_list(F.struct("pid", "ppid"))).alias("parent"),
+        F.map_from_entries(F.collect_list(F.struct("pid", F.struct("is_pilot", "is_payload"))))
+        .alias("flags"))
+
 
+def _has_parent(parent: Column, pid: Column, ppid: Column) -> Column:
+    """True when ppid is the pid of another process of the host round."""
+    return F.map_contains_key(parent, ppid) & (ppid != pid)
 
-def forest_levels(proc_snapshots: DataFrame, carry: Column | None = None) -> DataFrame:
-    """Every process reachable from a root, with depth, root pid and a carried array.
+
+def _double(links: Column) -> Column:
+    """One pointer-doubling step: point to the pointer's pointer, add the distances."""
+    return F.transform_values(links, lambda _, v: F.struct(
+        F.element_at(links, v["up"])["up"].alias("up"),
+        (v["d"] + F.element_at(links, v["up"])["d"]).alias("d")))
+
+
+def forest(proc_snapshots: DataFrame) -> DataFrame:
+    """Every process with its depth and the root's pid, plus the host's maps.
 
     A root is a process whose ppid is not the pid of another process of its
-    host round. ``carry`` is evaluated on a parent and, when not NULL,
-    appended to the array its children carry (e.g. the pids of pilot
-    ancestors).
+    host round; its depth is 0. ``rooted`` is false for a process on (or
+    below) a parent cycle, which has no root; its depth and root are then
+    meaningless.
     """
-    procs = distinct_processes(proc_snapshots).select(*HOST, "pid", "ppid", "cmd")
-    parents = procs.select(*HOST, F.col("pid").alias("ppid"), F.lit(True).alias("_p"))
-    with_parent = procs.join(parents, HOST + ["ppid"], "left")
-    is_root = F.col("_p").isNull() | (F.col("ppid") == F.col("pid"))
-    children = with_parent.filter(~is_root).drop("_p").repartition(*HOST, "ppid").cache()
-    level = (with_parent.filter(is_root)
-             .select(*HOST, "pid", "cmd", F.lit(0).cast("long").alias("depth"),
-                     F.col("pid").alias("root_pid"),
-                     F.array().cast("array<long>").alias("carried"))
-             .cache())
-    carry = F.lit(None).cast("long") if carry is None else carry
-    levels, steps = [], 0
-    while level.count() > 0 and steps < MAX_LEVELS:
-        levels.append(level)
-        parent_side = level.select(
-            *HOST, F.col("pid").alias("ppid"), "depth", "root_pid",
-            F.when(carry.isNull(), F.col("carried"))
-            .otherwise(F.concat("carried", F.array(carry))).alias("carried"))
-        level = (children.join(parent_side, HOST + ["ppid"], "inner")
-                 .select(*HOST, "pid", "cmd", (F.col("depth") + 1).alias("depth"),
-                         "root_pid", "carried")
-                 .cache())
-        steps += 1
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+    links = _host_links(proc_snapshots)
+    parent = F.col("parent")
+    start = F.transform_values(parent, lambda pid, ppid: F.when(
+        _has_parent(parent, pid, ppid), F.struct(ppid.alias("up"), F.lit(1).cast("long").alias("d"))
+    ).otherwise(F.struct(pid.alias("up"), F.lit(0).cast("long").alias("d"))))
+    df = links.select(*HOST, "parent", "flags", start.alias("m0"))
+    for i in range(DOUBLING_STEPS):
+        df = df.select(*HOST, "parent", "flags", _double(F.col(f"m{i}")).alias(f"m{i + 1}"))
+    final = F.col(f"m{DOUBLING_STEPS}")
+    # explode_outer: a plain explode would add a non-empty filter that the
+    # optimizer pushes below the doubling steps, inlining all of them into it.
+    return (df.select(*HOST, "parent", "flags", final.alias("m"),
+                      F.explode_outer(final).alias("pid", "link"))
+            .filter(F.col("pid").isNotNull())
+            .select(*HOST, "pid", F.col("link.d").alias("depth"), F.col("link.up").alias("root_pid"),
+                    (F.element_at(F.col("m"), F.col("link.up"))["d"] == 0).alias("rooted"),
+                    "parent", "flags"))
 
 
 def process_tree_depth(proc_snapshots: DataFrame) -> DataFrame:
     """Depth of every process from the root of its tree, and that root's pid."""
-    return forest_levels(proc_snapshots).select(*HOST, "pid", "depth", "root_pid")
+    return forest(proc_snapshots).filter(F.col("rooted")).select(*HOST, "pid", "depth", "root_pid")
 
 
 def pilot_subtree_sizes(proc_snapshots: DataFrame) -> DataFrame:
     """Descendants of every pilot, and how many of them are payloads.
 
     Payloads here are Belle ('basf2' prefix) or ATLAS ('athena.py') commands.
-    Each process carries the pids of its pilot ancestors; exploding them
-    gives one row per (pilot, descendant), whose count is bounded by
-    processes times tree depth.
+    Each process collects its pilot ancestors by walking up as many steps as
+    it is deep; one row per (pilot, descendant) is then counted, and each
+    pilot also contributes a row of its own so that a pilot with no
+    descendants counts 0.
     """
-    levels = forest_levels(proc_snapshots, carry=F.when(is_pilot("cmd"), F.col("pid")))
-    payload = is_payload("belle_metrics") | is_payload("atlas")
-    below = (levels.select(*HOST, F.explode("carried").alias("pilot_pid"), payload.alias("pl"))
-             .groupBy(*HOST, "pilot_pid").agg(
-                 F.count(F.lit(1)).alias("descendants"), F.count_if("pl").alias("payloads")))
-    pilots = (distinct_processes(proc_snapshots).filter(is_pilot("cmd"))
-              .select(*HOST, F.col("pid").alias("pilot_pid")))
-    return pilots.join(below, HOST + ["pilot_pid"], "left").select(
-        *HOST, "pilot_pid", F.coalesce("descendants", F.lit(0)).alias("descendants"),
-        F.coalesce("payloads", F.lit(0)).alias("payloads"))
+    trees = forest(proc_snapshots)
+    parent, flags = F.col("parent"), F.col("flags")
+
+    def up(acc: Column, _: Column) -> Column:
+        nxt = F.element_at(parent, acc["cur"])
+        found = F.when(F.element_at(flags, nxt)["is_pilot"], F.concat(acc["found"], F.array(nxt))
+                       ).otherwise(acc["found"])
+        return F.struct(nxt.alias("cur"), found.alias("found"))
+
+    steps = F.when(F.col("rooted") & (F.col("depth") > 0), F.sequence(F.lit(1), F.col("depth"))).otherwise(
+        F.array().cast("array<long>"))
+    start = F.struct(F.col("pid").alias("cur"), F.array().cast("array<long>").alias("found"))
+    pilots_above = F.aggregate(steps, start, up)["found"]
+    me = F.element_at(flags, F.col("pid"))
+    own = F.when(me["is_pilot"], F.array(F.struct(F.col("pid").alias("pilot_pid"),
+                                                   F.lit(False).alias("below"))))
+    above = F.transform(pilots_above, lambda p: F.struct(p.alias("pilot_pid"), F.lit(True).alias("below")))
+    rows = trees.select(*HOST, me["is_payload"].alias("pl"),
+                        F.explode(F.concat(above, F.coalesce(own, F.array().cast(
+                            "array<struct<pilot_pid:bigint,below:boolean>>")))).alias("r"))
+    below = F.col("r.below")
+    return rows.groupBy(*HOST, F.col("r.pilot_pid").alias("pilot_pid")).agg(
+        F.count_if(below).alias("descendants"), F.count_if(below & F.col("pl")).alias("payloads"))
