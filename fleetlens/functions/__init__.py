@@ -4,6 +4,7 @@ from fleetlens.functions.columns import (
     PAYLOAD_PROFILES,
     dirname,
     ec2_hostname_ip,
+    first_argument_dir,
     first_network_ip,
     int_div,
     is_pilot,
@@ -15,6 +16,6 @@ from fleetlens.functions.columns import (
 )
 
 __all__ = [
-    "PAYLOAD_PROFILES", "dirname", "ec2_hostname_ip", "first_network_ip", "int_div",
+    "PAYLOAD_PROFILES", "dirname", "ec2_hostname_ip", "first_argument_dir", "first_network_ip", "int_div",
     "is_pilot", "is_payload", "local_ts", "pct", "ws_field", "ws_tokens",
 ]

@@ -66,6 +66,21 @@ def dirname(path: str | Column) -> Column:
     return F.when(p.contains("/"), F.regexp_extract(p, r"^(.*)/[^/]*$", 1))
 
 
+# The first argument of a command line (its second white-space field) when it holds a '/':
+# group 1 is the text before its last '/'.
+FIRST_ARGUMENT_DIR = r"^\s*\S+\s+(\S*)/\S*"
+
+
+def first_argument_dir(cmd: str | Column = "cmd") -> Column:
+    """Directory part of a command's first argument; NULL without an argument or a '/'.
+
+    Equal to ``dirname(ws_field(cmd, 1))``, with one anchored regular
+    expression instead of splitting the whole command line.
+    """
+    c = _col(cmd)
+    return F.when(c.rlike(FIRST_ARGUMENT_DIR), F.regexp_extract(c, FIRST_ARGUMENT_DIR, 1))
+
+
 def first_network_ip(networks: str | Column = "networks") -> Column:
     """First address of a provider network text: after the first '=', up to ',', ';' or blank."""
     return F.nullif(F.regexp_extract(_col(networks), r"=([^,; ]+)", 1), F.lit(""))

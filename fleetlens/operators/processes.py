@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions import dirname, is_payload, is_pilot, ws_field
+from fleetlens.functions import first_argument_dir, is_payload, is_pilot
 from fleetlens.operators.hosts import listed_hosts
 from fleetlens.schemas import HOST
 
@@ -55,7 +55,7 @@ def process_facts(proc_snapshots: DataFrame, profile: str | Column = "belle_metr
         F.when(payload, F.col("owner")).alias("payload_owner"),
         cmd.contains(WALK_PAYLOAD_TEXT).alias("walk_stop"),
         has_condor.alias("has_condor"),
-        F.when(has_condor, dirname(ws_field("cmd", 1))).alias("condor_dir"))
+        F.when(has_condor, first_argument_dir("cmd")).alias("condor_dir"))
         .repartition(*HOST)
         .distinct())
 
@@ -147,17 +147,20 @@ def pilot_walks(host_procs: DataFrame, max_depth: int = 32) -> DataFrame:
     def walk(pilot: Column) -> Column:
         start = F.struct(pilot.alias("cur"), F.lit(0).cast("long").alias("depth"),
                          F.lit(False).alias("done"))
-        end = F.aggregate(moves, start, step)
-        return F.struct(pilot.alias("pilot_pid"), end["cur"].alias("leaf_pid"),
-                        end["depth"].alias("depth"),
-                        F.array_contains(stops_at, end["cur"]).alias("has_payload"),
-                        (~(end["done"] | stops(end["cur"]))).alias("hit_cap"),
-                        F.try_element_at(F.col("sandboxes"), pilot).alias("sandbox"))
+        return F.struct(pilot.alias("pilot_pid"), F.aggregate(moves, start, step).alias("end"))
 
+    # The fold runs once per pilot inside the lambda; its fields are read after
+    # the explode, where reading them is free. explode_outer adds no inferred
+    # filter that would run every walk a second time.
+    end = F.col("w.end")
     return (host_procs.filter(F.size("pilot_pids") > 0)
-            .select(*HOST, F.explode(F.transform("pilot_pids", walk)).alias("w"))
-            .select(*HOST, "w.pilot_pid", "w.leaf_pid", "w.depth", "w.has_payload", "w.hit_cap",
-                    "w.sandbox"))
+            .select(*HOST, "first_child", "stops", "sandboxes",
+                    F.explode_outer(F.transform("pilot_pids", walk)).alias("w"))
+            .filter(F.col("w").isNotNull())
+            .select(*HOST, "w.pilot_pid", end["cur"].alias("leaf_pid"), end["depth"].alias("depth"),
+                    F.array_contains(stops_at, end["cur"]).alias("has_payload"),
+                    (~(end["done"] | stops(end["cur"]))).alias("hit_cap"),
+                    F.try_element_at(F.col("sandboxes"), F.col("w.pilot_pid")).alias("sandbox")))
 
 
 def pilot_leaves(proc_snapshots: DataFrame, max_depth: int = 32) -> DataFrame:
