@@ -22,8 +22,10 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[4]", app_name="fleetlens-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-ckpt-"))
+    scratch = tempfile.mkdtemp(prefix="fleetlens-tests-")
+    session = build_session("local[4]", app_name="fleetlens-tests", shuffle_partitions=8,
+                            **{"spark.sql.warehouse.dir": f"{scratch}/warehouse"})
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", f"{scratch}/shared")
     session.sparkContext.setLogLevel("ERROR")
     return session
