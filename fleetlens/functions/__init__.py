@@ -6,6 +6,7 @@ from fleetlens.functions.columns import (
     ec2_hostname_ip,
     first_argument_dir,
     first_network_ip,
+    first_word,
     int_div,
     is_pilot,
     is_payload,
@@ -16,6 +17,6 @@ from fleetlens.functions.columns import (
 )
 
 __all__ = [
-    "PAYLOAD_PROFILES", "dirname", "ec2_hostname_ip", "first_argument_dir", "first_network_ip", "int_div",
+    "PAYLOAD_PROFILES", "dirname", "ec2_hostname_ip", "first_argument_dir", "first_network_ip", "first_word", "int_div",
     "is_pilot", "is_payload", "local_ts", "pct", "ws_field", "ws_tokens",
 ]

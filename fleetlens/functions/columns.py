@@ -66,6 +66,14 @@ def dirname(path: str | Column) -> Column:
     return F.when(p.contains("/"), F.regexp_extract(p, r"^(.*)/[^/]*$", 1))
 
 
+def first_word(s: str | Column) -> Column:
+    """First white-space field of a text, NULL for a blank text.
+
+    Equal to ``ws_field(s, 0)`` without splitting the whole text.
+    """
+    return F.nullif(F.regexp_extract(_col(s), r"^\s*(\S+)", 1), F.lit(""))
+
+
 # The first argument of a command line (its second white-space field) when it holds a '/':
 # group 1 is the text before its last '/'.
 FIRST_ARGUMENT_DIR = r"^\s*\S+\s+(\S*)/\S*"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions import ws_field
+from fleetlens.functions import first_word
 from fleetlens.operators.hosts import listed_hosts
 
 # Length of a collection round in minutes and seconds, and the lateness limit.
@@ -93,7 +93,7 @@ def approx_top_commands(proc_snapshots: DataFrame, share: float = 0.01) -> DataF
     counts, so the counts are exact at the cost of one small shuffle; the
     threshold then needs no error margin.
     """
-    program = ws_field("cmd", 0)
+    program = first_word("cmd")
     counts = (proc_snapshots.groupBy("cloud", program.alias("program"))
               .agg(F.count(F.lit(1)).alias("est_count")))
     totals = proc_snapshots.groupBy("cloud").agg(F.count(F.lit(1)).alias("n"))

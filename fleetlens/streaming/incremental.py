@@ -12,7 +12,10 @@ key. So:
   checkpoint makes a restart resume after the last committed batch, so
   nothing is lost or counted twice;
 * a micro-batch recomputes only the keys it touched, reading the staged
-  rows of those keys.
+  rows of those keys. Staged rows are partitioned by the UTC day of the
+  key's time column, and a batch reads only the days it touched (a handful
+  of dates, listed on the driver), so its cost follows the batch, not the
+  length of the stream's history.
 
 Stage, output and checkpoint folders live under the session's shared folder.
 """
@@ -29,6 +32,9 @@ from pyspark.sql import types as T
 from fleetlens.schemas import TABLES
 from fleetlens.session import shared_dir
 
+# Partition column of staged rows: the UTC day of the key's time.
+DAY = "_day"
+
 
 def stream_folder(spark: SparkSession, name: str, root: str) -> str:
     """Working folder of one streaming job over one input folder.
@@ -70,15 +76,19 @@ def run_incremental(spark: SparkSession, folder: str, inputs: dict[str, DataFram
                     key_cols: Sequence[str],
                     recompute: Callable[[dict[str, DataFrame], DataFrame], DataFrame],
                     out_schema: T.StructType,
-                    publish: Callable[[DataFrame], None] | None = None) -> str:
+                    publish: Callable[[DataFrame], None] | None = None,
+                    time_col: str = "snapshot_ts") -> str:
     """Run the streams in ``inputs`` to completion of the available input.
 
     ``inputs`` maps a table name to a streaming DataFrame holding the
-    ``key_cols``. ``recompute(staged, touched)`` gets each input's staged rows
-    restricted to the touched keys and returns result rows of ``out_schema``
-    for those keys. ``publish`` receives each batch's result rows (for the
-    metrics table). Returns the output folder.
+    ``key_cols``, of which ``time_col`` is the time. ``recompute(staged,
+    touched)`` gets each input's staged rows restricted to the touched keys
+    and returns result rows of ``out_schema`` for those keys. ``publish``
+    receives each batch's result rows (for the metrics table). Returns the
+    output folder.
     """
+    if time_col not in key_cols:
+        raise ValueError(f"{time_col} must be one of the key columns")
     stage, out, checkpoint = f"{folder}/stage", f"{folder}/out", f"{folder}/checkpoint"
     schemas = {name: df.schema for name, df in inputs.items()}
     tagged = None
@@ -87,14 +97,25 @@ def run_incremental(spark: SparkSession, folder: str, inputs: dict[str, DataFram
                          F.lit(name).alias("_input"), F.struct(*df.columns).alias(f"_row_{name}"))
         tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
 
+    day = F.to_date(F.col(f"_k_{time_col}")).alias(DAY)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         for name in inputs:
-            (batch.filter(F.col("_input") == name).select(f"_row_{name}.*")
-             .write.mode("overwrite").parquet(f"{stage}/{name}/batch_id={batch_id}"))
+            (batch.filter(F.col("_input") == name).select(f"_row_{name}.*", day)
+             .write.mode("overwrite").partitionBy(DAY).parquet(f"{stage}/{name}/batch_id={batch_id}"))
         touched = batch.select(*[F.col(f"_k_{c}").alias(c) for c in key_cols]).distinct()
-        staged = {name: spark.read.schema(schemas[name]).parquet(f"{stage}/{name}")
-                  .join(touched, list(key_cols), "left_semi") for name in inputs}
+        days = [r[0] for r in batch.select(day).distinct().collect()]
+
+        def staged_rows(name: str) -> DataFrame:
+            schema = T.StructType(schemas[name].fields + [T.StructField("batch_id", T.LongType()),
+                                                          T.StructField(DAY, T.DateType())])
+            return (spark.read.schema(schema).parquet(f"{stage}/{name}")
+                    .filter(F.col(DAY).isin(days))
+                    .join(touched, list(key_cols), "left_semi")
+                    .drop("batch_id", DAY))
+
+        staged = {name: staged_rows(name) for name in inputs}
         result = recompute(staged, touched).select(*out_schema.fieldNames())
         path = f"{out}/batch_id={batch_id}"
         result.write.mode("overwrite").parquet(path)

@@ -119,7 +119,11 @@ def stream_slot_alerts(spark: SparkSession, root: str) -> DataFrame:
 
     def recompute(staged: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
         listed = listed_hosts(staged["host_rounds"]).join(accepted, ["cloud", "ip"], "left_anti")
-        counts = (classify_processes(procs.join(touched, HOST, "left_semi"), "belle_audit")
+        # The batch's time range reaches the Parquet scan as a pushed filter, so a
+        # batch reads the row groups of its own rounds, not the whole table.
+        lo, hi = touched.agg(F.min("snapshot_ts"), F.max("snapshot_ts")).first()
+        in_range = procs.filter(F.col("snapshot_ts").between(lo, hi) if lo is not None else F.lit(False))
+        counts = (classify_processes(in_range.join(touched, HOST, "left_semi"), "belle_audit")
                   .groupBy(*HOST).agg(F.count_if("is_payload").alias("payloads"),
                                       F.count_if("is_pilot").alias("pilots")))
         joined = listed.join(counts, HOST, "left")
