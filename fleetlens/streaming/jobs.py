@@ -1,9 +1,10 @@
 """Streaming fleet jobs over the input folder's tables read as file streams.
 
 Every job runs its stream until the available input is read
-(``availableNow``), keeps its checkpoint under the shared folder, and
-returns its current result table. Running it again over the same folder
-resumes from the checkpoint: new files are processed, old ones never twice.
+(``availableNow``), keeps its checkpoint under the shared folder (or the
+working ``folder`` given), and returns its current result table. Running it
+again over the same input folder resumes from the checkpoint: new files are
+processed, old ones never twice.
 """
 
 from __future__ import annotations
@@ -48,7 +49,8 @@ def _on_time(event: str, arrival: str) -> F.Column:
     return (F.unix_micros(arrival) - F.unix_micros(event)) <= LATE_S * 1_000_000
 
 
-def stream_cloud_utilization(spark: SparkSession, root: str, metrics_path: str | None = None) -> DataFrame:
+def stream_cloud_utilization(spark: SparkSession, root: str, metrics_path: str | None = None,
+                             folder: str | None = None) -> DataFrame:
     """Cloud figures per round from host rounds, processes and sandbox files as streams.
 
     Host rows collected more than 10 minutes after their round are ignored.
@@ -67,7 +69,7 @@ def stream_cloud_utilization(spark: SparkSession, root: str, metrics_path: str |
         return U.cloud_figures(summary)
 
     metrics = metrics_path or f"{shared_dir(spark)}/metrics"
-    out = run_incremental(spark, stream_folder(spark, "cloud_utilization", root), inputs, ROUND,
+    out = run_incremental(spark, folder or stream_folder(spark, "cloud_utilization", root), inputs, ROUND,
                           recompute, FIGURES_SCHEMA,
                           publish=lambda rows: append_metrics(cloud_metric_rows(rows), metrics))
     return latest_rows(spark, out, FIGURES_SCHEMA, ROUND)
@@ -78,7 +80,8 @@ QUEUE_SCHEMA = T.StructType([T.StructField("snapshot_ts", T.TimestampType()),
                              T.StructField("enough", T.BooleanType())])
 
 
-def stream_queue_depth(spark: SparkSession, root: str, min_idle: int = 150) -> DataFrame:
+def stream_queue_depth(spark: SparkSession, root: str, min_idle: int = 150,
+                       folder: str | None = None) -> DataFrame:
     """Idle jobs and the enough flag per queue listing as listings arrive.
 
     Listings are keyed by their exact time, so two listings never add up.
@@ -88,7 +91,7 @@ def stream_queue_depth(spark: SparkSession, root: str, min_idle: int = 150) -> D
     def recompute(staged: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
         return queue_depth(staged["queue_jobs"], min_idle)
 
-    out = run_incremental(spark, stream_folder(spark, "queue_depth", root), inputs, ["snapshot_ts"],
+    out = run_incremental(spark, folder or stream_folder(spark, "queue_depth", root), inputs, ["snapshot_ts"],
                           recompute, QUEUE_SCHEMA)
     return latest_rows(spark, out, QUEUE_SCHEMA, ["snapshot_ts"])
 
@@ -101,7 +104,7 @@ ALERT_SCHEMA = T.StructType([T.StructField("cloud", T.StringType()),
                              T.StructField("pilots", T.LongType())])
 
 
-def stream_slot_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_slot_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Alerts for hosts not yet accepted: 'unreachable' or 'underfilled', per round.
 
     Host rounds arrive as a stream (late rows ignored, exact repeats dropped
@@ -134,7 +137,7 @@ def stream_slot_alerts(spark: SparkSession, root: str) -> DataFrame:
                              F.when(F.col("reachable"), pl).cast("long").alias("payloads"),
                              F.when(F.col("reachable"), pi).cast("long").alias("pilots"))
 
-    out = run_incremental(spark, stream_folder(spark, "slot_alerts", root), {"host_rounds": hosts},
+    out = run_incremental(spark, folder or stream_folder(spark, "slot_alerts", root), {"host_rounds": hosts},
                           HOST, recompute, ALERT_SCHEMA)
     return latest_rows(spark, out, ALERT_SCHEMA, HOST).filter(F.col("alert").isNotNull())
 
@@ -191,7 +194,7 @@ def _egress_state_fn(tz: str):
 
 
 def stream_daily_egress(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
-                        metrics_path: str | None = None) -> DataFrame:
+                        metrics_path: str | None = None, folder: str | None = None) -> DataFrame:
     """Bytes sent since the local-midnight baseline per sample, as a stream.
 
     The baseline is kept as state per server across micro-batches and
@@ -200,7 +203,7 @@ def stream_daily_egress(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
     are written to the output and appended as 'send' metrics; a sample
     re-evaluated in a later batch supersedes its earlier row.
     """
-    folder = stream_folder(spark, "daily_egress", root)
+    folder = folder or stream_folder(spark, "daily_egress", root)
     samples = (read_stream(spark, root, "tx_counters")
                .filter(F.col("tx_bytes").isNotNull() & _on_time("ts", "received_ts"))
                .select("ip", "ts", "tx_bytes"))
