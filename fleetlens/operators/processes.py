@@ -39,11 +39,14 @@ def classify_processes(proc_snapshots: DataFrame,
 def process_facts(proc_snapshots: DataFrame, profile: str | Column = "belle_metrics") -> DataFrame:
     """Narrow facts of every distinct process, clustered by host round.
 
-    The flags are computed at the scan, so the shuffle carries a few small
-    columns per process instead of whole commands. Rows are partitioned by
-    (cloud, snapshot_ts, ip) once; every per-host and per-parent aggregation
-    on top runs without another shuffle, and the exchange is reused by all
-    branches of a query built on the same facts.
+    The flags are computed at the scan, so shuffles carry a few small
+    columns per process instead of whole commands. Repeated captures are
+    removed first, with a map-side partial aggregate, so even a row copied
+    millions of times reaches its reducer only once per map task. The
+    distinct rows are then partitioned by (cloud, snapshot_ts, ip); every
+    per-host and per-parent aggregation on top runs without another
+    shuffle, and the exchange is reused by all branches of a query built on
+    the same facts.
     """
     cmd = F.trim("cmd")
     payload = is_payload(profile, "cmd")
@@ -56,8 +59,8 @@ def process_facts(proc_snapshots: DataFrame, profile: str | Column = "belle_metr
         cmd.contains(WALK_PAYLOAD_TEXT).alias("walk_stop"),
         has_condor.alias("has_condor"),
         F.when(has_condor, first_argument_dir("cmd")).alias("condor_dir"))
-        .repartition(*HOST)
-        .distinct())
+        .distinct()
+        .repartition(*HOST))
 
 
 def host_processes(proc_snapshots: DataFrame, profile: str | Column = "belle_metrics") -> DataFrame:

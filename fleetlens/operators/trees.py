@@ -33,7 +33,7 @@ def _host_links(proc_snapshots: DataFrame) -> DataFrame:
     payload = is_payload("belle_metrics", "cmd") | is_payload("atlas", "cmd")
     facts = (proc_snapshots.select(*HOST, "pid", "ppid", is_pilot("cmd").alias("is_pilot"),
                                    payload.alias("is_payload"))
-             .repartition(*HOST).distinct())
+             .distinct().repartition(*HOST))
     return facts.groupBy(*HOST).agg(
         F.map_from_entries(F.collect_list(F.struct("pid", "ppid"))).alias("parent"),
         F.map_from_entries(F.collect_list(F.struct("pid", F.struct("is_pilot", "is_payload"))))
