@@ -37,22 +37,39 @@ def idle_slot_minutes(idle: DataFrame) -> DataFrame:
 def unreachable_streaks(host_rounds: DataFrame) -> DataFrame:
     """Maximal runs of consecutive silent rounds per host.
 
-    Gaps and islands: among a host's listed rounds in time order, silent rounds
-    share a streak when both their listing rank and their time advance in
-    step with their rank among silent rounds.
+    A host's history is cut into UTC days, so one busy host spreads over as
+    many tasks as it has days. Within a day, gaps and islands: silent rounds
+    share a run when both their listing rank and their time advance in step
+    with their rank among silent rounds. Runs then join across midnight from
+    a small table of one row per run: a run that ends at its day's last
+    listed round continues into one that starts at the next listed day's
+    first round exactly one round length later.
     """
-    rounds = listed_hosts(host_rounds).select("cloud", "ip", "snapshot_ts", "reachable")
-    host = Window.partitionBy("cloud", "ip").orderBy("snapshot_ts")
-    ranked = rounds.withColumn("rn_all", F.row_number().over(host))
-    down = ranked.filter(~F.col("reachable"))
-    rn_down = F.row_number().over(host)
-    islands = down.withColumn("rn_down", rn_down).select(
-        "cloud", "ip", "snapshot_ts",
-        (F.col("rn_all") - F.col("rn_down")).alias("g1"),
-        (F.unix_seconds("snapshot_ts") - F.col("rn_down") * ROUND_S).alias("g2"))
-    return (islands.groupBy("cloud", "ip", "g1", "g2").agg(
-        F.min("snapshot_ts").alias("start_ts"), F.max("snapshot_ts").alias("end_ts"),
-        F.count(F.lit(1)).alias("rounds"))
+    key = ["cloud", "ip", "day"]
+    rounds = (listed_hosts(host_rounds)
+              .select("cloud", "ip", "snapshot_ts", "reachable", F.to_date("snapshot_ts").alias("day")))
+    ordered = Window.partitionBy(*key).orderBy("snapshot_ts")
+    whole = Window.partitionBy(*key)
+    ranked = rounds.select(*key, "snapshot_ts", "reachable",
+                           F.row_number().over(ordered).alias("rn_all"),
+                           F.min("snapshot_ts").over(whole).alias("day_first"),
+                           F.max("snapshot_ts").over(whole).alias("day_last"))
+    rn_down = F.row_number().over(ordered)
+    runs = (ranked.filter(~F.col("reachable")).withColumn("rn_down", rn_down)
+            .groupBy(*key, (F.col("rn_all") - F.col("rn_down")).alias("g1"),
+                     (F.unix_seconds("snapshot_ts") - F.col("rn_down") * ROUND_S).alias("g2"))
+            .agg(F.min("snapshot_ts").alias("start_ts"), F.max("snapshot_ts").alias("end_ts"),
+                 F.count(F.lit(1)).alias("rounds"), F.first("day_first").alias("day_first"),
+                 F.first("day_last").alias("day_last")))
+    host = Window.partitionBy("cloud", "ip").orderBy("start_ts")
+    continues = (F.lag(F.col("end_ts") == F.col("day_last")).over(host)
+                 & (F.col("start_ts") == F.col("day_first"))
+                 & (F.unix_seconds("start_ts") - F.unix_seconds(F.lag("end_ts").over(host)) == ROUND_S))
+    chained = runs.withColumn("streak", F.sum(F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1))
+                              .over(host.rowsBetween(Window.unboundedPreceding, 0)))
+    return (chained.groupBy("cloud", "ip", "streak").agg(
+        F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
+        F.sum("rounds").cast("long").alias("rounds"))
         .select("cloud", "ip", "start_ts", "end_ts", "rounds"))
 
 

@@ -10,6 +10,7 @@ import datetime as dt
 from fleetlens.operators import capacity as C
 from fleetlens.operators import network as N
 from fleetlens.operators import processes as P
+from fleetlens.operators import reports as RP
 from fleetlens.operators import rollout as R
 from fleetlens.operators import sandbox as SB
 from fleetlens.operators import slots as SL
@@ -151,3 +152,22 @@ def test_job_readiness_labels(spark):
     got = {r["job_id"]: (r["readiness"], r["submit_dir"]) for r in C.job_readiness(q).collect()}
     assert got == {"1.0": ("not_found", None), "2.0": ("waiting", None), "3.0": ("running", None),
                    "4.0": ("not_completed", None), "5.0": ("ready", "/home/u/out")}
+
+
+def test_outage_streaks_join_across_midnight_and_break_on_gaps(spark):
+    def at(day, h, m):
+        return dt.datetime(2026, 3, day, h, m)
+    down = [at(6, 23, 50), at(6, 23, 55), at(7, 0, 0), at(7, 0, 5),      # one run over midnight
+            at(7, 0, 15),                                               # a missed round ends it
+            at(7, 23, 55), at(8, 0, 0)]                                 # a second midnight run
+    up = [at(7, 0, 20), at(7, 23, 50)]
+    rows = [("c", t, "h", 1, False, None, t) for t in down] + [("c", t, "h", 1, True, 8, t) for t in up]
+    rows.append(("c", at(7, 0, 5), "h", 1, False, None, at(7, 0, 5)))  # an exact repeat
+    got = sorted((r["start_ts"], r["end_ts"], r["rounds"]) for r in
+                 RP.unreachable_streaks(spark.createDataFrame(rows, HOST_ROUNDS)).collect())
+    assert got == [(at(6, 23, 50), at(7, 0, 5), 4), (at(7, 0, 15), at(7, 0, 15), 1),
+                   (at(7, 23, 55), at(8, 0, 0), 2)]
+    late = rows + [("c", at(6, 23, 57), "h", 1, True, 8, at(6, 23, 57))]   # an answered round in between
+    got = sorted((r["start_ts"], r["rounds"]) for r in
+                 RP.unreachable_streaks(spark.createDataFrame(late, HOST_ROUNDS)).collect())
+    assert got[:2] == [(at(6, 23, 50), 2), (at(7, 0, 0), 2)]
