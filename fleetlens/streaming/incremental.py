@@ -36,13 +36,18 @@ from fleetlens.session import shared_dir
 DAY = "_day"
 
 
+# Version of the working-folder layout (staged rows, outputs, state). A job
+# never resumes from a folder written in another layout.
+LAYOUT = "v2"
+
+
 def stream_folder(spark: SparkSession, name: str, root: str) -> str:
     """Working folder of one streaming job over one input folder.
 
     The same job over the same input resumes from its checkpoint.
     """
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/streams/{name}/{tag}"
+    return f"{shared_dir(spark)}/streams/{LAYOUT}/{name}/{tag}"
 
 
 def read_stream(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:
