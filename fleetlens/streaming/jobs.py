@@ -155,7 +155,7 @@ def _egress_state_fn(tz: str):
 
     All buffered samples are re-evaluated in (ts, tx_bytes) order at every
     step, and samples that fall out of the reordering horizon are committed
-    into the baseline.
+    into the baseline. The step is vectorized over the server's samples.
     """
     horizon = pd.Timedelta(seconds=LATE_S)
 
@@ -173,17 +173,19 @@ def _egress_state_fn(tz: str):
                    .drop_duplicates().sort_values(["ts", "tx_bytes"], kind="stable")
                    .reset_index(drop=True))
         local = samples["ts"].dt.tz_convert(tz)
-        midnight = (local.dt.hour == 0) & (local.dt.minute == 0)
+        resets = ((local.dt.hour == 0) & (local.dt.minute == 0)).to_numpy()
+        if baseline is None:
+            resets[0] = True
+        tx = samples["tx_bytes"].astype("Int64")
+        # The baseline in force at each sample: the last reset at or before it,
+        # else the stored one. Nullable integers keep large counters exact.
+        base = tx.where(resets).ffill()
+        if baseline is not None:
+            base = base.fillna(baseline)
+        sent = (tx - base).astype("int64")
         cutoff = samples["ts"].max() - horizon
-        sent, committed = [], baseline
-        current = baseline
-        for i, (ts, tx) in enumerate(zip(samples["ts"], samples["tx_bytes"])):
-            if current is None or midnight.iloc[i]:
-                current = int(tx)
-            sent.append(int(tx) - current)
-            if ts < cutoff:
-                committed = current
-        keep = samples["ts"] >= cutoff
+        keep = (samples["ts"] >= cutoff).to_numpy()
+        committed = int(base[~keep].iloc[-1]) if (~keep).any() else baseline
         rest = samples[keep]
         state.update((committed, json.dumps(
             [[int(t.value // 1000), int(x)] for t, x in zip(rest["ts"], rest["tx_bytes"])])))
