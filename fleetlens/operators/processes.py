@@ -36,31 +36,9 @@ def classify_processes(proc_snapshots: DataFrame,
     )
 
 
-def process_facts(proc_snapshots: DataFrame, profile: str | Column = "belle_metrics") -> DataFrame:
-    """Narrow facts of every distinct process, clustered by host round.
-
-    The flags are computed at the scan, so shuffles carry a few small
-    columns per process instead of whole commands. Repeated captures are
-    removed first, with a map-side partial aggregate, so even a row copied
-    millions of times reaches its reducer only once per map task. The
-    distinct rows are then partitioned by (cloud, snapshot_ts, ip); every
-    per-host and per-parent aggregation on top runs without another
-    shuffle, and the exchange is reused by all branches of a query built on
-    the same facts.
-    """
-    cmd = F.trim("cmd")
-    payload = is_payload(profile, "cmd")
-    has_condor = F.col("cmd").contains(SANDBOX_CHILD_TEXT)
-    return (proc_snapshots.select(
-        *HOST, "pid", "ppid",
-        is_pilot("cmd").alias("is_pilot"),
-        payload.alias("is_payload"),
-        F.when(payload, F.col("owner")).alias("payload_owner"),
-        cmd.contains(WALK_PAYLOAD_TEXT).alias("walk_stop"),
-        has_condor.alias("has_condor"),
-        F.when(has_condor, first_argument_dir("cmd")).alias("condor_dir"))
-        .distinct()
-        .repartition(*HOST))
+def _first_per(sorted_items: Column, field: str) -> Column:
+    """Items of an array sorted by ``field`` first, keeping the first item of each ``field`` value."""
+    return F.filter(sorted_items, lambda x, i: (i == 0) | (F.get(sorted_items, i - 1)[field] != x[field]))
 
 
 def host_processes(proc_snapshots: DataFrame, profile: str | Column = "belle_metrics") -> DataFrame:
@@ -75,29 +53,42 @@ def host_processes(proc_snapshots: DataFrame, profile: str | Column = "belle_met
     * ``stops``: pids whose command contains the payload text of the walk;
     * ``pilot_pids``: pids of pilots.
 
-    Two aggregations, by (host round, parent) and then by host round, both on
-    the host-round partitioning of ``process_facts``. A group is one
-    machine's process table at one time.
+    The flags are computed at the scan, so the shuffle carries a few small
+    fields per process instead of whole commands. One shuffle by (cloud,
+    snapshot_ts, ip): the per-host set of process facts is built as a partial
+    aggregate on the map side, which also drops repeated captures there, so
+    even a row copied millions of times crosses the network once per map
+    task. Everything else is derived from the sorted set inside the JVM. A
+    set is one machine's process table at one time.
     """
-    facts = process_facts(proc_snapshots, profile)
-    by_parent = facts.groupBy(*HOST, "ppid").agg(
-        F.min("pid").alias("child"),
-        F.min(F.when(F.col("has_condor"), F.struct("pid", "condor_dir"))).alias("condor_child"),
-        F.count_if("is_payload").alias("payloads"),
-        F.count_if("is_pilot").alias("pilots"),
-        F.collect_set("payload_owner").alias("owners"),
-        F.collect_list(F.when(F.col("walk_stop"), F.col("pid"))).alias("stops"),
-        F.collect_list(F.when(F.col("is_pilot"), F.col("pid"))).alias("pilot_pids"))
-    box = F.col("condor_child")
-    return by_parent.groupBy(*HOST).agg(
-        F.sum("payloads").cast("long").alias("payloads"),
-        F.sum("pilots").cast("long").alias("pilots"),
-        F.array_distinct(F.flatten(F.collect_list("owners"))).alias("payload_owners"),
-        F.map_from_entries(F.collect_list(F.struct("ppid", "child"))).alias("first_child"),
-        F.map_from_entries(F.collect_list(F.when(box.isNotNull(), F.struct("ppid", box["condor_dir"]))))
-        .alias("sandboxes"),
-        F.flatten(F.collect_list("stops")).alias("stops"),
-        F.flatten(F.collect_list("pilot_pids")).alias("pilot_pids"))
+    payload = is_payload(profile, "cmd")
+    has_condor = F.col("cmd").contains(SANDBOX_CHILD_TEXT)
+    fact = F.struct(
+        F.col("ppid").alias("ppid"), F.col("pid").alias("pid"),
+        is_pilot("cmd").alias("is_pilot"), payload.alias("is_payload"),
+        F.when(payload, F.col("owner")).alias("payload_owner"),
+        F.trim("cmd").contains(WALK_PAYLOAD_TEXT).alias("walk_stop"),
+        has_condor.alias("has_condor"),
+        F.when(has_condor, first_argument_dir("cmd")).alias("condor_dir"))
+    procs = (proc_snapshots.groupBy(*HOST).agg(F.array_sort(F.collect_set(fact)).alias("procs"))
+             .select(*HOST, "procs", F.filter("procs", lambda x: x["has_condor"]).alias("condor")))
+    p = F.col("procs")
+
+    def pids(flag: str) -> Column:
+        return F.transform(F.filter(p, lambda x: x[flag]), lambda x: x["pid"])
+
+    return procs.select(
+        *HOST,
+        F.size(F.filter(p, lambda x: x["is_payload"])).cast("long").alias("payloads"),
+        F.size(F.filter(p, lambda x: x["is_pilot"])).cast("long").alias("pilots"),
+        F.array_distinct(F.filter(F.transform(p, lambda x: x["payload_owner"]), lambda o: o.isNotNull()))
+        .alias("payload_owners"),
+        F.map_from_entries(F.transform(_first_per(p, "ppid"),
+                                       lambda x: F.struct(x["ppid"], x["pid"]))).alias("first_child"),
+        F.map_from_entries(F.transform(_first_per(F.col("condor"), "ppid"),
+                                       lambda x: F.struct(x["ppid"], x["condor_dir"]))).alias("sandboxes"),
+        pids("walk_stop").alias("stops"),
+        pids("is_pilot").alias("pilot_pids"))
 
 
 def process_counts(proc_snapshots: DataFrame, profile: str | Column = "belle_metrics") -> DataFrame:

@@ -29,14 +29,23 @@ DOUBLING_STEPS = 12
 
 
 def _host_links(proc_snapshots: DataFrame) -> DataFrame:
-    """Per host round: the parent map and a flag map (is_pilot, is_payload) of its processes."""
+    """Per host round: the parent map and a flag map (is_pilot, is_payload) of its processes.
+
+    One shuffle by host round; the per-host set is built map-side first, so
+    repeated captures are dropped before they cross the network.
+    """
     payload = is_payload("belle_metrics", "cmd") | is_payload("atlas", "cmd")
-    facts = (proc_snapshots.select(*HOST, "pid", "ppid", is_pilot("cmd").alias("is_pilot"),
-                                   payload.alias("is_payload"))
-             .distinct().repartition(*HOST))
-    return facts.groupBy(*HOST).agg(
-        F.map_from_entries(F.collect_list(F.struct("pid", "ppid"))).alias("parent"),
-        F.map_from_entries(F.collect_list(F.struct("pid", F.struct("is_pilot", "is_payload"))))
+    fact = F.struct(F.col("pid").alias("pid"), F.col("ppid").alias("ppid"),
+                    is_pilot("cmd").alias("is_pilot"), payload.alias("is_payload"))
+    per_host = proc_snapshots.groupBy(*HOST).agg(F.array_sort(F.collect_set(fact)).alias("procs"))
+    procs = F.col("procs")
+    # One entry per pid, even if two captures of a process disagreed.
+    once = F.filter(procs, lambda x, i: (i == 0) | (F.get(procs, i - 1)["pid"] != x["pid"]))
+    return per_host.select(*HOST, once.alias("procs")).select(
+        *HOST,
+        F.map_from_entries(F.transform("procs", lambda x: F.struct(x["pid"], x["ppid"]))).alias("parent"),
+        F.map_from_entries(F.transform("procs", lambda x: F.struct(
+            x["pid"], F.struct(x["is_pilot"].alias("is_pilot"), x["is_payload"].alias("is_payload")))))
         .alias("flags"))
 
 
