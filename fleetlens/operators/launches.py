@@ -90,7 +90,10 @@ def _credential_at(requests: DataFrame, credentials: DataFrame, owner: str | Non
               .withColumn("_is_request", F.lit(True))
               .unionByName(per_time.select("t", F.struct(F.col("t").alias("at"), "ttl").alias("_chk"),
                                            F.lit(False).alias("_is_request"))))
-    timeline = last_value(events, [], ["t", "_is_request"], F.col("_chk"), "chk", bucket=F.to_date("t"))
+    # The time line has no key, so it is cut into hours: each window holds one
+    # hour of checks and launches, and a small per-hour table carries the rest.
+    timeline = last_value(events, [], ["t", "_is_request"], F.col("_chk"), "chk",
+                          bucket=F.date_trunc("hour", "t"))
     left = F.col("chk.ttl") - (F.unix_seconds("t") - F.unix_seconds("chk.at"))
     return timeline.filter(F.col("_is_request")).select("t", left.alias("credential_left_s"))
 
