@@ -98,7 +98,7 @@ def host_idle_max(host_rounds: DataFrame, proc_snapshots: DataFrame, sandbox_fil
     """Per answered host round, the longest pilot idle age, at least 0.
 
     It is 0 when every pilot runs a payload under the metrics profile, which
-    is also when the reference skips the walk.
+    is also when no pilot needs walking.
     """
     if counts is None:
         counts = host_counts(host_rounds, proc_snapshots, "belle_metrics")

@@ -73,6 +73,6 @@ def stall_summary(summary: DataFrame, count_unreachable: bool = True) -> DataFra
     """Hosts with stalled pilots and their mean idle minutes per cloud round.
 
     With ``count_unreachable`` a silent host counts as stalled with 0 seconds,
-    lowering the mean, as the reference's metric does.
+    lowering the mean, as the published stall metric does.
     """
     return cloud_figures(summary, count_unreachable).select(*ROUND, "stalled_vms", "avg_idle_min")
