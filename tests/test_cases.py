@@ -280,3 +280,14 @@ def test_first_argument_dir_matches_split_and_dirname(spark):
     df = spark.createDataFrame([(c,) for c in cmds], "cmd string")
     got = df.select(dirname(ws_field("cmd", 1)).alias("a"), first_argument_dir("cmd").alias("b")).collect()
     assert all(r.a == r.b for r in got)
+
+
+def test_a_vm_listed_active_and_failed_in_one_round_is_inactive(spark):
+    vm = spark.createDataFrame([
+        ("vela-1", T0, "provider", "ab-1", None, None, None, "n", "ACTIVE", "net=10.0.0.1"),
+        ("vela-1", T0, "provider", "ab-1", None, None, None, "n", "ERROR", "net=10.0.0.1"),
+        ("vela-1", T0, "scheduler", "ab-1", 1, "vm-ab", "img", None, None, None),
+    ], VM_LISTINGS)
+    assert rows(INV.inactive_vms(vm), "vm_id", "status") == [("ab-1", "ERROR")]
+    hr = spark.createDataFrame([], HOST_ROUNDS)
+    assert rows(INV.removal_candidates(vm, hr), "vm_id", "reason") == [("ab-1", "inactive")]
