@@ -100,25 +100,38 @@ def _credential_at(requests: DataFrame, credentials: DataFrame, owner: str | Non
 
 def launch_audit(requests: DataFrame, cloud_status: DataFrame, credentials: DataFrame,
                  user_defaults: Mapping[str, object] | None = None, owner: str | None = None,
-                 url_style: str = "path") -> DataFrame:
+                 url_style: str = "path", images: DataFrame | None = None) -> DataFrame:
     """Effective settings and the first error of every launch request.
 
-    Errors, first match wins: 'missing_input' (no cloud or image),
-    'unknown_cloud' (no catalog capture of that cloud, any letter case, at or
-    before the launch), 'needs_credential' (an https image with no proxy
-    given and at most 300 s left on the local proxy). A '__hypervisor__'
-    segment of the image URL becomes the cloud's hypervisor
-    (``url_style='query'`` appends '?hypervisor=<name>' instead). The boot
-    device defaults to 'hda' on kvm, else 'sda'; the blank-space device is
-    'sda2' for 'sda1', 'hdb' for 'hda', else 'sdb'. The key path is the
-    configured one, else the SSH user's authorized keys file.
+    An image given without '://' is the name of a catalogued image
+    (``images``: image_name, url1, url2); its URL is url2, else url1.
+    Errors, first match wins: 'unknown_image' (a named image the catalogue
+    lacks), 'missing_input' (no cloud or image), 'unknown_cloud' (no
+    catalog capture of that cloud, any letter case, at or before the
+    launch), 'needs_credential' (an https image with no proxy given and at
+    most 300 s left on the local proxy). A '__hypervisor__' segment of the
+    image URL becomes the cloud's hypervisor (``url_style='query'`` appends
+    '?hypervisor=<name>' instead). The boot device defaults to 'hda' on kvm,
+    else 'sda'; the blank-space device is 'sda2' for 'sda1', 'hdb' for
+    'hda', else 'sdb'. The key path is the configured one, else the SSH
+    user's authorized keys file.
     """
     user = dict(user_defaults or {})
     unknown = set(user) - set(SYSTEM_DEFAULTS)
     if unknown:
         raise ValueError(f"unknown launch settings {sorted(unknown)}")
+    given = F.col("image_url")
+    named = given.isNotNull() & ~given.contains("://")
+    if images is None:
+        images = requests.sparkSession.createDataFrame([], "image_name string, url1 string, url2 string")
+    catalogued = images.select(F.col("image_name").alias("_name"),
+                               F.coalesce("url2", "url1").alias("_named_url")).dropDuplicates(["_name"])
+    requests = (requests.withColumn("_name", F.when(named, given))
+                .join(catalogued, "_name", "left")
+                .withColumn("_unknown_image", named & F.col("_named_url").isNull())
+                .withColumn("image_url", F.when(named, F.col("_named_url")).otherwise(given)))
     settings = requests.select(
-        "capture_id", "line_no", "captured_ts", "image_url",
+        "capture_id", "line_no", "captured_ts", "image_url", "_unknown_image",
         *[_setting(requests, name, user).alias(name) for name in SYSTEM_DEFAULTS])
     catalog = _catalog_at(requests, cloud_status)
     credential = _credential_at(requests, credentials, owner)
@@ -140,7 +153,8 @@ def launch_audit(requests: DataFrame, cloud_status: DataFrame, credentials: Data
     key_path = F.coalesce(F.col("auth_keys"), F.when(F.col("ssh_user") == "root", "/root/.ssh/authorized_keys")
                           .otherwise(F.concat(F.lit("/home/"), F.col("ssh_user"), F.lit("/.ssh/authorized_keys"))))
     left = F.col("credential_left_s")
-    error = (F.when(F.col("cloud").isNull() | url.isNull(), "missing_input")
+    error = (F.when(F.col("_unknown_image"), "unknown_image")
+             .when(F.col("cloud").isNull() | url.isNull(), "missing_input")
              .when(F.col("cat").isNull(), "unknown_cloud")
              .when(url.startswith("https://") & F.col("https_proxy").isNull()
                    & (left.isNull() | (left <= MIN_CREDENTIAL_S)), "needs_credential"))

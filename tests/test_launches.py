@@ -108,3 +108,21 @@ def test_vm_inventory_types_images_and_filters(tables):
     nothing = INV.vm_inventory(CP.workspace_blocks(lines), listings, CP.launch_history(lines), cloud_status,
                                cloud="orion-1")
     assert nothing.count() == 0
+
+
+def test_named_images_resolve_through_the_catalogue(spark, tables):
+    _, cloud_status, credentials, _ = tables
+    # Made-up launch lines naming catalogued images instead of giving URLs.
+    lines = spark.createDataFrame([
+        (9, "launch_log", "vela-1", T0, 1, "Attempting to boot belle-base, CPUs=1"),
+        (9, "launch_log", "vela-1", T0, 2, "Attempting to boot atlas-base, CPUs=1"),
+        (9, "launch_log", "vela-1", T0, 3, "Attempting to boot missing-image, CPUs=1"),
+    ], CAPTURE_LINES)
+    images = spark.createDataFrame([
+        ("belle-base", "http://repo.example/belle.img", "http://mirror.example/belle.img"),
+        ("atlas-base", "http://repo.example/atlas.img", None),
+    ], "image_name string, url1 string, url2 string")
+    got = {r["line_no"]: (r["image_url"], r["error"]) for r in
+           L.launch_audit(L.launch_requests(lines), cloud_status, credentials, images=images).collect()}
+    assert got == {1: ("http://mirror.example/belle.img", None), 2: ("http://repo.example/atlas.img", None),
+                   3: (None, "unknown_image")}
