@@ -7,10 +7,10 @@ row per host, so a round's hosts are all that one window task holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.asof import last_value
+from fleetlens.operators.asof import last_value, running_sum
 from fleetlens.operators.hosts import listed_hosts
 from fleetlens.schemas import HOST, ROUND
 
@@ -49,11 +49,20 @@ def feature_status(host_rounds: DataFrame, profile_lines: DataFrame) -> DataFram
         f"stack({len(FEATURES)}, {stack}) AS (feature, on_lines, off_lines)"))
 
 
+# Hosts of a cloud round are counted per block of this many list positions,
+# with a carry from earlier blocks, so a huge cloud is not sorted in one task.
+POSITIONS_PER_BUCKET = 4096
+
+
 def _visit(df: DataFrame, counts_toward: str, quantity: int) -> DataFrame:
-    """Keep hosts visited before ``quantity`` earlier hosts met ``counts_toward``."""
-    order = Window.partitionBy(*ROUND).orderBy("pos", "ip").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum(F.col(counts_toward).cast("long")).over(order), F.lit(0))
-    return df.withColumn("_before", before).filter(F.col("_before") < quantity).drop("_before")
+    """Keep hosts visited before ``quantity`` earlier hosts met ``counts_toward``.
+
+    Hosts are visited in list order (pos, then ip); the count of earlier
+    hosts is a bucketed running sum.
+    """
+    counted = running_sum(df, ROUND, ["pos", "ip"], F.col(counts_toward).cast("long"), "_before",
+                          bucket=F.floor(F.col("pos") / POSITIONS_PER_BUCKET), inclusive=False)
+    return counted.filter(F.col("_before") < quantity).drop("_before")
 
 
 def rollout_plan(status: DataFrame, action: str, quantity: int = 20) -> DataFrame:
