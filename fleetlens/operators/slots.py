@@ -71,3 +71,19 @@ def payload_shortfall(host_rounds: DataFrame, proc_snapshots: DataFrame,
             .groupBy(*ROUND).agg(
                 F.sum("payloads").cast("long").alias("running_on_flagged"),
                 F.sum("idle_count").cast("long").alias("idle_slot_count")))
+
+
+def chronic_underfilled_hosts(host_rounds: DataFrame, proc_snapshots: DataFrame,
+                              profile: str | Column = "belle_audit", min_share: float = 0.5) -> DataFrame:
+    """Hosts underfilled in more than ``min_share`` of their answered rounds of a UTC day.
+
+    A host that is underfilled now and then is normal churn; one that is
+    underfilled in most rounds of a day is a candidate for a closer look.
+    """
+    counts = _audit_counts(host_rounds, proc_snapshots, profile)
+    under = _underfilled(F.col("payloads"), F.col("pilots"))
+    daily = counts.groupBy("cloud", "ip", F.to_date("snapshot_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("answered_rounds"), F.count_if(under).alias("underfilled_rounds"))
+    share = F.col("underfilled_rounds") / F.col("answered_rounds")
+    return (daily.withColumn("underfilled_share", share)
+            .filter(F.col("underfilled_share") > F.lit(min_share)))

@@ -155,6 +155,12 @@ def orphan_processes(spark: SparkSession, root: str) -> DataFrame:
     return P.orphan_processes(proc)
 
 
+def chronic_underfilled_hosts(spark: SparkSession, root: str, min_share: float = 0.5) -> DataFrame:
+    """Hosts underfilled in most of their answered rounds of a day."""
+    hr, proc = _tables(spark, root, "host_rounds", "proc_snapshots")
+    return SL.chronic_underfilled_hosts(hr, proc, min_share=min_share)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "F", "H", "P", "SB", "SL", "U", "HOST", "ROUND",
     "annotations", "append_metrics", "cloud_metric_rows", "read_table", "run_dir", "shared_dir"}]

@@ -95,3 +95,8 @@ def launch_audit(spark: SparkSession, root: str, owner: str | None = None,
     lines = read_table(spark, root, "capture_lines")
     return L.launch_audit(L.launch_requests(lines), read_table(spark, root, "cloud_status"),
                           read_table(spark, root, "credentials"), owner=owner, url_style=url_style)
+
+
+def removal_reasons_daily(spark: SparkSession, root: str) -> DataFrame:
+    """VMs flagged for removal per cloud, day and reason, and the listings they were flagged in."""
+    return I.removal_reasons_daily(vm_reconciliation(spark, root))
