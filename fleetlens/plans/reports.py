@@ -72,3 +72,9 @@ def approx_idle_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_commands(spark: SparkSession, root: str) -> DataFrame:
     """Programs making up at least 1 % of a cloud's captured processes."""
     return RP.approx_top_commands(read_table(spark, root, "proc_snapshots"))
+
+
+def stall_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive rounds in which each pilot stayed without a payload."""
+    ages = SB.pilot_idle_age(read_table(spark, root, "proc_snapshots"), read_table(spark, root, "sandbox_files"))
+    return RP.stall_episodes(ages)
