@@ -171,3 +171,14 @@ def test_outage_streaks_join_across_midnight_and_break_on_gaps(spark):
     got = sorted((r["start_ts"], r["rounds"]) for r in
                  RP.unreachable_streaks(spark.createDataFrame(late, HOST_ROUNDS)).collect())
     assert got[:2] == [(at(6, 23, 50), 2), (at(7, 0, 0), 2)]
+
+
+def test_stall_episodes_break_on_a_missed_round(spark):
+    rounds = [0, 5, 10, 20, 25]       # minutes after T0; the round at 15 had a payload
+    ages = spark.createDataFrame(
+        [("c", T0 + dt.timedelta(minutes=m), "h", 7, 8, "/box", 60 * (m + 1)) for m in rounds],
+        "cloud string, snapshot_ts timestamp, ip string, pilot_pid bigint, leaf_pid bigint, sandbox string, "
+        "idle_s bigint")
+    got = sorted((r["start_ts"], r["rounds"], r["first_idle_s"], r["last_idle_s"])
+                 for r in RP.stall_episodes(ages).collect())
+    assert got == [(T0, 3, 60, 660), (T0 + dt.timedelta(minutes=20), 2, 1260, 1560)]
