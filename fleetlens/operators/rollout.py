@@ -134,3 +134,27 @@ def profile_drift(status: DataFrame) -> DataFrame:
                       "prev", bucket=F.to_date("snapshot_ts"), inclusive=False)
     return (prev.filter(F.col("prev").isNotNull() & (F.col("prev.prev_state") != F.col("state")))
             .select("cloud", "ip", "feature", "snapshot_ts", "prev.prev_ts", "prev.prev_state", "state"))
+
+
+def bundle_rollout_preview(plan: DataFrame, status: DataFrame, profile_lines: DataFrame,
+                           action: str) -> DataFrame:
+    """Profile lines of the hosts a bundle plan changes, as they would read afterwards.
+
+    Every visited host flips each feature with exactly one line in the
+    opposite state: 'enable' drops the '#' of that commented line, 'disable'
+    comments that active line. Hosts that flip nothing are left out.
+    """
+    if action not in ("enable", "disable"):
+        raise ValueError("action must be 'enable' or 'disable'")
+    turn_on = action == "enable"
+    opposite = "off_lines" if turn_on else "on_lines"
+    marker = F.create_map(*[F.lit(x) for pair in FEATURES.items() for x in pair])[F.col("feature")]
+    prefix = F.concat(F.lit("#"), marker) if turn_on else marker
+    flips = (status.filter(F.col(opposite) == 1).join(plan.select(*HOST), HOST, "left_semi")
+             .groupBy(*HOST).agg(F.collect_list(prefix).alias("prefixes")))
+    lines = profile_lines.dropDuplicates(HOST + ["line_no"]).join(flips, HOST, "inner")
+    line = F.col("line")
+    edited = F.exists("prefixes", lambda p: line.startswith(p))
+    new_line = (F.when(edited, F.substring(line, 2, 1 << 30)) if turn_on
+                else F.when(edited, F.concat(F.lit("#"), line))).otherwise(line)
+    return lines.select(*HOST, "line_no", "line", new_line.alias("new_line"), edited.alias("edited"))

@@ -25,9 +25,17 @@ def bundle_rollout_plan(spark: SparkSession, root: str, action: str = "enable",
 
 
 def rollout_preview(spark: SparkSession, root: str, action: str = "mount", quantity: int = 20) -> DataFrame:
-    """Profile lines of the changed hosts as they would read after the rollout."""
-    plan = rollout_plan(spark, root, action, quantity)
-    return R.rollout_preview(plan, read_table(spark, root, "profile_lines"), action)
+    """Profile lines of the changed hosts as they would read after the rollout.
+
+    ``action`` is one feature's action (mount, unmount, use, unuse, onthefly,
+    notonthefly) or a bundle action over all three features (enable, disable).
+    """
+    lines = read_table(spark, root, "profile_lines")
+    if action in ("enable", "disable"):
+        status = feature_status(spark, root)
+        plan = R.bundle_rollout_plan(status, action, quantity)
+        return R.bundle_rollout_preview(plan, status, lines, action)
+    return R.rollout_preview(rollout_plan(spark, root, action, quantity), lines, action)
 
 
 def feature_coverage(spark: SparkSession, root: str) -> DataFrame:

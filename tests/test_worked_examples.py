@@ -182,3 +182,18 @@ def test_stall_episodes_break_on_a_missed_round(spark):
     got = sorted((r["start_ts"], r["rounds"], r["first_idle_s"], r["last_idle_s"])
                  for r in RP.stall_episodes(ages).collect())
     assert got == [(T0, 3, 60, 660), (T0 + dt.timedelta(minutes=20), 2, 1260, 1560)]
+
+
+def test_bundle_preview_edits_every_flippable_feature_of_visited_hosts(spark):
+    hr = spark.createDataFrame([("c", T0, f"h{i}", i, True, 8, T0) for i in (1, 2, 3)], HOST_ROUNDS)
+    markers = list(R.FEATURES.values())
+    lines = {1: ["#" + markers[0], "#" + markers[1], "# a comment"], 2: ["#" + m for m in markers],
+             3: ["#" + m for m in markers]}
+    pl = spark.createDataFrame([("c", T0, f"h{h}", n, text) for h, ls in lines.items()
+                                for n, text in enumerate(ls, 1)], PROFILE_LINES)
+    status = R.feature_status(hr, pl)
+    plan = R.bundle_rollout_plan(status, "enable", quantity=1)
+    got = sorted((r["ip"], r["line_no"], r["new_line"], r["edited"])
+                 for r in R.bundle_rollout_preview(plan, status, pl, "enable").collect())
+    assert got == [("h1", 1, markers[0], True), ("h1", 2, markers[1], True), ("h1", 3, "# a comment", False),
+                   ("h2", 1, markers[0], True), ("h2", 2, markers[1], True), ("h2", 3, markers[2], True)]
