@@ -1,5 +1,5 @@
 -- with: _inventory_base
-SELECT cloud, CAST(snapshot_ts AS DATE) AS day, reason, count(DISTINCT vm_id)::BIGINT AS vms,
+SELECT cloud, CAST(timezone('UTC', snapshot_ts) AS DATE) AS day, reason, count(DISTINCT vm_id)::BIGINT AS vms,
        count(*)::BIGINT AS vm_rounds
 FROM (
   SELECT DISTINCT * FROM (
