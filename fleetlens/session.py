@@ -52,3 +52,19 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00")
+
+
+def utc_session(spark: SparkSession) -> SparkSession:
+    """Pin the session time zone to UTC.
+
+    Every table holds UTC instants, and every day, hour and local-time rule
+    of the queries is stated against UTC (local times take their zone as a
+    parameter). Spark renders instants in the session zone, so the readers
+    set it to UTC when it is anything else.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") not in UTC_NAMES:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark

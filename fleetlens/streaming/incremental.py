@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.schemas import TABLES
-from fleetlens.session import shared_dir
+from fleetlens.session import shared_dir, utc_session
 
 # Partition column of staged rows: the UTC day of the key's time.
 DAY = "_day"
@@ -52,7 +52,7 @@ def stream_folder(spark: SparkSession, name: str, root: str) -> str:
 
 def read_stream(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:
     """A table of the input folder as a file stream with its fixed schema."""
-    reader = spark.readStream.schema(TABLES[table])
+    reader = utc_session(spark).readStream.schema(TABLES[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = f"{root.rstrip('/')}/{table}.parquet"

@@ -306,3 +306,15 @@ def test_metrics_table_keeps_the_latest_write_per_metric(spark):
     append_metrics(spark.createDataFrame(rerun, METRICS), path)
     got = rows(read_metrics(spark, path), "ts", "value")
     assert got == [(T0, 6), (T0 + dt.timedelta(days=1), 7)]
+
+
+def test_readers_pin_the_session_time_zone_to_utc(spark):
+    import os
+
+    from fleetlens.sources import read_table
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "host_rounds")
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
