@@ -50,19 +50,21 @@ def _on_time(event: str, arrival: str) -> F.Column:
 
 
 def stream_cloud_utilization(spark: SparkSession, root: str, metrics_path: str | None = None,
-                             folder: str | None = None) -> DataFrame:
+                             folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Cloud figures per round from host rounds, processes and sandbox files as streams.
 
     Host rows collected more than 10 minutes after their round are ignored.
     Each micro-batch recomputes the rounds it touched with the batch
     operators and appends their metric rows, so the result equals the batch
-    job over the on-time host rounds.
+    job over the on-time host rounds, whichever micro-batch a round's host,
+    process and file rows arrive in. ``max_files`` limits the files read per
+    micro-batch.
     """
-    hosts = (read_stream(spark, root, "host_rounds").withWatermark("snapshot_ts", WATERMARK)
+    hosts = (read_stream(spark, root, "host_rounds", max_files).withWatermark("snapshot_ts", WATERMARK)
              .filter(_on_time("snapshot_ts", "collected_ts")))
     inputs = {"host_rounds": hosts,
-              "proc_snapshots": read_stream(spark, root, "proc_snapshots"),
-              "sandbox_files": read_stream(spark, root, "sandbox_files")}
+              "proc_snapshots": read_stream(spark, root, "proc_snapshots", max_files),
+              "sandbox_files": read_stream(spark, root, "sandbox_files", max_files)}
 
     def recompute(staged: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
         summary = U.host_summary(staged["host_rounds"], staged["proc_snapshots"], staged["sandbox_files"])

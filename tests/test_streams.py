@@ -122,3 +122,28 @@ def test_stream_cloud_utilization_equals_batch(spark, results):
                                           read_table(spark, source, "sandbox_files")))
     _keys_once(out["utilization"], ["cloud", "snapshot_ts"])
     assert rows_of_spark(out["utilization"].select(*want.columns)) == rows_of_spark(want)
+
+
+def test_rounds_split_across_micro_batches_equal_batch(spark, staged):
+    """Processes and files of some rounds arrive one micro-batch before their host rows."""
+    source = staged[0]
+    split = tempfile.mkdtemp(prefix="fleetlens-streams-")
+    cuts = {"host_rounds": CUT, "proc_snapshots": CUT + dt.timedelta(hours=6),
+            "sandbox_files": CUT - dt.timedelta(hours=6)}
+    for name, cut in cuts.items():
+        df = read_table(spark, source, name)
+        os.makedirs(f"{split}/{name}.parquet")
+        for part, rows in (("a", df.filter(F.col("snapshot_ts") < F.lit(cut))),
+                           ("b", df.filter(F.col("snapshot_ts") >= F.lit(cut)))):
+            rows.coalesce(1).write.parquet(f"{split}/parts/{name}/{part}")
+            for f in os.listdir(f"{split}/parts/{name}/{part}"):
+                if f.endswith(".parquet"):
+                    os.link(f"{split}/parts/{name}/{part}/{f}", f"{split}/{name}.parquet/{part}-{f}")
+    got = S.stream_cloud_utilization(spark, split, folder=f"{split}/work", max_files=1)
+    hr = _on_time(read_table(spark, source, "host_rounds"), "snapshot_ts", "collected_ts")
+    want = U.cloud_figures(U.host_summary(hr, read_table(spark, source, "proc_snapshots"),
+                                          read_table(spark, source, "sandbox_files")))
+    batches = [d for d in os.listdir(f"{split}/work/out") if d.startswith("batch_id=")]
+    assert len(batches) >= 2
+    _keys_once(got, ["cloud", "snapshot_ts"])
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
