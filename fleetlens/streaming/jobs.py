@@ -4,7 +4,8 @@ Every job runs its stream until the available input is read
 (``availableNow``), keeps its checkpoint under the shared folder (or the
 working ``folder`` given), and returns its current result table. Running it
 again over the same input folder resumes from the checkpoint: new files are
-processed, old ones never twice.
+processed, old ones never twice. ``max_files`` limits the files read per
+micro-batch.
 """
 
 from __future__ import annotations
@@ -83,12 +84,12 @@ QUEUE_SCHEMA = T.StructType([T.StructField("snapshot_ts", T.TimestampType()),
 
 
 def stream_queue_depth(spark: SparkSession, root: str, min_idle: int = 150,
-                       folder: str | None = None) -> DataFrame:
+                       folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Idle jobs and the enough flag per queue listing as listings arrive.
 
     Listings are keyed by their exact time, so two listings never add up.
     """
-    inputs = {"queue_jobs": read_stream(spark, root, "queue_jobs")}
+    inputs = {"queue_jobs": read_stream(spark, root, "queue_jobs", max_files)}
 
     def recompute(staged: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
         return queue_depth(staged["queue_jobs"], min_idle)
@@ -106,7 +107,8 @@ ALERT_SCHEMA = T.StructType([T.StructField("cloud", T.StringType()),
                              T.StructField("pilots", T.LongType())])
 
 
-def stream_slot_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def stream_slot_alerts(spark: SparkSession, root: str, folder: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
     """Alerts for hosts not yet accepted: 'unreachable' or 'underfilled', per round.
 
     Host rounds arrive as a stream (late rows ignored, exact repeats dropped
@@ -115,7 +117,7 @@ def stream_slot_alerts(spark: SparkSession, root: str, folder: str | None = None
     no alert in the output and left out of the result, so each host round
     alerts at most once.
     """
-    hosts = (read_stream(spark, root, "host_rounds")
+    hosts = (read_stream(spark, root, "host_rounds", max_files)
              .filter(_on_time("snapshot_ts", "collected_ts"))
              .withWatermark("snapshot_ts", WATERMARK)
              .dropDuplicatesWithinWatermark())
@@ -198,7 +200,8 @@ def _egress_state_fn(tz: str):
 
 
 def stream_daily_egress(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
-                        metrics_path: str | None = None, folder: str | None = None) -> DataFrame:
+                        metrics_path: str | None = None, folder: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
     """Bytes sent since the local-midnight baseline per sample, as a stream.
 
     The baseline is kept as state per server across micro-batches and
@@ -208,7 +211,7 @@ def stream_daily_egress(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
     re-evaluated in a later batch supersedes its earlier row.
     """
     folder = folder or stream_folder(spark, "daily_egress", root)
-    samples = (read_stream(spark, root, "tx_counters")
+    samples = (read_stream(spark, root, "tx_counters", max_files)
                .filter(F.col("tx_bytes").isNotNull() & _on_time("ts", "received_ts"))
                .select("ip", "ts", "tx_bytes"))
     updates = samples.groupBy("ip").applyInPandasWithState(
