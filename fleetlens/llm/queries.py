@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.bpe import decode, encode
+from fleetlens.llm.markov import score_texts
+from fleetlens.llm.near_duplicates import near_duplicates
+from fleetlens.llm.order_minhash import as_text, fingerprint, likeness, with_next
 from fleetlens.llm.quality import judge_quality
 from fleetlens.llm.secrets import secret_spans
 from fleetlens.llm.storage import documents, new_folder
@@ -65,3 +68,43 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Order MinHash of each document and of an edited text, and how alike they are.
+
+    The edited text replaces the second half of a document by the beginning of
+    the next document by id.
+    """
+    docs = documents(spark, root).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    paired = with_next(docs, "doc_id", ["text", "signatures"], ranges,
+                       {"signatures": fingerprint(F.col("text"))})
+    n = F.char_length("text")
+    half = F.floor(n / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next.text", F.lit(1), half))
+    paired = paired.select("doc_id", n.cast("long").alias("n_chars"), "signatures",
+                           F.col("next.signatures").alias("following"), edited.alias("edited"))
+    paired = paired.withColumn("changed", fingerprint(F.col("edited")))
+    return paired.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("signatures")).alias("fingerprint"),
+        as_text(F.col("changed")).alias("edited_fingerprint"), likeness(F.col("signatures"), F.col("changed")).alias("near_edited"),
+        likeness(F.col("signatures"), F.col("following")).alias("near_next"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of each document under a hidden Markov model and under word frequencies alone.
+
+    One document in seven, by the checksum of its id, is held out of training.
+    """
+    docs = documents(spark, root)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = score_texts(docs.select("doc_id", "text", (~held_out).alias("training")))
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles; the smallest id of each is kept."""
+    return near_duplicates(documents(spark, root), shingle=3, percent=85).select(
+        "doc_id", "n_shingles", "component_id", "kept")
