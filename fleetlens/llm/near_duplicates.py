@@ -6,10 +6,11 @@ similarity reaches the threshold falls under the chosen miss probability, the
 pair is dropped. Pairs that survive all batches are verified on the full
 shingle sets. Links join documents to groups.
 
-Groups of copies can be very large, so candidates of a band are never paired
-all with all: in each round a few leaders of every bucket meet the members that
-are still in other groups. Leaders retire, and a bucket is done when one group
-is left in it, so no linked pair of different groups is passed over.
+Groups of copies can be very large, so a bucket's members are not paired all with
+all. First each bucket has one leader, whom all members meet; that joins most
+groups. Buckets that still hold several groups are cut into tiles, and a task
+compares two tiles, leaves out pairs of one group and returns only links that
+join groups. No linked pair of different groups is passed over.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ ROWS, BANDS, BATCH = 4, 25, 20
 MISS = 1e-9
 FACTORS = np.random.default_rng(20250101).integers(0, 1 << 63, ROWS * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BLOCK = 4096
+TILE = 192
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -101,6 +103,16 @@ def least_matches(threshold: float, miss: float = MISS) -> list[int]:
     return needed
 
 
+def surviving(one: np.ndarray, two: np.ndarray, needed: list[int]) -> np.ndarray:
+    """Indexes of the signature pairs (rows of ``one`` and ``two``) that pass the sequential test."""
+    going, matches = np.arange(len(one)), np.zeros(len(one), dtype=np.int64)
+    for i, least in enumerate(needed):
+        batch = slice(i * BATCH, (i + 1) * BATCH)
+        matches[going] += (one[going, batch] == two[going, batch]).sum(axis=1)
+        going = going[matches[going] >= least]
+    return going
+
+
 def may_be_similar(a: Column, b: Column, threshold: float) -> Column:
     """False for pairs of signatures that the sequential test drops."""
     needed = least_matches(threshold)
@@ -108,13 +120,8 @@ def may_be_similar(a: Column, b: Column, threshold: float) -> Column:
     @F.arrow_udf("boolean")
     def test(left: pa.Array, right: pa.Array) -> pa.Array:
         one, two = (np.frombuffer(b"".join(x.to_pylist()), np.uint32).reshape(len(x), -1) for x in (left, right))
-        going, matches = np.arange(len(one)), np.zeros(len(one), dtype=np.int64)
-        for i, least in enumerate(needed):
-            batch = slice(i * BATCH, (i + 1) * BATCH)
-            matches[going] += (one[going, batch] == two[going, batch]).sum(axis=1)
-            going = going[matches[going] >= least]
         out = np.zeros(len(one), dtype=bool)
-        out[going] = True
+        out[surviving(one, two, needed)] = True
         return pa.array(out)
 
     return test(a, b)
@@ -148,39 +155,99 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return written(full.where(are_similar(F.col("shingles_a"), F.col("shingles_b"), percent)).select("a", "b"), "near-links")
 
 
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all sets with each other."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    rank = np.cumsum(shared) - 1
+    owner, column = owner[shared[column]], rank[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)))
+    for low in range(0, int(shared.sum()), BLOCK):
+        a, b = np.searchsorted(column, [low, low + BLOCK])
+        has = np.zeros((len(sets), BLOCK), dtype=np.float32)
+        has[owner[a:b], column[a:b] - low] = 1
+        common += has @ has.T
+    return common
+
+
+def tile_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join different groups inside the buckets of ``members``.
+
+    The largest group of a bucket fills tiles of its own, which meet the tiles
+    of the other groups only.
+    """
+    needed = least_matches(percent / 100)
+
+    def link(key: tuple, rows: pa.Table) -> pa.Table:
+        low, high = key[1].as_py(), key[2].as_py()
+        tile, root = rows.column("tile").to_numpy(), np.array(rows.column("root").to_pylist(), dtype=object)
+        signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint32).reshape(len(rows), -1)
+        first, second = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+        i, j = (x.ravel() for x in np.meshgrid(first, second, indexing="ij"))
+        apart = (root[i] != root[j]) & ((i < j) | (low != high))
+        i, j = i[apart], j[apart]
+        links = []
+        going = surviving(signatures[i], signatures[j], needed)
+        if len(going):
+            i, j = i[going], j[going]
+            used, at = np.unique(np.concatenate([i, j]), return_inverse=True)
+            shingles = rows.column("shingles")
+            sets = [np.frombuffer(shingles[k].as_buffer(), np.uint64) for k in used.tolist()]
+            both = common_shingles(sets)[at[:len(i)], at[len(i):]]
+            size = np.array([len(x) for x in sets])
+            near = 100 * both >= percent * (size[at[:len(i)]] + size[at[len(i):]] - both)
+            node, group = rows.column("node").to_pylist(), {r: r for r in root}
+            for x, y in zip(i[near].tolist(), j[near].tolist(), strict=True):
+                a, b = root[x], root[y]
+                while group[a] != a:
+                    a = group[a]
+                while group[b] != b:
+                    b = group[b]
+                if a != b:
+                    group[max(a, b)] = min(a, b)
+                    links.append((node[x], node[y]))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
+
+    sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max_by("root", F.struct("n", "root")).alias("largest"), F.max("n").alias("in_largest"), F.sum("n").alias("all"))
+    others, main = F.ceil((F.col("all") - F.col("in_largest")) / TILE), F.ceil(F.col("in_largest") / TILE)
+    spread = F.xxhash64("node")
+    tiled = members.join(sizes, "bucket").select(
+        "bucket", "node", "root", others.alias("others"), (others + main).alias("tiles"),
+        F.when(F.col("root") == F.col("largest"), others + F.pmod(spread, main)).otherwise(F.pmod(spread, others)).alias("tile"))
+    last = F.when(F.col("tile") < F.col("others"), F.col("tiles")).otherwise(F.col("others")) - 1
+    pairs = tiled.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last))).select(
+        "bucket", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "node", "root", "tile")
+    return pairs.join(texts.select("node", "signature", "shingles"), "node").groupBy("bucket", "low", "high").applyInArrow(
+        link, "a binary, b binary")
+
+
+def joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after their groups are joined by ``links``."""
+    by_root = (links.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
+               .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    joined = connected_components(by_root).toDF("root", "new_root")
+    return written(roots.join(joined, "root", "left").select("node", F.coalesce("new_root", "root").alias("root")),
+                   "near-roots")
+
+
 def group_nodes(prints: DataFrame, percent: int) -> DataFrame:
-    """Groups of linked nodes as (``node``, ``root``); nodes without links are left out."""
+    """Groups of linked nodes as (``node``, ``root``); nodes that share no bucket are left out."""
     buckets = prints.where("bands is not null").select(F.explode("bands").alias("bucket"), "node")
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = written(buckets.join(shared.select("bucket"), "bucket").distinct().withColumn("root", F.col("node")),
-                      "near-members")
-    texts = written(prints.where("shingles is not null").join(members.select("node").distinct(), "node", "left_semi")
-                    .groupBy("node").agg(*[F.first(c).alias(c) for c in ("n_shingles", "signature", "shingles")]),
-                    "near-texts")
-    roots, leaders_per_bucket = members.select("node", "root").distinct(), 1
-    while not members.isEmpty():
-        # The largest group of a bucket provides no leader after the first round: the others are sooner done.
-        sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-        largest = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
-        slot = F.pmod(F.xxhash64("node"), F.lit(leaders_per_bucket))
-        able = members if leaders_per_bucket == 1 else members.join(largest, "bucket").where("root != largest")
-        leaders = written(able.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("node", "root")).alias("leader"))
-                          .select("bucket", F.col("leader.node").alias("leader"), F.col("leader.root").alias("leader_root")),
-                          "near-leaders")
-        pairs = members.join(leaders, "bucket").where("root != leader_root").select(
-            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        links = linked_pairs(pairs, texts, percent)
-        by_root = (links.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
-                   .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
-        joined = connected_components(by_root).toDF("root", "new_root")
-        roots = written(roots.join(joined, "root", "left").select("node", F.coalesce("new_root", "root").alias("root")),
-                        "near-roots")
-        left = members.join(leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
-        left = left.select("bucket", "node").join(roots, "node").select("bucket", "node", "root")
-        open_buckets = left.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        members = written(left.join(open_buckets.select("bucket"), "bucket", "left_semi"), "near-members")
-        leaders_per_bucket *= 8
-    return roots
+    shared = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
+    members = written(buckets.join(shared.select("bucket", "leader"), "bucket").distinct(), "near-members")
+    nodes = members.select("node").distinct()
+    texts = written(prints.where("shingles is not null").join(nodes, "node", "left_semi").groupBy("node").agg(
+        *[F.first(c).alias(c) for c in ("n_shingles", "signature", "shingles")]), "near-texts")
+    met = members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    roots = joined_roots(texts.select("node", F.col("node").alias("root")), linked_pairs(met, texts, percent))
+    rest = members.where("node != leader").select("bucket", "node").join(roots, "node")
+    several = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    rest = written(rest.join(several.select("bucket"), "bucket", "left_semi").select("bucket", "node", "root"), "near-open")
+    return joined_roots(roots, written(tile_links(rest, texts, percent), "near-links"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
