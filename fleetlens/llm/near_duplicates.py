@@ -257,15 +257,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     is one shingle. Rows are linked if they share at least ``percent`` of the
     union of their sets, and groups are what links connect. Per row: ``doc_id``,
     ``text_key`` (hash of the text), ``n_shingles``, ``component_id`` (smallest
-    id of the group) and ``kept`` (whether that is the row's own). Null and
-    blank texts have no shingles and stand alone; rows without id count last.
+    id of the group) and ``kept``, true for one id and text of each group, that
+    of the smallest id. Null and blank texts have no shingles and stand alone;
+    rows without id are kept only in groups where none has one.
     """
     prints = written(fingerprint_texts(docs, shingle), "near-prints")
     roots = group_nodes(prints, percent)
     rows = prints.select("doc_id", "text_key", "n_shingles", "node").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
-    first = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    found = rows.join(first, "root", "left").withColumn(
-        "component_id", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-    return found.select("doc_id", "text_key", "n_shingles", "component_id",
-                        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    first = rows.where("root is not null").groupBy("root").agg(F.min(own).alias("first"))
+    return rows.join(first, "root", "left").select(
+        "doc_id", "text_key", "n_shingles",
+        F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        (F.col("root").isNull() | own.eqNullSafe(F.col("first"))).alias("kept"))

@@ -26,7 +26,7 @@ WINDOW = 8
 RATES = {
     "word_length": (lambda c: c["word_chars"] / c["n_words"], True, 3.0),
     "symbols": (lambda c: c["n_symbols"] / c["n_words"], False, 0.3),
-    "repeated_lines": (lambda c: c["n_dup_lines"] / c["n_lines"], False, 0.3),
+    "repeated_lines": (lambda c: c["n_dup_lines"] / c["n_lines"], False, 0.5),
     "repeated_words": (lambda c: c["n_repeat_words"] / c["n_words"], False, 0.2),
 }
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.bpe import decode, encode
 from fleetlens.llm.markov import score_texts
+from fleetlens.llm.mixing import mix_documents
 from fleetlens.llm.near_duplicates import near_duplicates
 from fleetlens.llm.order_minhash import as_text, fingerprint, likeness, with_next
 from fleetlens.llm.quality import judge_quality
@@ -107,4 +108,10 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles; the smallest id of each is kept."""
     return near_duplicates(documents(spark, root), shingle=3, percent=85).select(
-        "doc_id", "n_shingles", "component_id", "kept")
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Sampling weight of each document for more even shares of source, language and topic, and the sample."""
+    docs = documents(spark, root).select("doc_id", "text", "source", "lang")
+    return mix_documents(docs).select("row.doc_id", "source", "lang", "topic", "n_tokens", "weight", "probability", "sampled")
