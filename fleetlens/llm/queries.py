@@ -14,6 +14,7 @@ from fleetlens.llm.mixing import mix_documents
 from fleetlens.llm.near_duplicates import near_duplicates
 from fleetlens.llm.order_minhash import as_text, fingerprint, likeness, with_next
 from fleetlens.llm.quality import judge_quality
+from fleetlens.llm.repeats import remove_repeats
 from fleetlens.llm.secrets import secret_spans
 from fleetlens.llm.storage import documents, new_folder
 from fleetlens.llm.token_counts import count_tokens
@@ -115,3 +116,9 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Sampling weight of each document for more even shares of source, language and topic, and the sample."""
     docs = documents(spark, root).select("doc_id", "text", "source", "lang")
     return mix_documents(docs).select("row.doc_id", "source", "lang", "topic", "n_tokens", "weight", "probability", "sampled")
+
+
+def without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of each document covered by 200-byte strings that recur, and a digest of the rest."""
+    return remove_repeats(documents(spark, root)).select(
+        "doc_id", "n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
