@@ -177,19 +177,19 @@ def seed_model(company: np.ndarray, seeds: np.ndarray, usual: np.ndarray, states
     return Model(np.full(states, 1 / states), move, np.vstack([emit, np.ones((1, states))]))
 
 
-def updated_model(counts: list[np.ndarray], distinct: np.ndarray) -> Model:
-    """Tables from expected counts; each word, and one unknown word a class, counts once more, shared by all states."""
+def updated_model(counts: list[np.ndarray], kinds: np.ndarray) -> Model:
+    """Tables from expected counts; each kind of word of a class counts once more, shared by all states."""
     by_class, moves, first = counts
     by_class = by_class[:-1]
     share = (by_class.sum(axis=0) + 1e-3) / (by_class.sum() + 1e-3 * len(first[0]))
-    emit = by_class + share * (distinct + 1)[:, None]
+    emit = by_class + share * kinds[:, None]
     moves, first = moves + share, first[0] + share
     return Model(first / first.sum(), moves / moves.sum(axis=1, keepdims=True),
                  np.vstack([emit / emit.sum(axis=0), np.ones((1, len(share)))]))
 
 
-def train(corpus: DataFrame, distinct: np.ndarray, uses: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> Model:
-    """Fit the model to all training texts; ``distinct`` and ``uses`` are the words and tokens of each class."""
+def train(corpus: DataFrame, kinds: np.ndarray, uses: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> Model:
+    """Fit the model to all training texts; ``kinds`` and ``uses`` are the kinds of words and the tokens of each class."""
     seeds = np.argsort(-uses[:-1], kind="stable")[:SEEDS]
     column = np.full(CLASSES + 1, SEEDS)
     column[seeds] = np.arange(SEEDS)
@@ -201,12 +201,12 @@ def train(corpus: DataFrame, distinct: np.ndarray, uses: np.ndarray, states: int
         held = np.sqrt(np.bincount(cell, minlength=texts * (SEEDS + 1)).reshape(texts, SEEDS + 1)[:, :SEEDS])
         return [held.T @ held]
 
-    usual = (uses + distinct + 1) / (uses + distinct + 1).sum()
+    usual = (uses + kinds) / (uses + kinds).sum()
     model = seed_model(_tables(_summed(corpus, SEEDS, company), [SEEDS], SEEDS)[0], seeds, usual, states)
     for _ in range(rounds):
         current = model
         rows = _summed(corpus, states, lambda row, m=current: expected_counts(row, m))
-        model = updated_model(_tables(rows, [CLASSES + 2, states, 1], states), distinct)
+        model = updated_model(_tables(rows, [CLASSES + 2, states, 1], states), kinds)
     return model
 
 
@@ -246,9 +246,12 @@ def score_texts(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS) ->
         distinct[row[0]], uses[row[0]] = row[1], row[2]
     ends = docs.where("training").count()
     uses[CLASSES] = ends
-    model = train(corpus, distinct, uses, states, rounds)
     all_tokens, all_words = uses.sum(), distinct.sum() + (ends > 0)
-    room = uses + distinct + 1
+    unknown = (all_words + 1) / (all_words + CLASSES)  # weight of a class's unknown word; about 1 in a large corpus
+    kinds = distinct + unknown
+    kinds[CLASSES] = 1
+    model = train(corpus, kinds, uses, states, rounds)
+    room = uses + kinds
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         row = texts.to_pylist()[0]
@@ -269,7 +272,7 @@ def score_texts(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS) ->
             "n_known": np.rint(per_text((count > 0).astype(float))).astype(np.int64) + int(ends > 0),
             "train_tokens": np.full(len(n), int(all_tokens)),
             "base_score": per_text(np.log10(count + 1)) + np.log10(ends + 1) - n * np.log10(all_tokens + all_words + 1),
-            "score": hidden + per_text(np.log10((count + 1) / room[word_classes]))})
+            "score": hidden + per_text(np.log10(np.where(count > 0, count + 1, unknown) / room[word_classes]))})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return corpus.groupBy("slice").cogroup(known.select("slice", "place", "c").groupBy("slice")).applyInArrow(

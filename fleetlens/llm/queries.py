@@ -16,6 +16,7 @@ from fleetlens.llm.order_minhash import as_text, fingerprint, likeness, with_nex
 from fleetlens.llm.quality import judge_quality
 from fleetlens.llm.repeats import remove_repeats
 from fleetlens.llm.secrets import secret_spans
+from fleetlens.llm.sharding import reshard
 from fleetlens.llm.storage import documents, new_folder
 from fleetlens.llm.token_counts import count_tokens
 
@@ -122,3 +123,12 @@ def without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Bytes of each document covered by 200-byte strings that recur, and a digest of the rest."""
     return remove_repeats(documents(spark, root)).select(
         "doc_id", "n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def balanced_shards(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Sixteen shards of near equal bytes, reached with the fewest bytes moved; written below ``target``."""
+    dealt = reshard(spark, f"{root.rstrip('/')}/documents.parquet", target or new_folder(spark, "shards"), 16)
+    text = F.coalesce("row.text", F.lit(""))
+    return dealt.select("row.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                        F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+                        F.lit(None).cast("int").alias("grown_shard"))

@@ -9,8 +9,9 @@ The first round ranks 50-byte prefixes at sampled positions only. Every 200-byte
 string has one sample, chosen by its content (the position of its smallest
 50-byte hash), so equal strings have it at the same place. Strings whose sample
 is unique are unique. Runs of strings around one sample that recur as a whole
-are repeats. What is left, the edges of repeated passages, is ranked position by
-position at 100 and 200 bytes.
+are repeats. What is left are the edges of repeated passages: their samples are
+ranked again with the 50 bytes after and before them, which leaves the positions
+that may still recur, and those are ranked at the full 200 bytes.
 """
 
 from __future__ import annotations
@@ -20,17 +21,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.storage import written
-from fleetlens.llm.words import mix, text_slices
+from fleetlens.llm.words import mix, text_buffers, text_slices
 
 LENGTH = 200
 SAMPLE = 50
 BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 KEY = ["key_a", "key_b"]
+RUN = {"first": "int", "count": "int", "behind": "int", "sample": "bigint", "after": "int", "before": "int", "whole": "bigint"}
 
 
 @lru_cache(maxsize=1)
@@ -56,17 +58,18 @@ class Hashes:
         return mix((self.total[start + length] - self.total[start]) * self.down[start])
 
 
-def sampled_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, sample: int = SAMPLE) -> tuple[np.ndarray, ...]:
+def sampled_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, sample: int = SAMPLE) -> dict[str, np.ndarray]:
     """Runs of positions whose ``length``-byte strings share a sample.
 
-    Returns the text, first position in it and number of positions of each run,
-    the name of its sample and the name of all its bytes.
+    Returns columns: the text, the first position in it and the number of
+    positions of each run, how far behind the first its sample is, and the names
+    of the sample, of the bytes after and before it, and of the whole run.
     """
     size = np.diff(offsets)
     starts = np.maximum(size - length + 1, 0)
     text = np.repeat(np.arange(len(size)), starts)
     if not len(text):
-        return text, text, text, text.view(np.uint64), text.view(np.uint64)
+        return dict.fromkeys(("text", *RUN), text)
     position = np.arange(len(text)) + (offsets[:-1] - np.cumsum(starts) + starts)[text]
     hashes = Hashes(data)
     place_bits = np.uint64(len(data).bit_length())
@@ -83,7 +86,11 @@ def sampled_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, sa
     count = np.diff(np.concatenate([first, [len(text)]]))
     begin, at = position[first], chosen[first]
     whole = mix(hashes.of(begin, count + length - 1) + mix(count.astype(np.uint64) << np.uint64(20) | (at - begin).astype(np.uint64)))
-    return text[first], begin - offsets[text[first]], count, hashes.of(at, sample), whole
+    text = text[first]
+    after = hashes.of(at, np.minimum(2 * sample, offsets[text + 1] - at))
+    before = hashes.of(np.maximum(at - sample, offsets[text]), at - np.maximum(at - sample, offsets[text]))
+    return {"text": text, "first": begin - offsets[text], "count": count, "behind": at - begin, "sample": hashes.of(at, sample),
+            "after": after >> np.uint64(32), "before": before >> np.uint64(32), "whole": whole}
 
 
 def find_runs(keyed: DataFrame) -> DataFrame:
@@ -93,56 +100,74 @@ def find_runs(keyed: DataFrame) -> DataFrame:
         for batch in batches:
             keys = [batch.column(k).to_numpy() for k in KEY]
             for begin, end, data, offsets in text_slices(batch.column("text")):
-                text, first, count, sample, whole = sampled_runs(data[:-8], offsets)
+                runs = sampled_runs(data[:-8], offsets)
+                text = runs.pop("text")
                 yield pa.RecordBatch.from_pydict({
-                    "key_a": keys[0][begin:end][text], "key_b": keys[1][begin:end][text], "first": first.astype(np.int32),
-                    "count": count.astype(np.int32), "sample": sample.view(np.int64), "whole": whole.view(np.int64)})
+                    "key_a": keys[0][begin:end][text], "key_b": keys[1][begin:end][text],
+                    **{name: runs[name].astype(np.int32 if kind == "int" else np.int64) for name, kind in RUN.items()}})
 
-    return keyed.mapInArrow(scan, "key_a bigint, key_b bigint, first int, count int, sample bigint, whole bigint")
+    return keyed.mapInArrow(scan, "key_a bigint, key_b bigint, " + ", ".join(f"{n} {t}" for n, t in RUN.items()))
 
 
 def ranked_positions(texts: DataFrame) -> DataFrame:
-    """Every position of the ``runs`` of ``texts`` with the ranks of its first 100 and its next 100 bytes."""
-    half = LENGTH // 2
+    """Every position of the ``runs`` of ``texts`` with the rank of its 200 bytes."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = batch.column("runs")
-            for row, (_, _, data, _) in enumerate(_each_text(batch.column("text"))):
+            for row, data in enumerate(_each_text(batch.column("text"))):
                 own = runs[row].values
                 first, count = own.field("first").to_numpy().astype(np.int64), own.field("count").to_numpy()
                 place = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                hashes = Hashes(data[:-8])
+                hashes = Hashes(data)
                 yield pa.RecordBatch.from_pydict({
                     "key_a": np.full(len(place), batch.column("key_a")[row].as_py()),
                     "key_b": np.full(len(place), batch.column("key_b")[row].as_py()),
                     "place": place.astype(np.int32), "settled": np.repeat(own.field("settled").to_numpy(zero_copy_only=False), count),
-                    "rank": hashes.of(place, half).view(np.int64), "next": hashes.of(place + half, half).view(np.int64)})
+                    "rank": hashes.of(place, LENGTH).view(np.int64)})
 
-    return texts.mapInArrow(
-        scan, "key_a bigint, key_b bigint, place int, settled boolean, rank bigint, next bigint")
+    return texts.mapInArrow(scan, "key_a bigint, key_b bigint, place int, settled boolean, rank bigint")
 
 
-def _each_text(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    return text_slices(texts, 0)
+def _each_text(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The bytes of one text after the other."""
+    data, offsets = text_buffers(texts)
+    return (data[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True))
+
+
+def open_edges(blocks: DataFrame) -> DataFrame:
+    """Positions that may recur although their run does not, from the distinct runs of every sample.
+
+    A string holds its sample and 150 bytes more. If the sample with its next 50
+    bytes is unique, only strings with over 100 bytes before it are left; if it
+    is unique with the 50 bytes before it, only those with under 50.
+    """
+    several = blocks.groupBy("sample").agg(F.count("*").alias("kinds")).where("kinds > 1").select("sample")
+    edges = blocks.join(several, "sample", "left_semi")
+    for side in ("after", "before"):
+        shared = edges.groupBy("sample", side).agg((F.count("*") > 1).alias(f"{side}_recurs"))
+        edges = edges.join(shared, ["sample", side])
+    at = F.col("first") + F.col("behind")
+    low = F.when(F.col("before_recurs"), F.col("first")).otherwise(F.greatest("first", at - SAMPLE + 1))
+    last = F.col("first") + F.col("count") - 1
+    high = F.when(F.col("after_recurs"), last).otherwise(F.least(last, at - (LENGTH - 2 * SAMPLE) - 1))
+    return edges.select(*KEY, low.alias("first"), (high - low + 1).alias("count"),
+                        (F.col("times") > 1).alias("settled")).where("count > 0")
 
 
 def repeated_spans(keyed: DataFrame) -> DataFrame:
     """Spans of bytes covered by repeated strings, as an array ``spans`` for each text key that has some."""
     runs = written(find_runs(keyed), "repeats-runs")
-    blocks = runs.groupBy("sample", "whole").agg(
-        F.count("*").alias("times"), F.min(F.struct(*KEY, "first", "count")).alias("one"))
-    blocks = written(blocks, "repeats-blocks")
+    blocks = written(runs.groupBy("sample", "whole").agg(
+        F.count("*").alias("times"), F.min(F.struct(*KEY, "first", "count", "behind", "after", "before")).alias("one"))
+        .select("sample", "whole", "times", "one.*"), "repeats-blocks")
     again = runs.join(blocks.where("times > 1").select("sample", "whole"), ["sample", "whole"], "left_semi")
     settled = again.select(*KEY, F.col("first").alias("start"), (F.col("first") + F.col("count") + LENGTH - 1).alias("end"))
-    several = blocks.groupBy("sample").agg(F.count("*").alias("kinds")).where("kinds > 1").select("sample")
-    edges = (blocks.join(several, "sample", "left_semi").select("one.*", (F.col("times") > 1).alias("settled"))
-             .groupBy(*KEY).agg(F.collect_list(F.struct("first", "count", "settled")).alias("runs")))
-    positions = written(ranked_positions(keyed.join(edges, KEY)), "repeats-100")
-    for rank in (["rank"], ["rank", "next"]):
-        shared = positions.groupBy(*rank).agg(F.count("*").alias("times")).where("times > 1").select(*rank)
-        positions = positions.join(shared, rank, "left_semi")
-    single = positions.where("not settled").select(*KEY, F.col("place").alias("start"), (F.col("place") + LENGTH).alias("end"))
+    edges = open_edges(blocks).groupBy(*KEY).agg(F.collect_list(F.struct("first", "count", "settled")).alias("runs"))
+    positions = ranked_positions(keyed.join(edges, KEY))
+    times = F.count("*").over(Window.partitionBy("rank"))
+    single = positions.withColumn("times", times).where("times > 1 and not settled").select(
+        *KEY, F.col("place").alias("start"), (F.col("place") + LENGTH).alias("end"))
     return settled.union(single).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
@@ -152,8 +177,8 @@ def cut_spans(text: Column, spans: Column) -> Column:
     @F.arrow_udf("struct<kept:binary,n_removed:bigint,n_spans:bigint>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         kept, removed, runs = [], [], []
-        for row, (_, _, data, _) in enumerate(_each_text(texts)):
-            data, change = data[:-8], np.zeros(len(data) - 7, dtype=np.int64)
+        for row, data in enumerate(_each_text(texts)):
+            change = np.zeros(len(data) + 1, dtype=np.int64)
             if found[row].is_valid:
                 np.add.at(change, found[row].values.field("start").to_numpy(), 1)
                 np.add.at(change, found[row].values.field("end").to_numpy(), -1)
