@@ -91,7 +91,7 @@ def first_argument_dir(cmd: str | Column = "cmd") -> Column:
 
 def first_network_ip(networks: str | Column = "networks") -> Column:
     """First address of a provider network text: after the first '=', up to ',', ';' or blank."""
-    return F.nullif(F.regexp_extract(_col(networks), r"=([^,; ]+)", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(_col(networks), r"^[^=]*=([^,; ]*)", 1), F.lit(""))
 
 
 def ec2_hostname_ip(hostname: str | Column = "hostname") -> Column:

@@ -1,8 +1,9 @@
 """Process snapshots: tagging, per-host counts and process-tree walks.
 
-A process forest never leaves its host round, so every tree operation groups
-by (cloud, snapshot_ts, ip). The groups are bounded by what one machine runs
-at one time, not by the size of the fleet or the length of the history.
+Counts need pilots and payloads only, so other processes are dropped at the
+scan. Pilot walks gather the processes of a host round, and only of host rounds
+that have a pilot: a machine that runs none, such as a head node with a large
+process table, is never gathered.
 """
 
 from __future__ import annotations
@@ -92,8 +93,23 @@ def host_processes(proc_snapshots: DataFrame, profile: str | Column = "belle_met
 
 
 def process_counts(proc_snapshots: DataFrame, profile: str | Column = "belle_metrics") -> DataFrame:
-    """Payload and pilot counts per host round that has processes."""
-    return host_processes(proc_snapshots, profile).select(*HOST, "payloads", "pilots")
+    """Payloads, pilots and distinct payload owners per host round that has a pilot or payload.
+
+    Repeated captures are removed by a distinct of narrow rows with map-side
+    combining; the counts are plain hash aggregates.
+    """
+    tagged = proc_snapshots.select(*HOST, "pid", "owner", is_pilot("cmd").alias("is_pilot"),
+                                   is_payload(profile, "cmd").alias("is_payload"))
+    tagged = tagged.filter(F.col("is_pilot") | F.col("is_payload")).distinct()
+    return tagged.groupBy(*HOST).agg(
+        F.count_if("is_payload").alias("payloads"), F.count_if("is_pilot").alias("pilots"),
+        F.collect_set(F.when(F.col("is_payload"), F.col("owner"))).alias("payload_owners"))
+
+
+def on_pilot_hosts(proc_snapshots: DataFrame) -> DataFrame:
+    """Processes of the host rounds that have a pilot."""
+    pilots = proc_snapshots.filter(is_pilot("cmd")).select(*HOST).distinct()
+    return proc_snapshots.join(pilots, HOST, "left_semi")
 
 
 def host_counts(host_rounds: DataFrame, proc_snapshots: DataFrame,
@@ -104,7 +120,7 @@ def host_counts(host_rounds: DataFrame, proc_snapshots: DataFrame,
     answer has NULL counts, so silent and empty hosts stay apart.
     """
     hosts = listed_hosts(host_rounds)
-    counts = process_counts(proc_snapshots, profile)
+    counts = process_counts(proc_snapshots, profile).drop("payload_owners")
     reach = F.col("reachable")
     return hosts.join(counts, HOST, "left").select(
         *HOST, "pos", "reachable",
@@ -159,7 +175,7 @@ def pilot_walks(host_procs: DataFrame, max_depth: int = 32) -> DataFrame:
 
 def pilot_leaves(proc_snapshots: DataFrame, max_depth: int = 32) -> DataFrame:
     """End of each pilot's first-child walk, per host round."""
-    return pilot_walks(host_processes(proc_snapshots), max_depth).drop("sandbox")
+    return pilot_walks(host_processes(on_pilot_hosts(proc_snapshots)), max_depth).drop("sandbox")
 
 
 def orphan_processes(proc_snapshots: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.processes import host_counts, host_processes, pilot_walks
+from fleetlens.operators.processes import host_counts, host_processes, on_pilot_hosts, pilot_walks
 from fleetlens.schemas import HOST
 
 FILE_COLUMNS = ["cloud", "snapshot_ts", "ip", "sandbox", "pilot_dir", "kind", "job_id",
@@ -83,7 +83,7 @@ def pilot_idle_age(proc_snapshots: DataFrame, sandbox_files: DataFrame,
     newest work file gives the age, and with no job description the newest
     pilot log does. Times are truncated to the minute; nothing found is 0.
     """
-    idle = pilot_walks(host_processes(proc_snapshots), max_depth).filter(~F.col("has_payload"))
+    idle = pilot_walks(host_processes(on_pilot_hosts(proc_snapshots)), max_depth).filter(~F.col("has_payload"))
     activity = sandbox_activity(sandbox_files)
     joined = idle.join(activity, HOST + ["sandbox"], "left")
     idle_s = (F.when(F.col("has_jdl"), F.coalesce(_age_s(F.col("work_mtime")), F.lit(0)))

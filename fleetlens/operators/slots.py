@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.hosts import listed_hosts, new_hosts
-from fleetlens.operators.processes import host_processes
+from fleetlens.operators.processes import process_counts
 from fleetlens.schemas import HOST, ROUND
 
 
 def _audit_counts(host_rounds: DataFrame, proc_snapshots: DataFrame,
                   profile: str | Column) -> DataFrame:
     """Host counts plus the set of payload owners, per answered host round."""
-    procs = host_processes(proc_snapshots, profile).select(*HOST, "payloads", "pilots", "payload_owners")
+    procs = process_counts(proc_snapshots, profile)
     hosts = listed_hosts(host_rounds).filter(F.col("reachable"))
     return hosts.join(procs, HOST, "left").select(
         *HOST, "pos",

@@ -1,18 +1,11 @@
 """Process forests: depth of every process and pilot subtree sizes.
 
-A forest never leaves its host round, so each host round's parent links
-become one map (pid -> ppid) after a single shuffle of narrow rows, and the
-walks run inside the JVM on that map:
-
-* depth and root by pointer doubling: every process points to an ancestor
-  and knows the distance to it; each step replaces the pointer by the
-  pointer's pointer, so ``DOUBLING_STEPS`` steps reach roots up to
-  2 ** DOUBLING_STEPS levels up;
-* pilot ancestors by a fold up the parent links, as many steps as the
-  process is deep.
-
-A group is one machine's process table at one time, bounded whatever the
-size of the fleet or the length of the history.
+Every process is a narrow row keyed by its host round and pid, so one machine's
+processes spread over many tasks. Ancestors are found by pointer doubling: a
+process points to an ancestor and knows the distance to it, and each step
+replaces the pointer by the pointer's own pointer. The number of steps follows
+the deepest tree. Steps end when none brings a further process to its goal; what
+is left then lies on a parent cycle or below one.
 """
 
 from __future__ import annotations
@@ -22,106 +15,89 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import is_payload, is_pilot
 from fleetlens.schemas import HOST
+from fleetlens.session import run_dir
 
-# Pointer-doubling steps: forests up to 2 ** 12 = 4096 levels deep are resolved.
-# A process on a parent cycle has no root and gets no row.
-DOUBLING_STEPS = 12
+PROCESS = [*HOST, "pid"]
 
 
-def _host_links(proc_snapshots: DataFrame) -> DataFrame:
-    """Per host round: the parent map and a flag map (is_pilot, is_payload) of its processes.
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """A table written to the shared folder and read back, which cuts the plan between steps."""
+    path = run_dir(df.sparkSession, f"forests/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    One shuffle by host round; the per-host set is built map-side first, so
-    repeated captures are dropped before they cross the network.
-    """
+
+def process_links(proc_snapshots: DataFrame) -> DataFrame:
+    """One narrow row per process: flags, and its parent's pid where the parent is in the same host round."""
     payload = is_payload("belle_metrics", "cmd") | is_payload("atlas", "cmd")
-    fact = F.struct(F.col("pid").alias("pid"), F.col("ppid").alias("ppid"),
-                    is_pilot("cmd").alias("is_pilot"), payload.alias("is_payload"))
-    per_host = proc_snapshots.groupBy(*HOST).agg(F.array_sort(F.collect_set(fact)).alias("procs"))
-    procs = F.col("procs")
-    # One entry per pid, even if two captures of a process disagreed.
-    once = F.filter(procs, lambda x, i: (i == 0) | (F.get(procs, i - 1)["pid"] != x["pid"]))
-    return per_host.select(*HOST, once.alias("procs")).select(
-        *HOST,
-        F.map_from_entries(F.transform("procs", lambda x: F.struct(x["pid"], x["ppid"]))).alias("parent"),
-        F.map_from_entries(F.transform("procs", lambda x: F.struct(
-            x["pid"], F.struct(x["is_pilot"].alias("is_pilot"), x["is_payload"].alias("is_payload")))))
-        .alias("flags"))
-
-
-def _has_parent(parent: Column, pid: Column, ppid: Column) -> Column:
-    """True when ppid is the pid of another process of the host round."""
-    return F.map_contains_key(parent, ppid) & (ppid != pid)
-
-
-def _double(links: Column) -> Column:
-    """One pointer-doubling step: point to the pointer's pointer, add the distances."""
-    return F.transform_values(links, lambda _, v: F.struct(
-        F.element_at(links, v["up"])["up"].alias("up"),
-        (v["d"] + F.element_at(links, v["up"])["d"]).alias("d")))
-
-
-def forest(proc_snapshots: DataFrame) -> DataFrame:
-    """Every process with its depth and the root's pid, plus the host's maps.
-
-    A root is a process whose ppid is not the pid of another process of its
-    host round; its depth is 0. ``rooted`` is false for a process on (or
-    below) a parent cycle, which has no root; its depth and root are then
-    meaningless.
+    procs = proc_snapshots.select(*PROCESS, "ppid", is_pilot("cmd").alias("is_pilot"), payload.alias("is_payload"))
+    procs = procs.groupBy(*PROCESS).agg(
+        F.min("ppid").alias("ppid"), F.max("is_pilot").alias("is_pilot"), F.max("is_payload").alias("is_payload"))
+    procs = _written(procs, "processes")
+    parents = procs.select(*HOST, F.col("pid").alias("ppid"), F.col("pid").alias("parent"))
+    return _written(procs.join(parents, HOST + ["ppid"], "left").select(
+        *PROCESS, "is_pilot", "is_payload", F.when(F.col("parent") != F.col("pid"), F.col("parent")).alias("parent")), "links")
+
+
+def follow(links: DataFrame, goal: Column) -> DataFrame:
+    """Follow parents up from every process to the first one, itself included, where ``goal`` holds.
+
+    Returns (host round, pid, ``top``, ``steps``). Processes that never meet a
+    goal, because their parents form a cycle, are left out.
     """
-    links = _host_links(proc_snapshots)
-    parent = F.col("parent")
-    start = F.transform_values(parent, lambda pid, ppid: F.when(
-        _has_parent(parent, pid, ppid), F.struct(ppid.alias("up"), F.lit(1).cast("long").alias("d"))
-    ).otherwise(F.struct(pid.alias("up"), F.lit(0).cast("long").alias("d"))))
-    df = links.select(*HOST, "parent", "flags", start.alias("m0"))
-    for i in range(DOUBLING_STEPS):
-        df = df.select(*HOST, "parent", "flags", _double(F.col(f"m{i}")).alias(f"m{i + 1}"))
-    final = F.col(f"m{DOUBLING_STEPS}")
-    # explode_outer: a plain explode would add a non-empty filter that the
-    # optimizer pushes below the doubling steps, inlining all of them into it.
-    return (df.select(*HOST, "parent", "flags", final.alias("m"),
-                      F.explode_outer(final).alias("pid", "link"))
-            .filter(F.col("pid").isNotNull())
-            .select(*HOST, "pid", F.col("link.d").alias("depth"), F.col("link.up").alias("root_pid"),
-                    (F.element_at(F.col("m"), F.col("link.up"))["d"] == 0).alias("rooted"),
-                    "parent", "flags"))
+    state = links.select(*PROCESS, F.when(goal, F.col("pid")).otherwise(F.col("parent")).alias("top"),
+                         F.when(goal, 0).otherwise(1).cast("long").alias("steps"), goal.alias("there"))
+    before = None
+    while True:
+        state = _written(state, "pointers")
+        going = state.where(~F.col("there"))
+        left = going.count()
+        if left in (0, before):
+            return state.where("there").drop("there")
+        before = left
+        ahead = state.select(*HOST, F.col("pid").alias("top"), F.col("top").alias("next"),
+                             F.col("steps").alias("more"), F.col("there").alias("arrived"))
+        moved = going.join(ahead, HOST + ["top"]).select(
+            *PROCESS, F.col("next").alias("top"), (F.col("steps") + F.col("more")).alias("steps"),
+            F.col("arrived").alias("there"))
+        state = state.where("there").unionByName(moved)
 
 
 def process_tree_depth(proc_snapshots: DataFrame) -> DataFrame:
-    """Depth of every process from the root of its tree, and that root's pid."""
-    return forest(proc_snapshots).filter(F.col("rooted")).select(*HOST, "pid", "depth", "root_pid")
+    """Depth of every process from the root of its tree, and that root's pid.
+
+    A root is a process whose ppid is not the pid of another process of its host
+    round. Processes on or below a parent cycle have no root and no row.
+    """
+    return follow(process_links(proc_snapshots), F.col("parent").isNull()).select(
+        *PROCESS, F.col("steps").alias("depth"), F.col("top").alias("root_pid"))
 
 
 def pilot_subtree_sizes(proc_snapshots: DataFrame) -> DataFrame:
-    """Descendants of every pilot, and how many of them are payloads.
+    """Descendants of every pilot that has a root, and how many of them are payloads.
 
     Payloads here are Belle ('basf2' prefix) or ATLAS ('athena.py') commands.
-    Each process collects its pilot ancestors by walking up as many steps as
-    it is deep; one row per (pilot, descendant) is then counted, and each
-    pilot also contributes a row of its own so that a pilot with no
-    descendants counts 0.
+    Each process is counted for the nearest pilot above it; the counts then climb
+    from pilot to pilot, one nesting level at a time.
     """
-    trees = forest(proc_snapshots)
-    parent, flags = F.col("parent"), F.col("flags")
-
-    def up(acc: Column, _: Column) -> Column:
-        nxt = F.element_at(parent, acc["cur"])
-        found = F.when(F.element_at(flags, nxt)["is_pilot"], F.concat(acc["found"], F.array(nxt))
-                       ).otherwise(acc["found"])
-        return F.struct(nxt.alias("cur"), found.alias("found"))
-
-    steps = F.when(F.col("rooted") & (F.col("depth") > 0), F.sequence(F.lit(1), F.col("depth"))).otherwise(
-        F.array().cast("array<long>"))
-    start = F.struct(F.col("pid").alias("cur"), F.array().cast("array<long>").alias("found"))
-    pilots_above = F.aggregate(steps, start, up)["found"]
-    me = F.element_at(flags, F.col("pid"))
-    own = F.when(me["is_pilot"], F.array(F.struct(F.col("pid").alias("pilot_pid"),
-                                                   F.lit(False).alias("below"))))
-    above = F.transform(pilots_above, lambda p: F.struct(p.alias("pilot_pid"), F.lit(True).alias("below")))
-    rows = trees.select(*HOST, me["is_payload"].alias("pl"),
-                        F.explode(F.concat(above, F.coalesce(own, F.array().cast(
-                            "array<struct<pilot_pid:bigint,below:boolean>>")))).alias("r"))
-    below = F.col("r.below")
-    return rows.groupBy(*HOST, F.col("r.pilot_pid").alias("pilot_pid")).agg(
-        F.count_if(below).alias("descendants"), F.count_if(below & F.col("pl")).alias("payloads"))
+    links = process_links(proc_snapshots)
+    rooted = follow(links, F.col("parent").isNull()).select(*PROCESS)
+    links = _written(links.join(rooted, PROCESS), "rooted")
+    nearest = follow(links, F.col("is_pilot") | F.col("parent").isNull()).select(
+        *HOST, F.col("pid").alias("parent"), F.col("top").alias("pilot_pid"))
+    pilots = links.where("is_pilot").select(*HOST, F.col("pid").alias("pilot_pid"))
+    above = _written(links.join(nearest, HOST + ["parent"]).join(pilots, HOST + ["pilot_pid"])
+                     .select(*PROCESS, "is_pilot", "is_payload", "pilot_pid"), "pilots-above")
+    outer = above.where("is_pilot").select(*HOST, F.col("pid").alias("pilot_pid"), F.col("pilot_pid").alias("outer_pid"))
+    counts = above.groupBy(*HOST, "pilot_pid").agg(
+        F.count("*").alias("descendants"), F.count_if("is_payload").alias("payloads"))
+    total = pilots.withColumns({"descendants": F.lit(0).cast("long"), "payloads": F.lit(0).cast("long")})
+    while True:
+        counts = _written(counts, "climbing-counts")
+        if counts.isEmpty():
+            break
+        total = total.unionByName(counts)
+        counts = counts.join(outer, HOST + ["pilot_pid"]).groupBy(*HOST, F.col("outer_pid").alias("pilot_pid")).agg(
+            F.sum("descendants").alias("descendants"), F.sum("payloads").alias("payloads"))
+    return total.groupBy(*HOST, "pilot_pid").agg(
+        F.sum("descendants").alias("descendants"), F.sum("payloads").alias("payloads"))

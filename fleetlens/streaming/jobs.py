@@ -111,16 +111,15 @@ def stream_slot_alerts(spark: SparkSession, root: str, folder: str | None = None
                        max_files: int | None = None) -> DataFrame:
     """Alerts for hosts not yet accepted: 'unreachable' or 'underfilled', per round.
 
-    Host rounds arrive as a stream (late rows ignored, exact repeats dropped
-    within the watermark); accepted hosts and processes are read as tables.
+    Host rounds arrive as a stream, in files of any order; rows collected late
+    are ignored, and repeats collapse when their host round is computed.
+    Accepted hosts and processes are read as tables.
     A host round whose alert is withdrawn by later rows is kept as a row with
     no alert in the output and left out of the result, so each host round
     alerts at most once.
     """
     hosts = (read_stream(spark, root, "host_rounds", max_files)
-             .filter(_on_time("snapshot_ts", "collected_ts"))
-             .withWatermark("snapshot_ts", WATERMARK)
-             .dropDuplicatesWithinWatermark())
+             .filter(_on_time("snapshot_ts", "collected_ts")))
     accepted = read_table(spark, root, "accepted_hosts").select("cloud", "ip").distinct()
     procs = read_table(spark, root, "proc_snapshots")
 
