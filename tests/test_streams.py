@@ -147,3 +147,16 @@ def test_rounds_split_across_micro_batches_equal_batch(spark, staged):
     assert len(batches) >= 2
     _keys_once(got, ["cloud", "snapshot_ts"])
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_alerts_are_complete_when_the_newest_file_comes_first(spark, tmp_path):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in ("accepted_hosts", "proc_snapshots"):
+        read_table(spark, root, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    rounds = read_table(spark, root, "host_rounds")
+    for day in (8, 7, 6):
+        rounds.where(F.dayofmonth("snapshot_ts") == day).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "host_rounds.parquet"))
+    found = S.stream_slot_alerts(spark, str(tmp_path), folder=str(tmp_path / "parts"), max_files=1)
+    whole = S.stream_slot_alerts(spark, root, folder=str(tmp_path / "whole"))
+    assert rows_of_spark(found) == rows_of_spark(whole.where(F.dayofmonth("snapshot_ts").isin(6, 7, 8)))
