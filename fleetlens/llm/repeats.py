@@ -21,10 +21,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.storage import written
+from fleetlens.llm.storage import temporary, written
 from fleetlens.llm.words import mix, text_buffers, text_slices
 
 LENGTH = 200
@@ -157,18 +157,23 @@ def open_edges(blocks: DataFrame) -> DataFrame:
 
 def repeated_spans(keyed: DataFrame) -> DataFrame:
     """Spans of bytes covered by repeated strings, as an array ``spans`` for each text key that has some."""
-    runs = written(find_runs(keyed), "repeats-runs")
+    with temporary(find_runs(keyed), "repeats-runs") as found:
+        recurring = written(found.groupBy("sample").agg(F.count("*").alias("n")).where("n > 1").select("sample"), "repeats-samples")
+        runs = written(found.join(recurring, "sample", "left_semi"), "repeats-open-runs")
     blocks = written(runs.groupBy("sample", "whole").agg(
         F.count("*").alias("times"), F.min(F.struct(*KEY, "first", "count", "behind", "after", "before")).alias("one"))
         .select("sample", "whole", "times", "one.*"), "repeats-blocks")
     again = runs.join(blocks.where("times > 1").select("sample", "whole"), ["sample", "whole"], "left_semi")
-    settled = again.select(*KEY, F.col("first").alias("start"), (F.col("first") + F.col("count") + LENGTH - 1).alias("end"))
-    edges = open_edges(blocks).groupBy(*KEY).agg(F.collect_list(F.struct("first", "count", "settled")).alias("runs"))
-    positions = ranked_positions(keyed.join(edges, KEY))
-    times = F.count("*").over(Window.partitionBy("rank"))
-    single = positions.withColumn("times", times).where("times > 1 and not settled").select(
-        *KEY, F.col("place").alias("start"), (F.col("place") + LENGTH).alias("end"))
-    return settled.union(single).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    settled = written(again.select(*KEY, F.col("first").alias("start"), (F.col("first") + F.col("count") + LENGTH - 1).alias("end")),
+                      "repeats-settled")
+    edges = written(open_edges(blocks).groupBy(*KEY).agg(F.collect_list(F.struct("first", "count", "settled")).alias("runs")),
+                    "repeats-edges")
+    with temporary(ranked_positions(keyed.join(edges, KEY)), "repeats-positions") as positions:
+        ranks = written(positions.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank"), "repeats-ranks")
+        single = written(positions.where("not settled").join(ranks, "rank", "left_semi").select(
+            *KEY, F.col("place").alias("start"), (F.col("place") + LENGTH).alias("end")), "repeats-single")
+    return settled.union(single).groupBy(*KEY).agg(
+        F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def cut_spans(text: Column, spans: Column) -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,15 +23,45 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each query run inside as soon as it ends."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def written(table: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
     The result has a short lineage, survives lost executors, and its size is
-    known to the planner, which can then broadcast it if it is small.
+    known to the planner, which can then broadcast it if it is small. Later
+    steps read the files only, so the shuffles behind them are removed at once.
     """
-    path = new_folder(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    spark, path = table.sparkSession, new_folder(table.sparkSession, name)
+    with _released_shuffles(spark):
+        table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+@contextmanager
+def temporary(table: DataFrame, name: str) -> Iterator[DataFrame]:
+    """A table written as by ``written``, and removed after the block that uses it."""
+    spark, path = table.sparkSession, new_folder(table.sparkSession, name)
+    with _released_shuffles(spark):
+        table.write.parquet(path)
+    try:
+        yield spark.read.schema(table.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
