@@ -43,11 +43,33 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, shingle: int) -> Iterator[np.ndarray]:
+    """Distinct hashed shingles of one text after the other; none for texts without words."""
+    words = find_words(data, offsets, lower=True)
+    hashes = hash_spans(words.data, words.start, words.length)
+    runs = hash_runs(hashes, shingle)
+    for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
+        if b - a >= shingle:
+            yield np.unique(runs[a:b - shingle + 1])
+        else:
+            yield hash_runs(hashes[a:b], b - a) if a < b else hashes[:0]
+
+
+def digest(shingles: np.ndarray) -> bytes:
+    """Name of a set of hashed shingles."""
+    return np.array([mix(shingles).sum(dtype=np.uint64), mix(~shingles).sum(dtype=np.uint64)]).tobytes()
+
+
+def row_key() -> Column:
+    """Short name of a row's id and text."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def fingerprint_texts(docs: DataFrame, shingle: int) -> DataFrame:
-    """Shingle set, its digest ``node``, MinHash signature and band buckets of every row.
+    """Digest ``node`` of the shingle set, MinHash signature and band buckets of every row.
 
     Texts without words have a null node. Within a partition only the first
-    text of equal ones carries the set.
+    text of equal ones carries signature and buckets.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -55,34 +77,42 @@ def fingerprint_texts(docs: DataFrame, shingle: int) -> DataFrame:
         seen: set[bytes] = set()
         for batch in batches:
             for begin, end, data, offsets in text_slices(batch.column("text")):
-                words = find_words(data, offsets, lower=True)
-                hashes = hash_spans(words.data, words.start, words.length)
-                runs = hash_runs(hashes, shingle)
                 rows = []
-                for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
-                    if a == b:
-                        rows.append((None, 0, None, None, None))
-                        continue
-                    own = runs[a:b - shingle + 1] if b - a >= shingle else hash_runs(hashes[a:b], b - a)
-                    own = np.unique(own)
-                    node = np.array([mix(own).sum(dtype=np.uint64), mix(~own).sum(dtype=np.uint64)]).tobytes()
-                    if node in seen:
-                        rows.append((node, len(own), None, None, None))
+                for own in shingle_sets(data, offsets, shingle):
+                    node = digest(own) if len(own) else None
+                    if node is None or node in seen:
+                        rows.append((node, len(own), None, None))
                         continue
                     seen.add(node)
                     values = signature(own)
                     bands = hash_runs(values.astype(np.uint64), ROWS)[::ROWS] + np.arange(BANDS, dtype=np.uint64)
-                    rows.append((node, len(own), values.tobytes(), mix(bands).view(np.int64), own.tobytes()))
+                    rows.append((node, len(own), values.tobytes(), mix(bands).view(np.int64)))
                 columns = list(zip(*rows, strict=True))
-                types = [pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
+                types = [pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
                 part = batch.slice(begin, end - begin)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("text_key"), *map(pa.array, columns, types)],
-                    names=["doc_id", "text_key", "node", "n_shingles", "signature", "bands", "shingles"])
+                    [*(part.column(c) for c in ("doc_id", "text_key", "row_key")), *map(pa.array, columns, types)],
+                    names=["doc_id", "text_key", "row_key", "node", "n_shingles", "signature", "bands"])
+
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), row_key(), "text").mapInArrow(
+        scan, f"doc_id {id_type}, text_key bigint, row_key bigint, node binary, n_shingles bigint, signature binary, "
+              "bands array<bigint>")
+
+
+def full_sets(docs: DataFrame, chosen: DataFrame, shingle: int) -> DataFrame:
+    """The ``chosen`` nodes with their full shingle sets, read again from the text of one row each."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column("text")):
+                sets = [own for own in shingle_sets(data, offsets, shingle) if len(own)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([digest(own) for own in sets], pa.binary()), pa.array([own.tobytes() for own in sets], pa.binary())],
+                    names=["node", "shingles"])
 
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        scan, f"doc_id {id_type}, text_key bigint, node binary, n_shingles bigint, signature binary, "
-              "bands array<bigint>, shingles binary")
+    texts = docs.select(row_key(), "text").join(chosen.select("row_key"), "row_key", "left_semi").select("text")
+    sets = texts.mapInArrow(scan, "node binary, shingles binary")
+    return chosen.drop("row_key").join(sets, "node").dropDuplicates(["node"])
 
 
 def least_matches(threshold: float, miss: float = MISS) -> list[int]:
@@ -234,14 +264,15 @@ def joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
                    "near-roots")
 
 
-def group_nodes(prints: DataFrame, percent: int) -> DataFrame:
+def group_nodes(docs: DataFrame, prints: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Groups of linked nodes as (``node``, ``root``); nodes that share no bucket are left out."""
     buckets = prints.where("bands is not null").select(F.explode("bands").alias("bucket"), "node")
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     members = written(buckets.join(shared.select("bucket", "leader"), "bucket").distinct(), "near-members")
     nodes = members.select("node").distinct()
-    texts = written(prints.where("shingles is not null").join(nodes, "node", "left_semi").groupBy("node").agg(
-        *[F.first(c).alias(c) for c in ("n_shingles", "signature", "shingles")]), "near-texts")
+    chosen = written(prints.where("bands is not null").join(nodes, "node", "left_semi").select(
+        "node", "row_key", "n_shingles", "signature").dropDuplicates(["node"]), "near-chosen")
+    texts = written(full_sets(docs, chosen, shingle), "near-texts")
     met = members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     roots = joined_roots(texts.select("node", F.col("node").alias("root")), linked_pairs(met, texts, percent))
     rest = members.where("node != leader").select("bucket", "node").join(roots, "node")
@@ -262,7 +293,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     rows without id are kept only in groups where none has one.
     """
     prints = written(fingerprint_texts(docs, shingle), "near-prints")
-    roots = group_nodes(prints, percent)
+    roots = group_nodes(docs, prints, shingle, percent)
     rows = prints.select("doc_id", "text_key", "n_shingles", "node").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
