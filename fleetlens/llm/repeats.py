@@ -160,9 +160,9 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     with temporary(find_runs(keyed), "repeats-runs") as found:
         recurring = written(found.groupBy("sample").agg(F.count("*").alias("n")).where("n > 1").select("sample"), "repeats-samples")
         runs = written(found.join(recurring, "sample", "left_semi"), "repeats-open-runs")
-    blocks = written(runs.groupBy("sample", "whole").agg(
-        F.count("*").alias("times"), F.min(F.struct(*KEY, "first", "count", "behind", "after", "before")).alias("one"))
-        .select("sample", "whole", "times", "one.*"), "repeats-blocks")
+    blocks = written(runs.groupBy("sample", "whole").agg(  # all columns come from the same run
+        F.count("*").alias("times"), *[F.first(c).alias(c) for c in (*KEY, "first", "count", "behind", "after", "before")]),
+        "repeats-blocks")
     again = runs.join(blocks.where("times > 1").select("sample", "whole"), ["sample", "whole"], "left_semi")
     settled = written(again.select(*KEY, F.col("first").alias("start"), (F.col("first") + F.col("count") + LENGTH - 1).alias("end")),
                       "repeats-settled")
