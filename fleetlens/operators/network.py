@@ -60,6 +60,26 @@ def daily_egress(tx_counters: DataFrame, tz: str = DEFAULT_TZ,
     return _last_per_ts(sent, "sent_bytes")
 
 
+def baseline_samples(tx_counters: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Samples that may be a baseline: those of local minute 00:00 (``midnight``) and each server's first."""
+    local = local_ts("ts", tz)
+    samples = tx_counters.select("ip", *ORDER, ((F.hour(local) == 0) & (F.minute(local) == 0)).alias("midnight"))
+    first = samples.groupBy("ip").agg(F.min(F.struct(*ORDER, "midnight")).alias("f")).select("ip", "f.*")
+    return samples.where("midnight").unionByName(first).distinct()
+
+
+def egress_since(samples: DataFrame, baselines: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """``daily_egress`` of some ``samples``, given the ``baseline_samples`` of their servers' whole history."""
+    first = baselines.groupBy("ip").agg(F.min(F.struct(*ORDER)).alias("f")).select("ip", F.col("f.tx_bytes").alias("first_tx"))
+    asked = samples.select("ip", *ORDER, F.lit(None).cast("long").alias("midnight_bytes"), F.lit(True).alias("asked"))
+    known = baselines.where("midnight").select("ip", *ORDER, F.col("tx_bytes").alias("midnight_bytes"), F.lit(False).alias("asked"))
+    # A baseline sorts before the sample that it is itself.
+    based = last_value(known.unionByName(asked), ["ip"], [*ORDER, "asked"], F.col("midnight_bytes"), "midnight_tx",
+                       bucket=F.to_date(local_ts("ts", tz))).where("asked").join(first, "ip")
+    sent = based.withColumn("sent_bytes", F.col("tx_bytes") - F.coalesce("midnight_tx", "first_tx"))
+    return _last_per_ts(sent, "sent_bytes")
+
+
 def with_previous(tx_counters: DataFrame) -> DataFrame:
     """Clean samples with the previous sample of the same server (NULL for the first)."""
     samples = clean_samples(tx_counters)

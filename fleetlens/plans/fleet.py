@@ -12,8 +12,8 @@ from fleetlens.operators import slots as SL
 from fleetlens.operators import utilization as U
 from fleetlens.operators.metrics import cloud_metric_rows
 from fleetlens.schemas import HOST, ROUND
-from fleetlens.session import run_dir, shared_dir
-from fleetlens.sinks import append_metrics
+from fleetlens.session import metrics_dir, run_dir
+from fleetlens.sinks import publish_metrics
 from fleetlens.sources import read_table
 
 
@@ -97,14 +97,14 @@ def cloud_utilization_job(spark: SparkSession, root: str, metrics_path: str | No
 
     The figures are written once to a run folder of the shared directory and
     read back, so the metric rows and the returned table come from one
-    computation. The metric rows are appended to the metrics table
-    (``metrics_path``, default ``<shared>/metrics``), partitioned by day;
-    a rerun of a round supersedes its earlier rows.
+    computation. The metric rows are merged into the metrics table
+    (``metrics_path``, by default one for each input folder), partitioned by
+    day; a rerun of a round replaces its rows.
     """
     figures_path = run_dir(spark, "cloud_figures")
     cloud_figures(spark, root).write.mode("overwrite").parquet(figures_path)
     figures = spark.read.parquet(figures_path)
-    append_metrics(cloud_metric_rows(figures), metrics_path or f"{shared_dir(spark)}/metrics")
+    publish_metrics(cloud_metric_rows(figures), metrics_path or metrics_dir(spark, root))
     return figures
 
 
@@ -163,4 +163,4 @@ def chronic_underfilled_hosts(spark: SparkSession, root: str, min_share: float =
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "F", "H", "P", "SB", "SL", "U", "HOST", "ROUND",
-    "annotations", "append_metrics", "cloud_metric_rows", "read_table", "run_dir", "shared_dir"}]
+    "annotations", "publish_metrics", "cloud_metric_rows", "metrics_dir", "read_table", "run_dir"}]

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import network as N
 from fleetlens.operators.metrics import egress_metric_rows
-from fleetlens.session import run_dir, shared_dir
-from fleetlens.sinks import append_metrics
+from fleetlens.session import metrics_dir, run_dir
+from fleetlens.sinks import publish_metrics
 from fleetlens.sources import read_table
 
 
@@ -23,7 +23,7 @@ def daily_egress_job(spark: SparkSession, root: str, metrics_path: str | None =
     path = run_dir(spark, "daily_egress")
     daily_egress(spark, root).write.mode("overwrite").parquet(path)
     rows = egress_metric_rows(spark.read.parquet(path))
-    append_metrics(rows, metrics_path or f"{shared_dir(spark)}/metrics")
+    publish_metrics(rows, metrics_path or metrics_dir(spark, root))
     return rows
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,13 +39,16 @@ def build_session(master: str | None = None, app_name: str = "fleetlens",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for written tables, stream checkpoints and state.
 
-    It is ``spark.checkpoint.dir`` when the cluster names one, else the SQL
-    warehouse folder, which is shared storage on a cluster as well.
+    It is ``spark.checkpoint.dir``. Where that is unset, only a local master may
+    use the warehouse folder: machines of a cluster need not share it.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         path = spark.conf.get("spark.sql.warehouse.dir") + "/fleetlens"
     return path.rstrip("/")
 
@@ -54,6 +58,22 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def metrics_dir(spark: SparkSession, root: str) -> str:
+    """The metrics table of one input folder, apart from those of other folders."""
+    return f"{shared_dir(spark)}/metrics/{input_tag(root)}"
+
+
+def input_tag(root: str) -> str:
+    """Short name of an input folder."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that ``path`` names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder))
+
+
 UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00")
 
 

@@ -1,34 +1,34 @@
-"""The metrics table: append-only rows, latest write wins per metric key.
-
-Rows are appended under ``day=<UTC date of ts>`` with the time they were
-written. Readers keep the latest row per (entity, ts, name), so rerunning a
-round replaces its figures without rewriting a whole day, and a retried task
-or job cannot double-count. Compaction is a rewrite of one day folder.
-"""
+"""The metrics table: one row per metric key, partitioned by UTC day."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.schemas import METRICS
+from fleetlens.session import path_exists
 
 METRIC_KEY = ["entity", "ts", "name"]
+STORED = T.StructType([*METRICS.fields, T.StructField("day", T.DateType())])
+
 
+def publish_metrics(metrics: DataFrame, path: str) -> None:
+    """Merge metric rows into the table at ``path``.
 
-def append_metrics(metrics: DataFrame, path: str) -> None:
-    """Append metric rows to the table at ``path``, partitioned by UTC day."""
-    (metrics.select(*METRICS.fieldNames())
-     .withColumn("written_at", F.current_timestamp())
-     .withColumn("day", F.to_date("ts"))
-     .write.mode("append").partitionBy("day").parquet(path))
+    Rows replace those of the same (entity, ts, name), so a rerun of a round
+    leaves each key once. Only the days that ``metrics`` has are rewritten.
+    """
+    spark = metrics.sparkSession
+    rows = metrics.select(*METRICS.fieldNames(), F.to_date("ts").alias("day"))
+    if path_exists(spark, path):
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        stored = spark.read.schema(STORED).parquet(path).where(F.col("day").isin(days))
+        rows = stored.join(rows.select(*METRIC_KEY), METRIC_KEY, "left_anti").unionByName(rows)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
-    """Current metric rows: the latest written row per (entity, ts, name)."""
-    raw = spark.read.parquet(path)
-    values = [c for c in METRICS.fieldNames() if c not in METRIC_KEY]
-    latest = raw.groupBy(*METRIC_KEY).agg(
-        F.max_by(F.struct(*values), "written_at").alias("row"))
-    return latest.select(*[F.col(c) if c in METRIC_KEY else F.col(f"row.{c}").alias(c)
-                           for c in METRICS.fieldNames()])
+    """All metric rows of the table at ``path``."""
+    return spark.read.schema(STORED).parquet(path).select(*METRICS.fieldNames())

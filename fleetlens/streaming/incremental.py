@@ -22,7 +22,6 @@ Stage, output and checkpoint folders live under the session's shared folder.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.schemas import TABLES
-from fleetlens.session import shared_dir, utc_session
+from fleetlens.session import input_tag, shared_dir, utc_session
 
 # Partition column of staged rows: the UTC day of the key's time.
 DAY = "_day"
@@ -38,7 +37,7 @@ DAY = "_day"
 
 # Version of the working-folder layout (staged rows, outputs, state). A job
 # never resumes from a folder written in another layout.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 
 def stream_folder(spark: SparkSession, name: str, root: str) -> str:
@@ -46,8 +45,7 @@ def stream_folder(spark: SparkSession, name: str, root: str) -> str:
 
     The same job over the same input resumes from its checkpoint.
     """
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/streams/{LAYOUT}/{name}/{tag}"
+    return f"{shared_dir(spark)}/streams/{LAYOUT}/{name}/{input_tag(root)}"
 
 
 def read_stream(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:

@@ -10,26 +10,22 @@ micro-batch.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlens.operators import utilization as U
 from fleetlens.operators.capacity import queue_depth
 from fleetlens.operators.metrics import cloud_metric_rows, egress_metric_rows
-from fleetlens.operators.network import DEFAULT_TZ
+from fleetlens.operators.network import DEFAULT_TZ, baseline_samples, egress_since
 from fleetlens.operators.processes import classify_processes
 from fleetlens.operators.hosts import listed_hosts
 from fleetlens.schemas import HOST, ROUND
-from fleetlens.session import shared_dir
-from fleetlens.sinks import append_metrics
+from fleetlens.session import metrics_dir
+from fleetlens.sinks import publish_metrics
 from fleetlens.sources import read_table
 from fleetlens.streaming.incremental import (
+    DAY,
     latest_rows,
     read_stream,
     run_incremental,
@@ -56,7 +52,7 @@ def stream_cloud_utilization(spark: SparkSession, root: str, metrics_path: str |
 
     Host rows collected more than 10 minutes after their round are ignored.
     Each micro-batch recomputes the rounds it touched with the batch
-    operators and appends their metric rows, so the result equals the batch
+    operators and publishes their metric rows, so the result equals the batch
     job over the on-time host rounds, whichever micro-batch a round's host,
     process and file rows arrive in. ``max_files`` limits the files read per
     micro-batch.
@@ -71,10 +67,10 @@ def stream_cloud_utilization(spark: SparkSession, root: str, metrics_path: str |
         summary = U.host_summary(staged["host_rounds"], staged["proc_snapshots"], staged["sandbox_files"])
         return U.cloud_figures(summary)
 
-    metrics = metrics_path or f"{shared_dir(spark)}/metrics"
+    metrics = metrics_path or metrics_dir(spark, root)
     out = run_incremental(spark, folder or stream_folder(spark, "cloud_utilization", root), inputs, ROUND,
                           recompute, FIGURES_SCHEMA,
-                          publish=lambda rows: append_metrics(cloud_metric_rows(rows), metrics))
+                          publish=lambda rows: publish_metrics(cloud_metric_rows(rows), metrics))
     return latest_rows(spark, out, FIGURES_SCHEMA, ROUND)
 
 
@@ -148,54 +144,24 @@ def stream_slot_alerts(spark: SparkSession, root: str, folder: str | None = None
 EGRESS_SCHEMA = T.StructType([T.StructField("ip", T.StringType()),
                               T.StructField("ts", T.TimestampType()),
                               T.StructField("sent_bytes", T.LongType())])
-EGRESS_STATE = T.StructType([T.StructField("baseline", T.LongType()),
-                             T.StructField("buffer", T.StringType())])
+SAMPLES = T.StructType([T.StructField("ip", T.StringType()), T.StructField("ts", T.TimestampType()),
+                        T.StructField("tx_bytes", T.LongType())])
+STORED_SAMPLES = T.StructType([*SAMPLES.fields, T.StructField("batch_id", T.LongType()), T.StructField(DAY, T.DateType())])
+BASELINES = T.StructType([*SAMPLES.fields, T.StructField("midnight", T.BooleanType()), T.StructField("batch_id", T.LongType())])
 
 
-def _egress_state_fn(tz: str):
-    """Per-server state step: baseline before the buffer, and the samples of
-    the last 10 minutes of event time, which a sample on time may still join.
+def _spans_to_revise(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Per server with a new baseline, the time ``start`` to ``stop`` in which stored samples may get another one.
 
-    All buffered samples are re-evaluated in (ts, tx_bytes) order at every
-    step, and samples that fall out of the reordering horizon are committed
-    into the baseline. The step is vectorized over the server's samples.
+    It begins at the first new baseline and ends at the first old midnight
+    baseline after the last new one; ``stop`` is NULL if there is none.
     """
-    horizon = pd.Timedelta(seconds=LATE_S)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (ip,) = key
-        new = pd.concat(list(batches), ignore_index=True)[["ts", "tx_bytes"]]
-        new = new.assign(ts=pd.to_datetime(new["ts"], utc=True), tx_bytes=new["tx_bytes"].astype("int64"))
-        baseline, buffered = None, new.iloc[0:0]
-        if state.exists:
-            baseline, raw = state.get
-            rows = json.loads(raw)
-            buffered = pd.DataFrame({"ts": pd.to_datetime([r[0] for r in rows], unit="us", utc=True),
-                                     "tx_bytes": pd.Series([r[1] for r in rows], dtype="int64")})
-        samples = (pd.concat([buffered, new], ignore_index=True)
-                   .drop_duplicates().sort_values(["ts", "tx_bytes"], kind="stable")
-                   .reset_index(drop=True))
-        local = samples["ts"].dt.tz_convert(tz)
-        resets = ((local.dt.hour == 0) & (local.dt.minute == 0)).to_numpy()
-        if baseline is None:
-            resets[0] = True
-        tx = samples["tx_bytes"].astype("Int64")
-        # The baseline in force at each sample: the last reset at or before it,
-        # else the stored one. Nullable integers keep large counters exact.
-        base = tx.where(resets).ffill()
-        if baseline is not None:
-            base = base.fillna(baseline)
-        sent = (tx - base).astype("int64")
-        cutoff = samples["ts"].max() - horizon
-        keep = (samples["ts"] >= cutoff).to_numpy()
-        committed = int(base[~keep].iloc[-1]) if (~keep).any() else baseline
-        rest = samples[keep]
-        state.update((committed, json.dumps(
-            [[int(t.value // 1000), int(x)] for t, x in zip(rest["ts"], rest["tx_bytes"])])))
-        out = pd.DataFrame({"ip": ip, "ts": samples["ts"], "sent_bytes": sent})
-        yield out.groupby("ts", as_index=False).last()[["ip", "ts", "sent_bytes"]]
-
-    return step
+    first = old.groupBy("ip").agg(F.min("ts").alias("old_first"))
+    changed = (new.join(first, "ip", "left").where(F.col("midnight") | F.col("old_first").isNull() | (F.col("ts") <= F.col("old_first")))
+               .groupBy("ip").agg(F.min("ts").alias("start"), F.max("ts").alias("last")))
+    stops = (old.where("midnight").select("ip", F.col("ts").alias("at")).join(changed, "ip").where("at > last")
+             .groupBy("ip").agg(F.min("at").alias("stop")))
+    return changed.join(stops, "ip", "left").select("ip", "start", "stop")
 
 
 def stream_daily_egress(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
@@ -203,26 +169,37 @@ def stream_daily_egress(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
                         max_files: int | None = None) -> DataFrame:
     """Bytes sent since the local-midnight baseline per sample, as a stream.
 
-    The baseline is kept as state per server across micro-batches and
-    restarts. Samples received more than 10 minutes after their time are
-    late and ignored, as are failed reads and exact repeats. Each batch's rows
-    are written to the output and appended as 'send' metrics; a sample
-    re-evaluated in a later batch supersedes its earlier row.
+    Samples received more than 10 minutes after their time are late and
+    ignored, as are failed reads and exact repeats. Files may come in any
+    order: each server's baselines are stored across micro-batches and
+    restarts, and a micro-batch computes its own samples and those stored ones
+    whose baseline it changes. Its rows are published as 'send' metrics.
     """
     folder = folder or stream_folder(spark, "daily_egress", root)
     samples = (read_stream(spark, root, "tx_counters", max_files)
                .filter(F.col("tx_bytes").isNotNull() & _on_time("ts", "received_ts"))
                .select("ip", "ts", "tx_bytes"))
-    updates = samples.groupBy("ip").applyInPandasWithState(
-        _egress_state_fn(tz), EGRESS_SCHEMA, EGRESS_STATE, "update", GroupStateTimeout.NoTimeout)
-    out, metrics = f"{folder}/out", metrics_path or f"{shared_dir(spark)}/metrics"
+    out, metrics = f"{folder}/out", metrics_path or metrics_dir(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        (batch.distinct().withColumn(DAY, F.to_date("ts")).write.mode("overwrite").partitionBy(DAY)
+         .parquet(f"{folder}/stage/batch_id={batch_id}"))
+        stored = spark.read.schema(STORED_SAMPLES).parquet(f"{folder}/stage")
+        fresh = stored.where(F.col("batch_id") == batch_id)
+        baseline_samples(fresh, tz).write.mode("overwrite").parquet(f"{folder}/baselines/batch_id={batch_id}")
+        baselines = spark.read.schema(BASELINES).parquet(f"{folder}/baselines")
+        spans = _spans_to_revise(baselines.where(F.col("batch_id") == batch_id), baselines.where(F.col("batch_id") < batch_id))
+        # The first day to read again prunes the partitions of stored samples.
+        since = spans.select(F.to_date("start").alias(DAY)).union(fresh.select(DAY)).agg(F.min(DAY)).first()[0]
+        earlier = stored.where((F.col("batch_id") < batch_id) & (F.col(DAY) >= F.lit(since)))
+        revised = earlier.join(spans, "ip").where((F.col("ts") >= F.col("start")) & (F.col("stop").isNull() | (F.col("ts") < F.col("stop"))))
+        same_time = earlier.join(fresh.select("ip", "ts").distinct(), ["ip", "ts"], "left_semi")
+        touched = fresh.select(*SAMPLES.names).union(revised.select(*SAMPLES.names)).union(same_time.select(*SAMPLES.names)).distinct()
         path = f"{out}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
-        append_metrics(egress_metric_rows(spark.read.schema(EGRESS_SCHEMA).parquet(path)), metrics)
+        egress_since(touched, baselines, tz).write.mode("overwrite").parquet(path)
+        publish_metrics(egress_metric_rows(spark.read.schema(EGRESS_SCHEMA).parquet(path)), metrics)
 
-    query = (updates.writeStream.foreachBatch(handle).outputMode("update")
+    query = (samples.writeStream.foreachBatch(handle)
              .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -293,17 +293,18 @@ def test_a_vm_listed_active_and_failed_in_one_round_is_inactive(spark):
     assert rows(INV.removal_candidates(vm, hr), "vm_id", "reason") == [("ab-1", "inactive")]
 
 
-def test_metrics_table_keeps_the_latest_write_per_metric(spark):
+def test_a_rerun_replaces_its_metric_rows(spark):
     import tempfile
 
     from fleetlens.schemas import METRICS
-    from fleetlens.sinks import append_metrics, read_metrics
+    from fleetlens.sinks import publish_metrics, read_metrics
     path = tempfile.mkdtemp(prefix="fleetlens-metrics-") + "/metrics"
     first = [("c", T0, "all_jobs", "Belle-servers", "BelleJobs", 5, "Amount", None),
              ("c", T0 + dt.timedelta(days=1), "all_jobs", "Belle-servers", "BelleJobs", 7, "Amount", None)]
-    append_metrics(spark.createDataFrame(first, METRICS), path)
+    publish_metrics(spark.createDataFrame(first, METRICS), path)
     rerun = [("c", T0, "all_jobs", "Belle-servers", "BelleJobs", 6, "Amount", None)]
-    append_metrics(spark.createDataFrame(rerun, METRICS), path)
+    publish_metrics(spark.createDataFrame(rerun, METRICS), path)
+    assert spark.read.parquet(path).count() == 2
     got = rows(read_metrics(spark, path), "ts", "value")
     assert got == [(T0, 6), (T0 + dt.timedelta(days=1), 7)]
 

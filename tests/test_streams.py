@@ -21,6 +21,7 @@ from fleetlens.operators import utilization as U
 from fleetlens.operators.hosts import listed_hosts
 from fleetlens.operators.processes import process_counts
 from fleetlens.schemas import HOST
+from fleetlens.sinks import read_metrics
 from fleetlens.sources import read_table
 from fleetlens.streaming import jobs as S
 from tests.compare import rows_of_spark
@@ -160,3 +161,19 @@ def test_alerts_are_complete_when_the_newest_file_comes_first(spark, tmp_path):
     found = S.stream_slot_alerts(spark, str(tmp_path), folder=str(tmp_path / "parts"), max_files=1)
     whole = S.stream_slot_alerts(spark, root, folder=str(tmp_path / "whole"))
     assert rows_of_spark(found) == rows_of_spark(whole.where(F.dayofmonth("snapshot_ts").isin(6, 7, 8)))
+
+
+def test_egress_is_exact_when_the_newest_file_comes_first(spark, tmp_path):
+    samples = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "tx_counters")
+    want = N.daily_egress(_on_time(samples, "ts", "received_ts"))
+
+    def run():
+        return S.stream_daily_egress(spark, str(tmp_path), folder=str(tmp_path / "work"),
+                                     metrics_path=str(tmp_path / "metrics"), max_files=1)
+
+    for day in (9, 8, 7, 6, 5):
+        samples.where(F.dayofmonth("ts") == day).coalesce(1).write.mode("append").parquet(str(tmp_path / "tx_counters.parquet"))
+        if day in (8, 5):  # a restart with new files
+            got = run()
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+    assert read_metrics(spark, str(tmp_path / "metrics")).count() == want.count()
