@@ -65,14 +65,18 @@ def _visit(df: DataFrame, counts_toward: str, quantity: int) -> DataFrame:
     return counted.filter(F.col("_before") < quantity).drop("_before")
 
 
-def rollout_plan(status: DataFrame, action: str, quantity: int = 20) -> DataFrame:
+def rollout_plan(status: DataFrame, action: str, quantity: int = 20, silent: DataFrame | None = None) -> DataFrame:
     """Hosts a staged rollout of one feature visits, in list order, until
     ``quantity`` hosts changed. A host changes when exactly one line is in the
-    opposite state."""
+    opposite state and it is not one of the ``silent`` host rounds, those
+    without an answer."""
     feature, turn_on = ACTIONS[action]
     opposite = "off_lines" if turn_on else "on_lines"
     hosts = (status.filter(F.col("feature") == feature)
              .withColumn("changed", F.coalesce(F.col(opposite) == 1, F.lit(False))))
+    if silent is not None:
+        marked = silent.select(*HOST, F.lit(True).alias("silent"))
+        hosts = hosts.join(marked, HOST, "left").withColumn("changed", F.col("changed") & F.col("silent").isNull())
     return (_visit(hosts, "changed", quantity)
             .select(*HOST, "pos", "changed",
                     F.col("changed").cast("long").alias("amount")))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import rollout as R
+from fleetlens.operators.hosts import listed_hosts
 from fleetlens.sources import read_table
 
 
@@ -15,7 +17,8 @@ def feature_status(spark: SparkSession, root: str) -> DataFrame:
 
 def rollout_plan(spark: SparkSession, root: str, action: str = "mount", quantity: int = 20) -> DataFrame:
     """Hosts a staged rollout of one feature visits and changes."""
-    return R.rollout_plan(feature_status(spark, root), action, quantity)
+    silent = listed_hosts(read_table(spark, root, "host_rounds")).where(~F.col("reachable"))
+    return R.rollout_plan(feature_status(spark, root), action, quantity, silent)
 
 
 def bundle_rollout_plan(spark: SparkSession, root: str, action: str = "enable",

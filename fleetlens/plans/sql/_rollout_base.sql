@@ -1,6 +1,6 @@
 -- Shared definitions of the profile checks: feature line counts per host and capture.
 hosts AS (
-  SELECT cloud, snapshot_ts, ip, min(pos) AS pos FROM host_rounds
+  SELECT cloud, snapshot_ts, ip, min(pos) AS pos, bool_or(answered) AS answered FROM host_rounds
   WHERE snapshot_ts IN (SELECT snapshot_ts FROM profile_lines)
   GROUP BY cloud, snapshot_ts, ip
 ),
@@ -16,7 +16,7 @@ counted AS (
   FROM lines CROSS JOIN features GROUP BY ALL
 ),
 status AS (
-  SELECT h.cloud, h.snapshot_ts, h.ip, h.pos, f.feature, c.on_lines::BIGINT AS on_lines,
+  SELECT h.cloud, h.snapshot_ts, h.ip, h.pos, h.answered, f.feature, c.on_lines::BIGINT AS on_lines,
          c.off_lines::BIGINT AS off_lines
   FROM hosts h CROSS JOIN features f
   LEFT JOIN counted c ON c.cloud = h.cloud AND c.snapshot_ts = h.snapshot_ts AND c.ip = h.ip
@@ -30,6 +30,6 @@ mount_plan AS (
   SELECT cloud, snapshot_ts, ip, pos, changed, changed::BIGINT AS amount FROM (
     SELECT *, coalesce(sum(changed::INT) OVER (PARTITION BY cloud, snapshot_ts ORDER BY pos, ip
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
-    FROM (SELECT *, coalesce(off_lines = 1, false) AS changed FROM status WHERE feature = 'mount')
+    FROM (SELECT *, coalesce(off_lines = 1, false) AND answered AS changed FROM status WHERE feature = 'mount')
   ) WHERE before < 20
 )

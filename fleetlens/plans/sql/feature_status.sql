@@ -1,2 +1,2 @@
 -- with: _rollout_base
-SELECT * FROM status
+SELECT cloud, snapshot_ts, ip, pos, feature, on_lines, off_lines FROM status

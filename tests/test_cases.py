@@ -230,6 +230,9 @@ def test_rollout_visits_in_order_until_the_quota(spark):
                                                        (4, False, 0), (5, True, 1)]
     assert rows(R.rollout_plan(status, "mount", quantity=1), "pos") == [(1,)]
     assert R.rollout_plan(status, "mount", quantity=0).count() == 0
+    silent = hr.where("ip = 'h1'")
+    assert rows(R.rollout_plan(status, "mount", quantity=1, silent=silent), "pos", "changed") == [
+        (1, False), (2, False), (3, False), (4, False), (5, True)]
     preview = rows(R.rollout_preview(plan, pl, "mount"), "ip", "line_no", "new_line", "edited")
     assert preview == [("h1", 1, marker, True), ("h5", 1, marker, True), ("h5", 2, "x", False)]
 
