@@ -207,22 +207,34 @@ def tile_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that join different groups inside the buckets of ``members``.
 
     The largest group of a bucket fills tiles of its own, which meet the tiles
-    of the other groups only.
+    of the other groups only. Two tiles first meet with signatures alone; full
+    sets follow for the texts that are left in a pair.
     """
     needed = least_matches(percent / 100)
 
-    def link(key: tuple, rows: pa.Table) -> pa.Table:
-        low, high = key[1].as_py(), key[2].as_py()
-        tile, root = rows.column("tile").to_numpy(), np.array(rows.column("root").to_pylist(), dtype=object)
+    def tested(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of rows to verify. Of the buckets that a pair shares, only that of the first band has it."""
+        low, high = rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
+        tile, root = rows.column("tile").to_numpy(), np.unique(rows.column("root").to_pylist(), return_inverse=True)[1]
         signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint32).reshape(len(rows), -1)
         first, second = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
         i, j = (x.ravel() for x in np.meshgrid(first, second, indexing="ij"))
         apart = (root[i] != root[j]) & ((i < j) | (low != high))
         i, j = i[apart], j[apart]
-        links = []
         going = surviving(signatures[i], signatures[j], needed)
-        if len(going):
-            i, j = i[going], j[going]
+        i, j = i[going], j[going]
+        shared = (signatures[i] == signatures[j]).reshape(-1, BANDS, ROWS).all(axis=2)
+        here = shared.argmax(axis=1) == rows.column("band")[0].as_py()
+        return i[here], j[here]
+
+    def left_over(rows: pa.Table) -> pa.Table:
+        return rows.drop_columns("signature").take(np.unique(np.concatenate(tested(rows))))
+
+    def link(rows: pa.Table) -> pa.Table:
+        i, j = tested(rows)
+        links = []
+        if len(i):
+            root = rows.column("root").to_pylist()
             used, at = np.unique(np.concatenate([i, j]), return_inverse=True)
             shingles = rows.column("shingles")
             sets = [np.frombuffer(shingles[k].as_buffer(), np.uint64) for k in used.tolist()]
@@ -246,12 +258,14 @@ def tile_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     others, main = F.ceil((F.col("all") - F.col("in_largest")) / TILE), F.ceil(F.col("in_largest") / TILE)
     spread = F.xxhash64("node")
     tiled = members.join(sizes, "bucket").select(
-        "bucket", "node", "root", others.alias("others"), (others + main).alias("tiles"),
+        "bucket", "band", "node", "root", others.alias("others"), (others + main).alias("tiles"),
         F.when(F.col("root") == F.col("largest"), others + F.pmod(spread, main)).otherwise(F.pmod(spread, others)).alias("tile"))
     last = F.when(F.col("tile") < F.col("others"), F.col("tiles")).otherwise(F.col("others")) - 1
     pairs = tiled.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last))).select(
-        "bucket", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "node", "root", "tile")
-    return pairs.join(texts.select("node", "signature", "shingles"), "node").groupBy("bucket", "low", "high").applyInArrow(
+        "bucket", "band", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "node", "root", "tile")
+    signed = pairs.join(texts.select("node", "signature"), "node").select(*pairs.columns, "signature")
+    open_pairs = written(signed.groupBy("bucket", "low", "high").applyInArrow(left_over, pairs.schema), "near-open-pairs")
+    return open_pairs.join(texts.select("node", "signature", "shingles"), "node").groupBy("bucket", "low", "high").applyInArrow(
         link, "a binary, b binary")
 
 
@@ -266,7 +280,7 @@ def joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 def group_nodes(docs: DataFrame, prints: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Groups of linked nodes as (``node``, ``root``); nodes that share no bucket are left out."""
-    buckets = prints.where("bands is not null").select(F.explode("bands").alias("bucket"), "node")
+    buckets = prints.where("bands is not null").select(F.posexplode("bands").alias("band", "bucket"), "node")
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     members = written(buckets.join(shared.select("bucket", "leader"), "bucket").distinct(), "near-members")
     nodes = members.select("node").distinct()
@@ -275,9 +289,9 @@ def group_nodes(docs: DataFrame, prints: DataFrame, shingle: int, percent: int)
     texts = written(full_sets(docs, chosen, shingle), "near-texts")
     met = members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     roots = joined_roots(texts.select("node", F.col("node").alias("root")), linked_pairs(met, texts, percent))
-    rest = members.where("node != leader").select("bucket", "node").join(roots, "node")
+    rest = members.where("node != leader").select("bucket", "band", "node").join(roots, "node")
     several = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    rest = written(rest.join(several.select("bucket"), "bucket", "left_semi").select("bucket", "node", "root"), "near-open")
+    rest = written(rest.join(several.select("bucket"), "bucket", "left_semi").select("bucket", "band", "node", "root"), "near-open")
     return joined_roots(roots, written(tile_links(rest, texts, percent), "near-links"))
 
 
