@@ -280,12 +280,17 @@ def joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 def group_nodes(docs: DataFrame, prints: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Groups of linked nodes as (``node``, ``root``); nodes that share no bucket are left out."""
-    buckets = prints.where("bands is not null").select(F.posexplode("bands").alias("band", "bucket"), "node")
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    members = written(buckets.join(shared.select("bucket", "leader"), "bucket").distinct(), "near-members")
-    nodes = members.select("node").distinct()
-    chosen = written(prints.where("bands is not null").join(nodes, "node", "left_semi").select(
-        "node", "row_key", "n_shingles", "signature").dropDuplicates(["node"]), "near-chosen")
+    # Buckets hold 64-bit keys of the nodes; two nodes with one key would only become candidates of more buckets.
+    keyed = prints.where("bands is not null").withColumn("key", F.xxhash64("node"))
+    buckets = keyed.select(F.posexplode("bands").alias("band", "bucket"), "key")
+    shared = buckets.groupBy("bucket").agg(F.min("key").alias("leader_key"), F.max("key").alias("last")).where("leader_key < last")
+    found = written(buckets.join(shared.drop("last"), "bucket").distinct(), "near-found")
+    chosen = written(keyed.join(found.select("key").distinct(), "key", "left_semi").select(
+        "node", "key", "row_key", "n_shingles", "signature").dropDuplicates(["node"]), "near-chosen")
+    names = chosen.select("key", "node")
+    members = written(found.join(names, "key").join(names.toDF("leader_key", "leader"), "leader_key").select(
+        "bucket", "band", "node", "leader"), "near-members")
+    chosen = chosen.drop("key")
     texts = written(full_sets(docs, chosen, shingle), "near-texts")
     met = members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     roots = joined_roots(texts.select("node", F.col("node").alias("root")), linked_pairs(met, texts, percent))
