@@ -162,3 +162,33 @@ def bundle_rollout_preview(plan: DataFrame, status: DataFrame, profile_lines: Da
     new_line = (F.when(edited, F.substring(line, 2, 1 << 30)) if turn_on
                 else F.when(edited, F.concat(F.lit("#"), line))).otherwise(line)
     return lines.select(*HOST, "line_no", "line", new_line.alias("new_line"), edited.alias("edited"))
+
+
+def profile_outliers(profile_lines: DataFrame) -> DataFrame:
+    """Hosts whose shell profile differs from most hosts of a capture, setting by setting.
+
+    A setting is a line without leading '#' and surrounding blanks; it is off
+    where a '#' led it. More than half of a capture's hosts must agree on a
+    state ('on', 'off' or 'absent') for it to be the usual one.
+    """
+    host, capture = ["snapshot_ts", "cloud", "ip"], ["snapshot_ts", "setting"]
+    lead = F.regexp_extract("line", r"^[# \t]*", 0)
+    setting = F.regexp_replace(F.regexp_replace("line", r"^[# \t]+", ""), r"[ \t]+$", "")
+    hosts = profile_lines.select(*host).distinct()
+    sizes = hosts.groupBy("snapshot_ts").agg(F.count(F.lit(1)).alias("hosts"))
+    states = (profile_lines.select(*host, setting.alias("setting"), (~lead.contains("#")).alias("on"))
+              .filter(F.col("setting") != "").groupBy(*host, "setting").agg(F.bool_or("on").alias("on"))
+              .select(*host, "setting", F.when(F.col("on"), "on").otherwise("off").alias("state")))
+    counts = states.groupBy(*capture).agg(
+        F.count_if(F.col("state") == "on").alias("n_on"), F.count_if(F.col("state") == "off").alias("n_off"))
+    absent = F.col("hosts") - F.col("n_on") - F.col("n_off")
+    usual = counts.join(sizes, "snapshot_ts").select(
+        *capture, absent.alias("n_absent"),
+        F.when(2 * F.col("n_on") > F.col("hosts"), "on").when(2 * F.col("n_off") > F.col("hosts"), "off")
+        .when(2 * absent > F.col("hosts"), "absent").alias("usual_state")).filter("usual_state is not null")
+    present = states.join(usual.drop("n_absent"), capture).filter("state != usual_state")
+    # Over half of the hosts have these settings, so this makes at most twice as many rows as there are lines.
+    missing = (hosts.join(usual.filter("usual_state != 'absent' and n_absent > 0").drop("n_absent"), "snapshot_ts")
+               .join(states, [*host, "setting"], "left_anti").withColumn("state", F.lit("absent")))
+    columns = ["cloud", "snapshot_ts", "ip", "setting", "state", "usual_state"]
+    return present.select(*columns).unionByName(missing.select(*columns))

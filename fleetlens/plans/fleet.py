@@ -9,6 +9,7 @@ from fleetlens.operators import hosts as H
 from fleetlens.operators import processes as P
 from fleetlens.operators import sandbox as SB
 from fleetlens.operators import slots as SL
+from fleetlens.operators import uptake as UP
 from fleetlens.operators import utilization as U
 from fleetlens.operators.metrics import cloud_metric_rows
 from fleetlens.schemas import HOST, ROUND
@@ -164,3 +165,14 @@ def chronic_underfilled_hosts(spark: SparkSession, root: str, min_share: float =
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "F", "H", "P", "SB", "SL", "U", "HOST", "ROUND",
     "annotations", "publish_metrics", "cloud_metric_rows", "metrics_dir", "read_table", "run_dir"}]
+
+
+def host_warmup(spark: SparkSession, root: str) -> DataFrame:
+    """How long each new host takes from its first listing to its first answer, pilot and payload."""
+    return UP.host_warmup(*_tables(spark, root, "host_rounds", "proc_snapshots"))
+
+
+def shared_uptake(spark: SparkSession, root: str, slots_per_vm: int = 8) -> DataFrame:
+    """Whether new hosts of clouds shared by two experiments take payloads of either, so that the cloud may grow."""
+    hr, proc, acc = _tables(spark, root, "host_rounds", "proc_snapshots", "accepted_hosts")
+    return UP.shared_uptake(hr, proc, acc, slots_per_vm)

@@ -100,3 +100,8 @@ def launch_audit(spark: SparkSession, root: str, owner: str | None = None,
 def removal_reasons_daily(spark: SparkSession, root: str) -> DataFrame:
     """VMs flagged for removal per cloud, day and reason, and the listings they were flagged in."""
     return I.removal_reasons_daily(vm_reconciliation(spark, root))
+
+
+def removal_impact(spark: SparkSession, root: str) -> DataFrame:
+    """For every VM flagged for removal, the payloads it was last seen running."""
+    return I.removal_impact(*[read_table(spark, root, t) for t in ("vm_listings", "host_rounds", "proc_snapshots")])

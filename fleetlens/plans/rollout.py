@@ -49,3 +49,8 @@ def feature_coverage(spark: SparkSession, root: str) -> DataFrame:
 def profile_drift(spark: SparkSession, root: str) -> DataFrame:
     """Feature state changes between consecutive captures of a host."""
     return R.profile_drift(feature_status(spark, root))
+
+
+def profile_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Hosts whose shell profile differs from most of the fleet in any setting."""
+    return R.profile_outliers(read_table(spark, root, "profile_lines"))
