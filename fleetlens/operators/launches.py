@@ -19,11 +19,11 @@ from fleetlens.operators.asof import last_value
 from fleetlens.sources.captures import BOOT, lines_of
 
 # System defaults of a launch, as the system-wide launch configuration sets them.
-# Empty settings there (authorized keys, boot device, https proxy) are None here.
+# Settings without a default (cloud, authorized keys, boot device, https proxy) are None.
 SYSTEM_DEFAULTS = {
     "arch": "x86",
     "blankspace_mb": 102400,
-    "cloud": "nrc",
+    "cloud": None,
     "cpus": 1,
     "lifetime_min": 10080,
     "network": "interactive",
@@ -79,10 +79,10 @@ def _catalog_at(requests: DataFrame, cloud_status: DataFrame) -> DataFrame:
 
 
 def _credential_at(requests: DataFrame, credentials: DataFrame, owner: str | None) -> DataFrame:
-    """Per distinct captured_ts of the requests: seconds left on the local proxy
-    of the credential check closest before it (of ``owner``, or the least of all
-    users checked at that time), less the time since that check."""
-    checks = credentials if owner is None else credentials.filter(F.col("owner") == owner)
+    """Per distinct captured_ts of the requests: seconds left on ``owner``'s local
+    proxy at the credential check closest before it, less the time since that
+    check. NULL without an owner: another user's proxy says nothing."""
+    checks = credentials.filter(F.col("owner") == F.lit(owner).cast("string"))
     per_time = checks.groupBy(F.col("snapshot_ts").alias("t")).agg(
         F.min(F.coalesce("local_ttl_s", F.lit(0))).alias("ttl"))
     times = requests.select(F.col("captured_ts").alias("t")).distinct()
@@ -109,9 +109,11 @@ def launch_audit(requests: DataFrame, cloud_status: DataFrame, credentials: Data
     lacks), 'missing_input' (no cloud or image), 'unknown_cloud' (no
     catalog capture of that cloud, any letter case, at or before the
     launch), 'needs_credential' (an https image with no proxy given and at
-    most 300 s left on the local proxy). A '__hypervisor__' segment of the
-    image URL becomes the cloud's hypervisor (``url_style='query'`` appends
-    '?hypervisor=<name>' instead). The boot device defaults to 'hda' on kvm,
+    most 300 s left on the local proxy of ``owner``; not judged without one).
+    A '__hypervisor__' segment of the image URL becomes the cloud's
+    hypervisor. With ``url_style='query'``, URLs are plain instead, and
+    '?hypervisor=kvm' or '=xen' is appended for catalogued images whose
+    optional column ``hypervisors`` lists both ('kvm,xen'). The boot device defaults to 'hda' on kvm,
     else 'sda'; the blank-space device is 'sda2' for 'sda1', 'hdb' for
     'hda', else 'sdb'. The key path is the configured one, else the SSH
     user's authorized keys file.
@@ -124,14 +126,15 @@ def launch_audit(requests: DataFrame, cloud_status: DataFrame, credentials: Data
     named = given.isNotNull() & ~given.contains("://")
     if images is None:
         images = requests.sparkSession.createDataFrame([], "image_name string, url1 string, url2 string")
-    catalogued = images.select(F.col("image_name").alias("_name"),
+    supported = F.col("hypervisors") if "hypervisors" in images.columns else F.lit(None).cast("string")
+    catalogued = images.select(F.col("image_name").alias("_name"), supported.isin("kvm,xen", "xen,kvm").alias("_for_both"),
                                F.coalesce("url2", "url1").alias("_named_url")).dropDuplicates(["_name"])
     requests = (requests.withColumn("_name", F.when(named, given))
                 .join(catalogued, "_name", "left")
                 .withColumn("_unknown_image", named & F.col("_named_url").isNull())
                 .withColumn("image_url", F.when(named, F.col("_named_url")).otherwise(given)))
     settings = requests.select(
-        "capture_id", "line_no", "captured_ts", "image_url", "_unknown_image",
+        "capture_id", "line_no", "captured_ts", "image_url", "_unknown_image", "_for_both",
         *[_setting(requests, name, user).alias(name) for name in SYSTEM_DEFAULTS])
     catalog = _catalog_at(requests, cloud_status)
     credential = _credential_at(requests, credentials, owner)
@@ -142,12 +145,13 @@ def launch_audit(requests: DataFrame, cloud_status: DataFrame, credentials: Data
     hyp = F.col("cat.hypervisor")
     url = F.col("image_url")
     if url_style == "query":
-        rewritten = F.concat(url, F.lit("?hypervisor="), hyp)
+        image = F.when(F.col("_for_both"), F.concat(
+            url, F.lit("?hypervisor="), F.when(hyp == "kvm", "kvm").otherwise("xen"))).otherwise(url)
     elif url_style == "path":
-        rewritten = F.regexp_replace(url, r"[^/]+(?=/[^/]+$)", hyp)
+        image = F.when(url.contains(HYPERVISOR_TOKEN) & hyp.isNotNull(),
+                       F.regexp_replace(url, r"[^/]+(?=/[^/]+$)", hyp)).otherwise(url)
     else:
         raise ValueError("url_style is 'path' or 'query'")
-    image = F.when(url.contains(HYPERVISOR_TOKEN) & hyp.isNotNull(), rewritten).otherwise(url)
     boot = F.coalesce(F.col("boot_device"), F.when(hyp == "kvm", "hda").otherwise("sda"))
     blank = (F.when(boot == "sda1", "sda2").when(boot == "hda", "hdb").otherwise("sdb"))
     key_path = F.coalesce(F.col("auth_keys"), F.when(F.col("ssh_user") == "root", "/root/.ssh/authorized_keys")
@@ -157,7 +161,7 @@ def launch_audit(requests: DataFrame, cloud_status: DataFrame, credentials: Data
              .when(F.col("cloud").isNull() | url.isNull(), "missing_input")
              .when(F.col("cat").isNull(), "unknown_cloud")
              .when(url.startswith("https://") & F.col("https_proxy").isNull()
-                   & (left.isNull() | (left <= MIN_CREDENTIAL_S)), "needs_credential"))
+                   & F.lit(owner is not None) & (left.isNull() | (left <= MIN_CREDENTIAL_S)), "needs_credential"))
     return joined.select(
         "capture_id", "line_no", "cloud", "captured_ts", image.alias("image_url"),
         F.col("cpus").cast("long").alias("cpus"), F.col("ram_mb").cast("long").alias("ram_mb"),

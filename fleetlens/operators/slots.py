@@ -59,13 +59,14 @@ def idle_slots(host_rounds: DataFrame, proc_snapshots: DataFrame, slots_per_vm:
 
 
 def payload_shortfall(host_rounds: DataFrame, proc_snapshots: DataFrame,
-                      accepted_hosts: DataFrame, slots_per_vm: int = 8) -> DataFrame:
+                      accepted_hosts: DataFrame, slots_per_vm: int = 8,
+                      profile: str | Column = "belle_audit") -> DataFrame:
     """Per cloud round, payloads running on new hosts that have idle slots, and those slots.
 
     ``running_on_flagged`` is what the ramp-up gate reads; ``idle_slot_count``
     is the number it reports.
     """
-    idle = idle_slots(host_rounds, proc_snapshots, slots_per_vm).filter(F.col("idle_count") > 0)
+    idle = idle_slots(host_rounds, proc_snapshots, slots_per_vm, profile).filter(F.col("idle_count") > 0)
     fresh = new_hosts(host_rounds, accepted_hosts).select(*HOST)
     return (idle.join(fresh, HOST, "left_semi")
             .groupBy(*ROUND).agg(

@@ -15,14 +15,15 @@ def queue_depth(spark: SparkSession, root: str, min_idle: int = C.MIN_IDLE_JOBS)
 
 
 def scale_up_advice(spark: SparkSession, root: str, slots_per_vm: int = 8,
-                    gate: str = "running_on_flagged") -> DataFrame:
+                    gate: str = "running_on_flagged", profile: str = "belle_audit") -> DataFrame:
     """Whole ramp-up job: advice for every enabled cloud status capture.
 
     Payload shortfall on new hosts and the queue depth feed the rule; the
-    result is advice only and never changes a limit.
+    result is advice only and never changes a limit. ``profile`` names the
+    experiment whose payloads count ('atlas' for clouds that run its jobs).
     """
     hr, proc, acc = (read_table(spark, root, n) for n in ("host_rounds", "proc_snapshots", "accepted_hosts"))
-    shortfall = SL.payload_shortfall(hr, proc, acc, slots_per_vm)
+    shortfall = SL.payload_shortfall(hr, proc, acc, slots_per_vm, profile)
     depth = C.queue_depth(read_table(spark, root, "queue_jobs"))
     return C.scale_up_advice(read_table(spark, root, "cloud_status"), shortfall, depth, gate)
 

@@ -127,9 +127,10 @@ def idle_slots(spark: SparkSession, root: str, slots_per_vm: int = 8,
     return SL.idle_slots(hr, proc, slots_per_vm, profile)
 
 
-def slot_audit(spark: SparkSession, root: str, slots_per_vm: int = 8) -> DataFrame:
+def slot_audit(spark: SparkSession, root: str, slots_per_vm: int = 8,
+               profile: str = "belle_audit") -> DataFrame:
     """Whole slot audit: idle expected slots of every underfilled answered host round."""
-    return idle_slots(spark, root, slots_per_vm).drop("idle_count")
+    return idle_slots(spark, root, slots_per_vm, profile).drop("idle_count")
 
 
 def unreachable_hosts(spark: SparkSession, root: str, ip_prefix: str | None = None) -> DataFrame:
@@ -144,10 +145,11 @@ def new_hosts(spark: SparkSession, root: str) -> DataFrame:
     return H.new_hosts(hr, acc)
 
 
-def payload_shortfall(spark: SparkSession, root: str, slots_per_vm: int = 8) -> DataFrame:
+def payload_shortfall(spark: SparkSession, root: str, slots_per_vm: int = 8,
+                      profile: str = "belle_audit") -> DataFrame:
     """Payloads on new hosts with idle slots, and those idle slots, per cloud round."""
     hr, proc, acc = _tables(spark, root, "host_rounds", "proc_snapshots", "accepted_hosts")
-    return SL.payload_shortfall(hr, proc, acc, slots_per_vm)
+    return SL.payload_shortfall(hr, proc, acc, slots_per_vm, profile)
 
 
 def orphan_processes(spark: SparkSession, root: str) -> DataFrame:

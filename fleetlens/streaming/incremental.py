@@ -48,11 +48,13 @@ def stream_folder(spark: SparkSession, name: str, root: str) -> str:
     return f"{shared_dir(spark)}/streams/{LAYOUT}/{name}/{input_tag(root)}"
 
 
-def read_stream(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:
+# Files a micro-batch reads by default: a rate, so that the first run over a large folder is cut into steps.
+FILES_PER_BATCH = 256
+
+
+def read_stream(spark: SparkSession, root: str, table: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """A table of the input folder as a file stream with its fixed schema."""
-    reader = utc_session(spark).readStream.schema(TABLES[table])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = utc_session(spark).readStream.schema(TABLES[table]).option("maxFilesPerTrigger", max_files)
     path = f"{root.rstrip('/')}/{table}.parquet"
     if not _is_dir(spark, path):
         # The file source lists folders or globs; a one-file glob reads a single file.

@@ -26,6 +26,7 @@ from fleetlens.sinks import publish_metrics
 from fleetlens.sources import read_table
 from fleetlens.streaming.incremental import (
     DAY,
+    FILES_PER_BATCH,
     latest_rows,
     read_stream,
     run_incremental,
@@ -47,7 +48,7 @@ def _on_time(event: str, arrival: str) -> F.Column:
 
 
 def stream_cloud_utilization(spark: SparkSession, root: str, metrics_path: str | None = None,
-                             folder: str | None = None, max_files: int | None = None) -> DataFrame:
+                             folder: str | None = None, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Cloud figures per round from host rounds, processes and sandbox files as streams.
 
     Host rows collected more than 10 minutes after their round are ignored.
@@ -80,7 +81,7 @@ QUEUE_SCHEMA = T.StructType([T.StructField("snapshot_ts", T.TimestampType()),
 
 
 def stream_queue_depth(spark: SparkSession, root: str, min_idle: int = 150,
-                       folder: str | None = None, max_files: int | None = None) -> DataFrame:
+                       folder: str | None = None, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Idle jobs and the enough flag per queue listing as listings arrive.
 
     Listings are keyed by their exact time, so two listings never add up.
@@ -104,7 +105,7 @@ ALERT_SCHEMA = T.StructType([T.StructField("cloud", T.StringType()),
 
 
 def stream_slot_alerts(spark: SparkSession, root: str, folder: str | None = None,
-                       max_files: int | None = None) -> DataFrame:
+                       max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Alerts for hosts not yet accepted: 'unreachable' or 'underfilled', per round.
 
     Host rounds arrive as a stream, in files of any order; rows collected late
@@ -166,7 +167,7 @@ def _spans_to_revise(new: DataFrame, old: DataFrame) -> DataFrame:
 
 def stream_daily_egress(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
                         metrics_path: str | None = None, folder: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Bytes sent since the local-midnight baseline per sample, as a stream.
 
     Samples received more than 10 minutes after their time are late and

@@ -58,7 +58,7 @@ def tables(spark):
 
 def test_launch_audit_rules(tables):
     lines, cloud_status, credentials, _ = tables
-    audit = L.launch_audit(L.launch_requests(lines), cloud_status, credentials)
+    audit = L.launch_audit(L.launch_requests(lines), cloud_status, credentials, owner="u")
     got = {(r["capture_id"], r["line_no"]): r for r in audit.collect()}
     first = got[(1, 1)]
     assert first["image_url"] == "https://repo.example/images/kvm/belle.img"
@@ -74,15 +74,32 @@ def test_launch_audit_rules(tables):
     assert got[(2, 1)]["error"] == "unknown_cloud"
 
 
-def test_launch_audit_user_defaults_and_query_style(tables):
+def test_no_credential_error_without_an_owner(tables):
+    lines, cloud_status, credentials, _ = tables
+    audit = L.launch_audit(L.launch_requests(lines), cloud_status, credentials)
+    assert {(r["credential_left_s"], r["error"]) for r in audit.collect() if r["image_url"] and "belle" in r["image_url"]} == {(None, None)}
+
+
+def test_query_style_marks_images_for_both_hypervisors(spark, tables):
+    _, cloud_status, credentials, _ = tables
+    # Made-up launch lines naming catalogued images.
+    lines = spark.createDataFrame([(9, "launch_log", "vela-1", T0, i, f"Attempting to boot {name}, CPUs=1")
+                                   for i, name in enumerate(["any", "kvm-only"])], CAPTURE_LINES)
+    images = spark.createDataFrame([("any", "http://repo.example/a.img", None, "kvm,xen"),
+                                    ("kvm-only", "http://repo.example/k.img", None, "kvm")],
+                                   "image_name string, url1 string, url2 string, hypervisors string")
+    audit = L.launch_audit(L.launch_requests(lines), cloud_status, credentials, url_style="query", images=images)
+    assert {r["line_no"]: r["image_url"] for r in audit.collect()} == {
+        0: "http://repo.example/a.img?hypervisor=kvm", 1: "http://repo.example/k.img"}
+
+
+def test_launch_audit_user_defaults(tables):
     lines, cloud_status, credentials, _ = tables
     audit = L.launch_audit(L.launch_requests(lines), cloud_status, credentials,
-                           user_defaults={"ssh_user": "alice", "boot_device": "sda1", "https_proxy": "/tmp/p"},
-                           url_style="query")
+                           user_defaults={"ssh_user": "alice", "boot_device": "sda1", "https_proxy": "/tmp/p"}, owner="u")
     first = [r for r in audit.collect() if (r["capture_id"], r["line_no"]) == (1, 1)][0]
     assert first["key_path"] == "/home/alice/.ssh/authorized_keys"
     assert (first["boot_device"], first["blank_device"]) == ("sda1", "sda2")
-    assert first["image_url"].endswith("/__hypervisor__/belle.img?hypervisor=kvm")
     assert first["error"] is None
     with pytest.raises(ValueError):
         L.launch_audit(L.launch_requests(lines), cloud_status, credentials, user_defaults={"colour": "red"})

@@ -98,6 +98,20 @@ def test_payload_shortfall_sums_running_payloads_and_idle_slots(spark):
     assert [(r["running_on_flagged"], r["idle_slot_count"]) for r in got] == [(7, 9)]
 
 
+def test_ramp_up_counts_the_payloads_of_the_clouds_experiment(spark):
+    # 14 ATLAS payloads on two new hosts, each with one slot idle: too many for growth, yet none for BELLE.
+    hosts = [("c", T0, ip, i, True, 8, T0) for i, ip in enumerate("ab")]
+    procs = [("c", T0, ip, i, 1, "condor", "condor_starter") for ip in "ab" for i in range(2, 10)]
+    procs += [("c", T0, ip, 20 + i, 2, f"slot0{i}", "python athena.py") for ip in "ab" for i in range(1, 8)]
+    hr, proc = spark.createDataFrame(hosts, HOST_ROUNDS), spark.createDataFrame(procs, PROC_SNAPSHOTS)
+    accepted = spark.createDataFrame([], ACCEPTED_HOSTS)
+    status = spark.createDataFrame([("c", T0, True, 5, 5, "head", None, "kvm", True, {}, 9, 2, 10)], CLOUD_STATUS)
+    depth = spark.createDataFrame([(T0, 151, True)], "snapshot_ts timestamp, idle_jobs bigint, enough boolean")
+    decisions = [C.scale_up_advice(status, SL.payload_shortfall(hr, proc, accepted, 8, profile), depth).collect()[0]["decision"]
+                 for profile in ("belle_audit", "atlas")]
+    assert decisions == ["set_limit", "wait_payload"]
+
+
 def test_ramp_steps_toward_the_target(spark):
     def status(cloud, current, maximum):
         return (cloud, T0, True, current, maximum, "head", None, "kvm", True, {}, 250, 5, 10)
