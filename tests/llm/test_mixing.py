@@ -29,6 +29,19 @@ def test_sample_has_the_wanted_shares(spark):
     assert abs(tokens["big"] / (tokens["big"] + tokens["small"]) - 0.5) < 0.03
 
 
+def test_one_rare_row_leaves_the_sample_as_large(spark):
+    rows = [(i, f"w{i} " * 60, f"s{i % 7 % 4}", "en" if i % 3 else "de") for i in range(6000)]
+    rare = [(-1, "word " * 60, None, None)]
+
+    def kept(rows):
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
+        return mix_documents(docs).agg(F.avg("probability")).first()[0]
+
+    alone = kept(rows)
+    assert alone > 0.8
+    assert abs(kept(rows + rare) - alone) < 0.01
+
+
 def test_odd_rows(odd_documents, no_documents):
     mixed = mix_documents(odd_documents)
     assert mixed.count() == odd_documents.count()
