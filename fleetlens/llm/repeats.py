@@ -164,8 +164,9 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
         F.count("*").alias("times"), *[F.first(c).alias(c) for c in (*KEY, "first", "count", "behind", "after", "before")]),
         "repeats-blocks")
     again = runs.join(blocks.where("times > 1").select("sample", "whole"), ["sample", "whole"], "left_semi")
-    settled = written(again.select(*KEY, F.col("first").alias("start"), (F.col("first") + F.col("count") + LENGTH - 1).alias("end")),
-                      "repeats-settled")
+    settled = written(again.select(  # copies of a text share its key, and so one set of spans
+        *KEY, F.col("first").alias("start"), (F.col("first") + F.col("count") + LENGTH - 1).alias("end")).distinct(),
+        "repeats-settled")
     edges = written(open_edges(blocks).groupBy(*KEY).agg(F.collect_list(F.struct("first", "count", "settled")).alias("runs")),
                     "repeats-edges")
     with temporary(ranked_positions(keyed.join(edges, KEY)), "repeats-positions") as positions:

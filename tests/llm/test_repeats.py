@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from fleetlens.llm.repeats import LENGTH, remove_repeats
+from pyspark.sql import functions as F
+
+from fleetlens.llm.repeats import LENGTH, remove_repeats, repeated_spans
 
 
 def brute(texts):
@@ -38,6 +40,16 @@ def test_equals_brute_force(spark):
         assert (bytes(found[i]["cut"]["kept"]), found[i]["cut"]["n_removed"], found[i]["cut"]["n_spans"]) == (kept, removed, spans)
 
 
+def test_copies_of_a_text_share_one_set_of_spans(spark):
+    rng = random.Random(12)
+    text = "".join(rng.choice("abcdefgh é") for _ in range(3000))
+    docs = spark.createDataFrame([(text,)] * 40, "text string").repartition(3)
+    keyed = docs.select(F.xxhash64("text").alias("key_a"), F.lit(0).cast("bigint").alias("key_b"), "text")
+    spans = [tuple(s) for r in repeated_spans(keyed).collect() for s in r["spans"]]
+    assert spans and len(spans) == len(set(spans))
+    assert {i for a, b in spans for i in range(a, b)} == set(range(len(text.encode())))
+
+
 def test_odd_rows(odd_documents, no_documents):
     assert remove_repeats(odd_documents).count() == odd_documents.count()
     assert remove_repeats(no_documents).count() == 0
