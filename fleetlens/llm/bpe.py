@@ -28,6 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SHORT_PIECE = 64
 SIDE_BY_SIDE = 8192
 REMEMBERED_WORDS = 600_000
+# Last bytes of the blanks outside ASCII, which the split pattern joins to blanks after them.
+WIDE_BLANKS = np.array([int.from_bytes(chr(c).encode()) for c in (
+    0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
 
 
 def parse_ranks(ranks: bytes) -> dict[bytes, int]:
@@ -159,12 +162,24 @@ def take_runs(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.n
     return values[np.repeat(start - skipped, length) + np.arange(int(length.sum()))]
 
 
+def after_wide_blank(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Flags of the positions that follow a blank outside ASCII."""
+    out = data[ends - 1] >= 0x80
+    at = ends[out]
+    two = data[at - 2].astype(np.int64) << 8 | data[at - 1]
+    three = data[np.maximum(at - 3, 0)].astype(np.int64) << 16 | two
+    out[out] = np.isin(two, WIDE_BLANKS) | np.isin(three, WIDE_BLANKS)
+    return out
+
+
 class Encoder:
     """Ids of texts, with a bounded memory of the words met so far.
 
     A word is looked up together with the blanks before it: the split pattern
     never joins a word to the blanks after it, so such parts can be encoded on
-    their own. Each distinct part of a batch is encoded once.
+    their own. A word that ends in a blank outside ASCII, such as a no-break
+    space, is the exception and stays together with what follows. Each distinct
+    part of a batch is encoded once.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
@@ -217,7 +232,8 @@ class Encoder:
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice one after the other, and the number of ids of each text."""
         words = find_words(data, offsets)
-        cuts = np.sort(np.concatenate([words.start + words.length, offsets]))
+        ends = words.start + words.length
+        cuts = np.sort(np.concatenate([ends[~after_wide_blank(data, ends)], offsets]))
         cuts = cuts[np.concatenate([[True], cuts[1:] > cuts[:-1]])]
         _, index, part = np.unique(hash_spans(data, cuts[:-1], np.diff(cuts)), return_index=True, return_inverse=True)
         raw = data.tobytes()

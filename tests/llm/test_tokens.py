@@ -30,6 +30,15 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
         assert bytes(r["back"]).decode() == (r["text"] or "")
 
 
+def test_blanks_outside_ascii_join_the_blanks_around_them(spark):
+    rng = random.Random(4)
+    texts = ["a \u00a0 \u00a0 b", "\u00a0", "a\u00a0", "\u3000 ", "x\u2028 \u2028 y"]
+    texts += ["".join(rng.choice("a1.é  \n\u00a0\u3000\u2028\u2003\u0085") for _ in range(n)) for n in range(200)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", encode(F.col("text"), RANKS).alias("ids"))
+    for r in rows.collect():
+        assert r["ids"] == LIBRARY.encode_ordinary(r["text"])
+
+
 def test_very_long_piece():
     piece = "xyz" + "ab" * 20000
     assert merge_pairs(piece.encode(), parse_ranks(RANKS)) == LIBRARY.encode_ordinary(piece)
