@@ -3,9 +3,10 @@
 Known forms are assignments to names such as ``password``, access key ids and
 long hexadecimal strings. Other secrets are found by entropy: over every long
 string of one character class a window slides by one character at a time, its
-character counts and Shannon entropy are updated in constant time, and windows
-above the limit of the class are joined to spans. An allow list suppresses
-harmless strings of that second kind only.
+character counts and Shannon entropy are updated in constant time. One window
+above the limit of the class makes the whole string a secret, so that no part of
+it stays in the text. An allow list suppresses harmless strings of that second
+kind only.
 """
 
 from __future__ import annotations
@@ -38,17 +39,24 @@ class CharacterClass(NamedTuple):
     bits: float
 
 
-# Random strings of these alphabets reach about 3.4, 4.1 and 4.2 bits in such
-# windows; words run together stay under 3.7.
+# About 98 of 100 random strings of 20 characters reach these limits, and nearly
+# all longer ones. Words run together often do too; the allow list knows them by
+# their form.
 CHARACTER_CLASSES = (
-    CharacterClass(re.compile(r"[0-9A-Fa-f]{20,}"), 20, 3.0),
-    CharacterClass(re.compile(r"[0-9A-Za-z]{20,}"), 20, 3.9),
-    CharacterClass(re.compile(r"[0-9A-Za-z+/_=-]{20,}"), 20, 4.0),
+    CharacterClass(re.compile(r"[0-9A-Fa-f]{20,}"), 20, 2.9),
+    CharacterClass(re.compile(r"[0-9a-z]{20,}"), 20, 3.4),
+    CharacterClass(re.compile(r"[0-9A-Z]{20,}"), 20, 3.3),
+    CharacterClass(re.compile(r"[0-9A-Za-z]{20,}"), 20, 3.6),
+    CharacterClass(re.compile(r"[0-9A-Za-z+/_=-]{20,}"), 20, 3.7),
 )
 
+UUID = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+# Words with numbers only at their ends, as in paths and names: /2019/05/SomeTitle_part2.
+WORDS = (rf"(?:[+/_=-]++|{UUID}(?![0-9A-Za-z])|\d++(?![A-Za-z])|[A-Z]*+[a-z]{{2,}}+|[A-Z]{{2,}}+(?![a-z])"
+         r"|[A-Za-z](?![0-9A-Za-z]))*+")
 # Strings that look random and are not secret: plain numbers, UUIDs, documented
-# example keys, and strings without any digit.
-ALLOWED = (r"\d+", r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r".*EXAMPLE.*", r"[^0-9]*")
+# example keys, strings without any digit, and words.
+ALLOWED = (r"\d+", UUID, r".*EXAMPLE.*", r"[^0-9]*", WORDS)
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -87,11 +95,8 @@ def find_secrets(text: str, allowed: re.Pattern[str],
     known, found = list(spans), []
     for kind in classes:
         for m in kind.pattern.finditer(text):
-            if allowed.fullmatch(m[0]):
-                continue
-            for begin, end in random_stretches(m[0], kind.window, kind.bits):
-                if not allowed.fullmatch(m[0][begin:end]):
-                    found.append((m.start() + begin, m.start() + end))
+            if not allowed.fullmatch(m[0]) and any(random_stretches(m[0], kind.window, kind.bits)):
+                found.append(m.span())
     spans += [(begin, len(KNOWN_FORMS), end) for begin, end in _joined(found)
               if not any(a <= begin and end <= b for a, _, b in known)]
     return sorted(spans)

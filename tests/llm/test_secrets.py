@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 import re
+import string
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -54,5 +56,26 @@ def test_random_string_is_found_allowed_string_is_not(spark):
     assert [clean[t] for t in texts] == ["see [secret] now", *texts[1:]]
 
 
+def test_random_strings_are_covered_whole(spark):
+    # Made-up credentials: random strings of several alphabets and lengths.
+    rng = random.Random(9)
+    small, large, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    alphabets = [small + digits, large + digits, large + "234567", small + large + digits, small + large + digits + "+/"]
+    rows = [(a, n, "see " + "".join(rng.choice(alphabet) for _ in range(n)) + " now")
+            for a, alphabet in enumerate(alphabets) for n in (20, 32, 40) for _ in range(400)]
+    clean = redact(F.col("text"), secret_spans(F.col("text")))
+    found = spark.createDataFrame(rows, "alphabet int, length int, text string").groupBy("alphabet", "length").agg(
+        F.avg((clean == "see [secret] now").cast("int")).alias("whole")).collect()
+    assert len(found) == 15
+    assert all(r["whole"] >= (0.9 if r["length"] == 20 else 0.98) for r in found), found
+
+
+def test_words_with_numbers_are_not_secret(spark):
+    texts = ["/2019/05/the-quick-brown-fox-jumps", "thequickbrownfoxjumps2019", "QuickBrownFoxJumpsOver7",
+             "/item/0b1c2d3e-4f5a-6b7c-8d9e-0f1a2b3c4d5e/view_2"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(secret_spans(F.col("text")).alias("s")).collect()
+    assert [r["s"] for r in rows] == [[]] * len(texts)
+
+
 def test_empty_table(no_documents):
     assert no_documents.select(secret_spans(F.col("text"))).count() == 0
