@@ -2,8 +2,8 @@
 
 Counts per text come from a vectorized scan. Rates made of them are summarized
 per language and source in mergeable quantile sketches, and a text is rejected
-when a rate lies far outside what is usual for its own group. Groups with few
-texts use the merged sketches of their language.
+when a rate lies far outside what is usual for its own group. The fewer texts a
+group has, the more the merged sketches of its language count.
 """
 
 from __future__ import annotations
@@ -97,7 +97,9 @@ def usual_ranges(counted: DataFrame, reach: float = 3.0, least_texts: int = 200)
 
     ``counted`` has the columns ``lang``, ``source`` (strings without nulls) and
     ``counts``. A range reaches from the median to ``reach`` times the distance
-    of the 5th and 95th percentile, and at least the rate's own tolerance.
+    of the 5th and 95th percentile, and at least the rate's own tolerance. The
+    percentiles of a group under ``least_texts`` texts are a mean of its own and
+    its language's; its own weigh as much as it has of that number.
     """
     texts = counted.where(~failed_basics(F.col("counts")))
     sketches = texts.groupBy("lang", "source").agg(
@@ -108,11 +110,12 @@ def usual_ranges(counted: DataFrame, reach: float = 3.0, least_texts: int = 200)
     merged = sketches.groupBy("lang").agg(
         *[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in RATES])
     joined = sketches.join(merged, "lang")
+    own = F.least(F.col("texts") / F.lit(max(least_texts, 1)), F.lit(1.0))
 
     def limits(name: str) -> Column:
         _, both_sides, tolerance = RATES[name]
-        sketch = F.when(F.col("texts") >= least_texts, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.05, 0.5, 0.95))
+        low, middle, high = (own * F.kll_sketch_get_quantile_double(name, F.lit(q))
+                             + (1 - own) * F.kll_sketch_get_quantile_double(f"all_{name}", F.lit(q)) for q in (0.05, 0.5, 0.95))
         down = middle - F.greatest(reach * (middle - low), F.lit(tolerance)) if both_sides else F.lit(float("-inf"))
         up = middle + F.greatest(reach * (high - middle), F.lit(tolerance))
         return F.struct(down.alias("low"), up.alias("high")).alias(name)

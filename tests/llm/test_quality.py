@@ -41,3 +41,15 @@ def test_thresholds_adapt_to_the_source(spark):
     kept = {r["doc_id"]: r["kept"] for r in judge_quality(docs).select("row.doc_id", "kept").collect()}
     assert not kept.pop(5000)
     assert all(kept.values())
+
+
+def test_one_text_less_does_not_change_the_verdicts_of_a_source(spark):
+    def text(i, sign):
+        return " ".join(f"word{i * j % 97}{sign}" for j in range(1, 41))
+
+    prose = [(i, text(i, ""), "en", "prose") for i in range(1000)]
+    for size in (19, 20):
+        rows = prose + [(5000 + i, text(i, "|"), "en", "tables") for i in range(1, size + 1)]
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+        judged = judge_quality(docs, least_texts=20).where("row.source = 'tables' and not failed")
+        assert judged.count() > 15 and judged.where("not kept").count() == 0
