@@ -13,6 +13,7 @@ from fleetlens.llm.markov import score_texts
 from fleetlens.llm.mixing import mix_documents
 from fleetlens.llm.near_duplicates import near_duplicates
 from fleetlens.llm.order_minhash import as_text, fingerprint, likeness, with_next
+from fleetlens.llm.pieces import round_trip
 from fleetlens.llm.quality import judge_quality
 from fleetlens.llm.repeats import remove_repeats
 from fleetlens.llm.secrets import secret_spans
@@ -73,6 +74,16 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
 
 
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of each document, an end id last, and what they decode to, as digests."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    coded = documents(spark, root).select("doc_id", round_trip(F.col("text"), model).alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
+
+
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Order MinHash of each document and of an edited text, and how alike they are.
 
