@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.bpe import decode, encode
 from fleetlens.llm.markov import score_texts
+from fleetlens.llm.merkle import LEVELS, manifest, row_digest
 from fleetlens.llm.mixing import mix_documents
 from fleetlens.llm.near_duplicates import near_duplicates
 from fleetlens.llm.order_minhash import as_text, fingerprint, likeness, with_next
@@ -84,6 +85,24 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
+def dataset_manifest(spark: SparkSession, root: str, levels: int = LEVELS) -> DataFrame:
+    """Merkle manifest of the documents by language, and a check of rows against its root.
+
+    To show that changes are found, one document in seven, by the checksum of
+    its id, is presented with a character count that is off by one.
+    """
+    docs = documents(spark, root)
+
+    def digest(n_chars):
+        return row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")])
+
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, digest(F.col("n_chars") + 1))
+    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), changed.alias("presented"))
+    return manifest(leaves, "doc_id", "lang", levels).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Order MinHash of each document and of an edited text, and how alike they are.
 
