@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.bpe import decode, encode
+from fleetlens.llm.divergence import divergence
 from fleetlens.llm.markov import score_texts
 from fleetlens.llm.merkle import LEVELS, manifest, row_digest
 from fleetlens.llm.mixing import mix_documents
@@ -103,6 +104,11 @@ def dataset_manifest(spark: SparkSession, root: str, levels: int = LEVELS) -> Da
         (F.col("folded_root") == F.col("root")).alias("verified"))
 
 
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart, and the 50 terms that mark each source most."""
+    return divergence(documents(spark, root))
+
+
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Order MinHash of each document and of an edited text, and how alike they are.
 
