@@ -21,11 +21,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from fleetlens.llm.words import text_slices
+from fleetlens.llm.words import text_buffers, text_slices
 
 BLANK = "▁"  # stands for a space in pieces
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 NEVER = np.int64(1 << 40)
+SLICE_IDS = 1 << 20
+ID_LIST = pa.list_(pa.int32())
 
 
 class PieceModel:
@@ -183,51 +185,59 @@ def _encode_words(words: pa.Array, model: PieceModel) -> tuple[np.ndarray, np.nd
     return ids, np.bincount(np.repeat(word, width), minlength=len(words))
 
 
-def encode_texts(texts: pa.Array, model: PieceModel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids of the texts one after another and the number of ids of each text, slice by slice."""
-    texts = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), BLANK, " ")
-    lead = pc.if_else(pc.equal(texts, ""), "", " ").cast(pa.large_string())
-    texts = pc.binary_join_element_wise(lead, texts, pa.scalar("", pa.large_string()))
-    for _, _, data, offsets in text_slices(texts):
-        data = data[:-8]
-        if not len(data):
-            yield np.empty(0, dtype=np.int64), np.zeros(len(offsets) - 1, dtype=np.int64)
-            continue
-        cut = np.ones(len(data) + 1, dtype=bool)
-        cut[1:-1] = ~model.together[data[:-1], data[1:]] & ((data[1:] & 0xC0) != 0x80)
-        cut[offsets] = True
-        edges = np.flatnonzero(cut)
-        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
-        words = words.dictionary_encode()
-        code = words.indices.to_numpy()
-        ids, size = _encode_words(words.dictionary, model)
-        ids = ids[_ranges((np.cumsum(size) - size)[code], size[code])]
-        total = np.append(0, np.cumsum(size[code]))
-        yield ids, np.diff(total[np.searchsorted(edges, offsets)])
-
-
-def _lists(parts: list[tuple[np.ndarray, np.ndarray]], end: int | None) -> pa.Array:
-    """One list of ids for each text, with the end id after it if there is one."""
-    ids = np.concatenate([ids for ids, _ in parts] or [[]]).astype(np.int32)
-    offsets = np.append(0, np.cumsum(np.concatenate([sizes for _, sizes in parts] or [[]]))).astype(np.int64)
-    if end is not None:
-        ids = np.insert(ids, offsets[1:], end)
-        offsets += np.arange(len(offsets))
-    return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(ids))
-
-
-def decode_ids(lists: pa.Array, model: PieceModel) -> pa.Array:
-    """Bytes of the text of each list of ids, without the space put before it; null for null."""
-    flat, offsets = lists.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0)))
+def encode_texts(texts: pa.Array, model: PieceModel, end: int | None = None) -> Iterator[pa.ListArray]:
+    """Lists of ids, one for each text, slice by slice; ``end`` is put after the ids of every text."""
+    for first, last, _, _ in text_slices(texts):
+        part = pc.replace_substring(texts[first:last].cast(pa.large_string()).fill_null(""), BLANK, " ")
+        lead = pc.if_else(pc.equal(part, ""), "", " ").cast(pa.large_string())
+        part = pc.binary_join_element_wise(lead, part, pa.scalar("", pa.large_string()))
+        data, offsets = text_buffers(part)
+        data = data[:offsets[-1]]
+        ids, total = np.empty(0, dtype=np.int32), np.zeros(len(offsets), dtype=np.int64)
+        if len(data):
+            cut = np.ones(len(data) + 1, dtype=bool)
+            cut[1:-1] = ~model.together[data[:-1], data[1:]] & ((data[1:] & 0xC0) != 0x80)
+            cut[offsets] = True
+            edges = np.flatnonzero(cut)
+            words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+            words = words.dictionary_encode()
+            code = words.indices.to_numpy()
+            ids, size = _encode_words(words.dictionary, model)
+            total = np.append(0, np.cumsum(size[code]))[np.searchsorted(edges, offsets)]
+            ids = ids.astype(np.int32)[_ranges((np.cumsum(size) - size)[code], size[code])]
+        if end is not None:
+            ids = np.insert(ids, total[1:], end)
+            total += np.arange(len(total))
+        yield pa.ListArray.from_arrays(pa.array(total, type=pa.int32()), pa.array(ids, type=pa.int32()))
+
+
+def _texts_of(lists: pa.ListArray, model: PieceModel) -> pa.Array:
+    """Bytes of the text of each list of ids, without the space put before it."""
+    flat = lists.flatten().to_numpy(zero_copy_only=False)
     length = model.surface_length[flat]
     data = model.surface[_ranges(model.surface_start[flat], length)]
-    edges = np.append(0, np.cumsum(length))[offsets]
+    ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
+    edges = np.append(0, np.cumsum(length))[np.append(0, ends)]
     lead = edges[:-1][np.diff(edges) > 0]
     lead = lead[data[lead] == ord(" ")]
-    data = np.delete(data, lead)
-    edges = edges - np.searchsorted(lead, edges)
-    return pa.Array.from_buffers(pa.large_binary(), len(lists), [
-        pc.is_valid(lists).buffers()[1] if lists.null_count else None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
+    edges -= np.searchsorted(lead, edges)
+    texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(edges), pa.py_buffer(np.delete(data, lead))])
+    return pc.if_else(pc.is_valid(lists), texts.cast(pa.binary()), None)
+
+
+def decode_ids(lists: pa.ListArray, model: PieceModel) -> Iterator[pa.Array]:
+    """Bytes of the texts that lists of ids stand for, some lists at a time."""
+    ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
+    first = 0
+    while first < len(lists):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + SLICE_IDS, side="right")))
+        yield _texts_of(lists[first:last], model)
+        first = last
+
+
+def _joined(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
+    return pa.concat_arrays(parts) if parts else pa.array([], type=kind)
 
 
 def encode(text: Column, proto: bytes, end: bool = False) -> Column:
@@ -239,7 +249,7 @@ def encode(text: Column, proto: bytes, end: bool = False) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         model = _model(proto)
-        return _lists(list(encode_texts(texts, model)), model.end if end else None)
+        return _joined(list(encode_texts(texts, model, model.end if end else None)), ID_LIST)
 
     return ids(text)
 
@@ -252,7 +262,7 @@ def decode(ids: Column, proto: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def text(lists: pa.Array) -> pa.Array:
-        return decode_ids(lists, _model(proto))
+        return _joined(list(decode_ids(lists, _model(proto))), pa.binary())
 
     return text(ids)
 
@@ -263,7 +273,10 @@ def round_trip(text: Column, proto: bytes) -> Column:
     @F.arrow_udf("ids array<int>, decoded binary")
     def both(texts: pa.Array) -> pa.Array:
         model = _model(proto)
-        ids = _lists(list(encode_texts(texts, model)), model.end)
-        return pa.StructArray.from_arrays([ids, decode_ids(ids, model)], ["ids", "decoded"])
+        ids, decoded = [], []
+        for part in encode_texts(texts, model, model.end):
+            ids.append(part)
+            decoded += decode_ids(part, model)
+        return pa.StructArray.from_arrays([_joined(ids, ID_LIST), _joined(decoded, pa.binary())], ["ids", "decoded"])
 
     return both(text)

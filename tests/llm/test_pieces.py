@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from fleetlens.llm import queries
-from fleetlens.llm.pieces import PieceModel, decode, encode, encode_texts, round_trip
+from fleetlens.llm.pieces import PieceModel, decode, decode_ids, encode, encode_texts, round_trip
 from tests.llm.brute import TEXTS
 
 MODEL = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
@@ -52,16 +52,17 @@ def test_any_order_of_scores_merges_as_the_library_does():
         proto = small_model(rng)
         library = sentencepiece.SentencePieceProcessor(model_proto=proto)
         texts = ["".join(rng.choice("aaabbc ") for _ in range(rng.randint(1, 60))) for _ in range(40)]
-        (ids, sizes), = encode_texts(pa.array(texts), PieceModel(proto))
-        assert ids.tolist() == [i for t in texts for i in library.encode(t)]
-        assert sizes.tolist() == [len(library.encode(t)) for t in texts]
+        ids, = encode_texts(pa.array(texts), PieceModel(proto))
+        assert ids.to_pylist() == library.encode(texts)
 
 
 def test_text_longer_than_a_slice_and_long_word():
     rng = random.Random(7)
     texts = ["short", "the end of a line " * 300_000, "".join(rng.choice("etaoinETAOIN0123+/") for _ in range(200_000)), "x"]
-    parts = list(encode_texts(pa.array(texts), PieceModel(MODEL)))
-    assert [i for ids, _ in parts for i in ids.tolist()] == [i for t in texts for i in LIBRARY.encode(t)]
+    model = PieceModel(MODEL)
+    ids = pa.concat_arrays(encode_texts(pa.array(texts), model))
+    assert ids.to_pylist() == LIBRARY.encode(texts)
+    assert [t.decode() for part in decode_ids(ids, model) for t in part.to_pylist()] == texts
 
 
 def test_other_normalisers_are_refused():
