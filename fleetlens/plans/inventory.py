@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators import history as HI
 from fleetlens.operators import inventory as I
 from fleetlens.operators import launches as L
 from fleetlens.operators.asof import last_value
+from fleetlens.session import input_tag, run_dir, shared_dir
 from fleetlens.sources import captures as CP
 from fleetlens.sources import read_table
 
@@ -105,3 +107,24 @@ def removal_reasons_daily(spark: SparkSession, root: str) -> DataFrame:
 def removal_impact(spark: SparkSession, root: str) -> DataFrame:
     """For every VM flagged for removal, the payloads it was last seen running."""
     return I.removal_impact(*[read_table(spark, root, t) for t in ("vm_listings", "host_rounds", "proc_snapshots")])
+
+
+def vm_history(spark: SparkSession, root: str, path: str | None = None, since: str | None = None) -> DataFrame:
+    """Whole history job: merge the VM listings into the stored history and return it.
+
+    The table at ``path`` (by default one for each input folder) is made if
+    missing. ``since`` reads only listings from that UTC time on, so that a daily
+    run costs a day's listings. A rerun over the same listings appends nothing.
+    """
+    path = path or f"{shared_dir(spark)}/vm_history/{input_tag(root)}"
+    listings = read_table(spark, root, "vm_listings")
+    if since:
+        listings = listings.where(F.col("snapshot_ts") >= F.lit(since).cast("timestamp"))
+    spark.createDataFrame([], HI.STORED).write.mode("append").parquet(path)
+    stored = spark.read.schema(HI.STORED).parquet(path)
+    merge = (stored.agg(F.max("merge")).first()[0] or 0) + 1
+    # The new rows are settled before any is appended: they are computed from the table itself.
+    new = run_dir(spark, "vm_history_merge")
+    HI.merge_listings(stored, HI.vm_states(listings)).withColumn("merge", F.lit(merge).cast("long")).write.parquet(new)
+    spark.read.schema(HI.STORED).parquet(new).write.mode("append").parquet(path)
+    return HI.current_history(spark.read.schema(HI.STORED).parquet(path))
