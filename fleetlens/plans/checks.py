@@ -5,7 +5,7 @@ named like the input tables. A file whose first line is ``-- with: <base>``
 builds on the shared definitions in ``sql/<base>.sql``. A line
 ``-- source <table>: <query>`` reads that table through the given query
 everywhere in the statement (the streams' checks use it to leave out late
-rows). The tests run these statements against the Spark queries on the same
+rows); ``@<name>`` is the statement of another query. The tests run these statements against the Spark queries on the same
 data.
 """
 
@@ -36,7 +36,9 @@ def sql_check(name: str) -> str:
         m = SOURCE.match(line)
         if m:
             table, query = m.groups()
-            statement = re.sub(rf"\bFROM {table}\b", f"FROM ({query}) AS {table}", statement)
+            if query.startswith("@"):
+                query = sql_check(query[1:])
+            statement = re.sub(rf"\bFROM {table}\b", lambda _: f"FROM ({query}) AS {table}", statement)
     return statement
 
 
