@@ -83,20 +83,32 @@ def catalog_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vm_inventory(spark: SparkSession, root: str, cloud: str = "all", vm_type: str = "all") -> DataFrame:
-    """The VM list: every workspace of the captured status listings, typed batch
-    or interactive, with its image and state, filtered by cloud and type."""
+    """The VM list: every reported VM, typed batch or interactive, with its image
+    and state, filtered by cloud and type."""
+    tables = [read_table(spark, root, t) for t in ("workspaces", "vm_listings", "launches", "cloud_status")]
+    return I.vm_inventory(*tables, cloud=cloud, vm_type=vm_type)
+
+
+def captured_vm_list(spark: SparkSession, root: str, cloud: str = "all", vm_type: str = "all") -> DataFrame:
+    """The VM list as captured status listings and launch logs show it."""
     lines = read_table(spark, root, "capture_lines")
-    return I.vm_inventory(CP.workspace_blocks(lines), read_table(spark, root, "vm_listings"),
-                          CP.launch_history(lines), read_table(spark, root, "cloud_status"),
-                          cloud=cloud, vm_type=vm_type)
+    return I.captured_vm_list(CP.workspace_blocks(lines), read_table(spark, root, "vm_listings"),
+                              CP.launch_history(lines), read_table(spark, root, "cloud_status"),
+                              cloud=cloud, vm_type=vm_type)
+
+
+def launch_audit(spark: SparkSession, root: str, url_style: str = "path") -> DataFrame:
+    """Effective settings and first error of every VM launch request."""
+    tables = ("launch_requests", "launch_defaults", "images", "cloud_status", "credentials")
+    return L.launch_audit(*[read_table(spark, root, t) for t in tables], url_style=url_style)
 
 
-def launch_audit(spark: SparkSession, root: str, owner: str | None = None,
-                 url_style: str = "path") -> DataFrame:
-    """Effective settings and first error of every captured VM launch request."""
+def launch_log_audit(spark: SparkSession, root: str, owner: str | None = None,
+                     url_style: str = "path") -> DataFrame:
+    """Effective settings and first error of every VM launch in captured launch logs."""
     lines = read_table(spark, root, "capture_lines")
-    return L.launch_audit(L.launch_requests(lines), read_table(spark, root, "cloud_status"),
-                          read_table(spark, root, "credentials"), owner=owner, url_style=url_style)
+    return L.launch_log_audit(L.launch_requests(lines), read_table(spark, root, "cloud_status"),
+                              read_table(spark, root, "credentials"), owner=owner, url_style=url_style)
 
 
 def removal_reasons_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -65,6 +65,24 @@ CAPTURE_LINES = _struct(
     ("line_no", L), ("line", S),
 )
 
+LAUNCH_REQUESTS = _struct(
+    ("request_id", L), ("requested_ts", TS), ("owner", S), ("image_name", S), ("cloud", S), ("image_url", S),
+    ("cpus", L), ("ram_mb", L), ("boot_device", S), ("ssh_user", S), ("key_path", S), ("https_proxy", S),
+)
+
+LAUNCH_DEFAULTS = _struct(
+    ("scope", S), ("scope_key", S), ("cloud", S), ("image_url", S), ("cpus", L), ("ram_mb", L),
+    ("boot_device", S), ("ssh_user", S), ("key_path", S), ("https_proxy", S),
+)
+
+IMAGES = _struct(("image_name", S), ("url1", S), ("url2", S))
+
+WORKSPACES = _struct(
+    ("cloud", S), ("snapshot_ts", TS), ("vm_id", S), ("hostname", S), ("state", S), ("shutdown_ts", TS),
+)
+
+LAUNCHES = _struct(("launch_id", L), ("launched_ts", TS), ("hostname", S), ("image_url", S))
+
 METRICS = _struct(
     ("entity", S), ("ts", TS), ("name", S), ("cluster", S), ("metric_group", S),
     ("value", L), ("unit", S), ("ttl_s", L),
@@ -82,6 +100,11 @@ TABLES = {
     "accepted_hosts": ACCEPTED_HOSTS,
     "credentials": CREDENTIALS,
     "capture_lines": CAPTURE_LINES,
+    "launch_requests": LAUNCH_REQUESTS,
+    "launch_defaults": LAUNCH_DEFAULTS,
+    "images": IMAGES,
+    "workspaces": WORKSPACES,
+    "launches": LAUNCHES,
 }
 
 # Key columns shared by most fleet tables: a collection round of one cloud,

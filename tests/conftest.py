@@ -12,7 +12,7 @@ from fleetlens.session import build_session
 
 TABLE_NAMES = ["host_rounds", "proc_snapshots", "sandbox_files", "tx_counters", "profile_lines",
                "vm_listings", "queue_jobs", "cloud_status", "accepted_hosts", "credentials",
-               "capture_lines"]
+               "capture_lines", "launch_requests", "launch_defaults", "images", "workspaces", "launches"]
 
 
 def data_dir(name: str) -> str:

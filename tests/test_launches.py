@@ -11,7 +11,8 @@ import pytest
 
 from fleetlens.operators import inventory as INV
 from fleetlens.operators import launches as L
-from fleetlens.schemas import CAPTURE_LINES, CLOUD_STATUS, CREDENTIALS, VM_LISTINGS
+from fleetlens.schemas import (CAPTURE_LINES, CLOUD_STATUS, CREDENTIALS, IMAGES, LAUNCH_DEFAULTS, LAUNCH_REQUESTS,
+                               LAUNCHES, VM_LISTINGS, WORKSPACES)
 from fleetlens.sources import captures as CP
 
 T0 = dt.datetime(2026, 3, 6, 12, 0)
@@ -58,7 +59,7 @@ def tables(spark):
 
 def test_launch_audit_rules(tables):
     lines, cloud_status, credentials, _ = tables
-    audit = L.launch_audit(L.launch_requests(lines), cloud_status, credentials, owner="u")
+    audit = L.launch_log_audit(L.launch_requests(lines), cloud_status, credentials, owner="u")
     got = {(r["capture_id"], r["line_no"]): r for r in audit.collect()}
     first = got[(1, 1)]
     assert first["image_url"] == "https://repo.example/images/kvm/belle.img"
@@ -76,7 +77,7 @@ def test_launch_audit_rules(tables):
 
 def test_no_credential_error_without_an_owner(tables):
     lines, cloud_status, credentials, _ = tables
-    audit = L.launch_audit(L.launch_requests(lines), cloud_status, credentials)
+    audit = L.launch_log_audit(L.launch_requests(lines), cloud_status, credentials)
     assert {(r["credential_left_s"], r["error"]) for r in audit.collect() if r["image_url"] and "belle" in r["image_url"]} == {(None, None)}
 
 
@@ -88,21 +89,21 @@ def test_query_style_marks_images_for_both_hypervisors(spark, tables):
     images = spark.createDataFrame([("any", "http://repo.example/a.img", None, "kvm,xen"),
                                     ("kvm-only", "http://repo.example/k.img", None, "kvm")],
                                    "image_name string, url1 string, url2 string, hypervisors string")
-    audit = L.launch_audit(L.launch_requests(lines), cloud_status, credentials, url_style="query", images=images)
+    audit = L.launch_log_audit(L.launch_requests(lines), cloud_status, credentials, url_style="query", images=images)
     assert {r["line_no"]: r["image_url"] for r in audit.collect()} == {
         0: "http://repo.example/a.img?hypervisor=kvm", 1: "http://repo.example/k.img"}
 
 
 def test_launch_audit_user_defaults(tables):
     lines, cloud_status, credentials, _ = tables
-    audit = L.launch_audit(L.launch_requests(lines), cloud_status, credentials,
+    audit = L.launch_log_audit(L.launch_requests(lines), cloud_status, credentials,
                            user_defaults={"ssh_user": "alice", "boot_device": "sda1", "https_proxy": "/tmp/p"}, owner="u")
     first = [r for r in audit.collect() if (r["capture_id"], r["line_no"]) == (1, 1)][0]
     assert first["key_path"] == "/home/alice/.ssh/authorized_keys"
     assert (first["boot_device"], first["blank_device"]) == ("sda1", "sda2")
     assert first["error"] is None
     with pytest.raises(ValueError):
-        L.launch_audit(L.launch_requests(lines), cloud_status, credentials, user_defaults={"colour": "red"})
+        L.launch_log_audit(L.launch_requests(lines), cloud_status, credentials, user_defaults={"colour": "red"})
 
 
 def test_launch_history_latest_launch_per_hostname(tables):
@@ -113,16 +114,16 @@ def test_launch_history_latest_launch_per_hostname(tables):
 
 def test_vm_inventory_types_images_and_filters(tables):
     lines, cloud_status, _, listings = tables
-    inventory = INV.vm_inventory(CP.workspace_blocks(lines), listings, CP.launch_history(lines), cloud_status)
+    inventory = INV.captured_vm_list(CP.workspace_blocks(lines), listings, CP.launch_history(lines), cloud_status)
     got = {r["key"]: (r["is_batch"], r["image"], r["state"], r["shutdown_ts"]) for r in inventory.collect()}
     assert got == {
         "vela-1-3": (False, "belle.img", "Running", dt.datetime(2026, 3, 6, 10, 0)),
         "vela-1-4": (True, "batch-img", "Propagating", dt.datetime(2026, 3, 6, 11, 0)),
     }
-    only_batch = INV.vm_inventory(CP.workspace_blocks(lines), listings, CP.launch_history(lines), cloud_status,
+    only_batch = INV.captured_vm_list(CP.workspace_blocks(lines), listings, CP.launch_history(lines), cloud_status,
                                   cloud="VELA-1", vm_type="batch")
     assert [r["key"] for r in only_batch.collect()] == ["vela-1-4"]
-    nothing = INV.vm_inventory(CP.workspace_blocks(lines), listings, CP.launch_history(lines), cloud_status,
+    nothing = INV.captured_vm_list(CP.workspace_blocks(lines), listings, CP.launch_history(lines), cloud_status,
                                cloud="orion-1")
     assert nothing.count() == 0
 
@@ -140,6 +141,67 @@ def test_named_images_resolve_through_the_catalogue(spark, tables):
         ("atlas-base", "http://repo.example/atlas.img", None),
     ], "image_name string, url1 string, url2 string")
     got = {r["line_no"]: (r["image_url"], r["error"]) for r in
-           L.launch_audit(L.launch_requests(lines), cloud_status, credentials, images=images).collect()}
+           L.launch_log_audit(L.launch_requests(lines), cloud_status, credentials, images=images).collect()}
     assert got == {1: ("http://mirror.example/belle.img", None), 2: ("http://repo.example/atlas.img", None),
                    3: (None, "unknown_image")}
+
+
+def test_each_setting_comes_from_the_first_layer_that_has_it(spark, tables):
+    _, cloud_status, credentials, _ = tables
+    none = (None,) * 8
+
+    def request(n, owner="u", image=None, at=0.0, **own):
+        names = ["cloud", "image_url", "cpus", "ram_mb", "boot_device", "ssh_user", "key_path", "https_proxy"]
+        return (n, ts(at), owner, image, *[own.get(c) for c in names])
+
+    requests = spark.createDataFrame([
+        request(1, cloud="Vela-1", image_url="http://x/own.img", cpus=9, boot_device="sda1", ssh_user="root", key_path=""),
+        request(1, cloud="Vela-1", image_url="http://x/own.img", cpus=9, boot_device="sda1", ssh_user="root", key_path=""),
+        request(2), request(3, owner="stranger"), request(4, image="named", https_proxy="/tmp/p"),
+        request(5, image="no-url"), request(6, image="absent"), request(7, cloud="nowhere"),
+        request(8, cloud="vela-1", image="named"), request(9, cloud="vela-1", image="named", at=-8), request(10, at=-60)], LAUNCH_REQUESTS)
+    defaults = spark.createDataFrame([
+        ("user", "u", None, "http://x/__hypervisor__/user.img", None, 11, *none[:4]),
+        ("cloud", "vela-1", None, "http://x/cloud.img", 22, 22, None, "ops", None, None),
+        ("system", "", "vela-1", "http://x/system.img", 33, 33, None, "root", "/keys", "")], LAUNCH_DEFAULTS)
+    images = spark.createDataFrame([("named", "http://x/1.img", "https://x/2.img"), ("no-url", None, None)], IMAGES)
+    got = {r["request_id"]: r for r in L.launch_audit(requests, defaults, images, cloud_status, credentials).collect()}
+    assert len(got) == 10
+
+    def shown(n, *names):
+        return tuple(got[n][c] for c in names)
+
+    assert shown(1, "cloud", "image_url", "cpus", "ram_mb", "ssh_user", "boot_device", "blank_device", "key_path", "error") == (
+        "Vela-1", "http://x/own.img", 9, 11, "root", "sda1", "sda2", "/keys", None)
+    # User, cloud and system defaults in turn.
+    assert shown(2, "cloud", "image_url", "cpus", "ram_mb", "ssh_user", "boot_device", "key_path") == (
+        "vela-1", "http://x/kvm/user.img", 22, 11, "ops", "hda", "/keys")
+    assert shown(3, "image_url", "ram_mb", "credential_left_s") == ("http://x/cloud.img", 22, None)
+    assert shown(4, "image_url", "error") == ("https://x/2.img", None)
+    assert [got[n]["error"] for n in (5, 6, 7, 8)] == ["unknown_image", "unknown_image", "unknown_cloud", "needs_credential"]
+    # The catalog is as of the request, and so is the credential: 200 s left two minutes before.
+    assert shown(9, "credential_left_s", "error") == (200 - 120, "unknown_cloud") and got[10]["error"] == "unknown_cloud"
+    bare = spark.createDataFrame([], LAUNCH_DEFAULTS)
+    alone = {r["request_id"]: r for r in L.launch_audit(requests, bare, images, cloud_status, credentials).collect()}
+    assert alone[2]["error"] == "missing_input" and (alone[2]["cpus"], alone[2]["ram_mb"]) == (1, 1024)
+
+
+def test_vm_list_shows_each_image_in_its_time(spark, tables):
+    cloud_status, listings = tables[1], tables[3]
+    workspaces = spark.createDataFrame([
+        ("vela-1", ts(0), "uuid-4", "batch-host", "Running", None), ("vela-1", ts(0), "uuid-4", "batch-host", "Running", None),
+        ("vela-1", ts(0), "w-1", "desk", "Running", ts(90)), ("vela-1", ts(10), "w-1", "desk", "Paused", None),
+        ("vela-1", ts(20), "uuid-4", "batch-host", "Running", None), ("lyra-2", ts(0), "w-2", "desk", "Running", None),
+        ("vela-1", ts(-4), "w-3", "unlogged", "Running", None), ("vela-1", ts(-9), "w-3", "unlogged", "Running", None)], WORKSPACES)
+    launches = spark.createDataFrame([
+        (1, ts(-30), "desk", "http://x/old.img"), (2, ts(5), "desk", "http://x/a/tie.img"), (3, ts(5), "desk", "http://x/new.img"),
+        (4, ts(60), "desk", "http://x/later.img"), (5, ts(-30), None, "http://x/failed.img")], LAUNCHES)
+    got = {(r["key"], r["snapshot_ts"]): (r["is_batch"], r["state"], r["image"])
+           for r in INV.vm_inventory(workspaces, listings, launches, cloud_status).collect()}
+    # lyra-2 is unavailable, and vela-1 has no catalog yet nine minutes before.
+    assert got == {
+        ("vela-1-uuid-4", ts(0)): (True, "Running", "batch-img"), ("vela-1-w-1", ts(0)): (False, "Running", "old.img"),
+        ("vela-1-w-1", ts(10)): (False, "Paused", "new.img"), ("vela-1-uuid-4", ts(20)): (False, "Running", None),
+        ("vela-1-w-3", ts(-4)): (False, "Running", None)}
+    batch = INV.vm_inventory(workspaces, listings, launches, cloud_status, cloud="VELA-1", vm_type="batch")
+    assert [r["vm_id"] for r in batch.collect()] == ["uuid-4"]
