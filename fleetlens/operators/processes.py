@@ -1,9 +1,9 @@
-"""Process snapshots: tagging, per-host counts and process-tree walks.
+"""Process snapshots: tagging, per-host counts and pilot walks.
 
-Counts need pilots and payloads only, so other processes are dropped at the
-scan. Pilot walks gather the processes of a host round, and only of host rounds
-that have a pilot: a machine that runs none, such as a head node with a large
-process table, is never gathered.
+All of them work on narrow facts about each process, so whole commands never
+cross the network. A pilot's walk down its first children is a chain of joins
+with a table of first children: a machine's process table is never gathered,
+however crowded it is.
 """
 
 from __future__ import annotations
@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from fleetlens.functions import first_argument_dir, is_payload, is_pilot
 from fleetlens.operators.hosts import listed_hosts
 from fleetlens.schemas import HOST
+from fleetlens.session import stored
 
 # Text a payload command contains in the pilot walk and the stall audit.
 WALK_PAYLOAD_TEXT = "basf2"
 # A pilot's sandbox is named by the first argument of its child whose command contains this.
 SANDBOX_CHILD_TEXT = "condor"
+# Moves of a pilot walk in one pass; most pilots arrive in three.
+MOVES = 4
 
 
 def distinct_processes(proc_snapshots: DataFrame) -> DataFrame:
@@ -37,59 +40,17 @@ def classify_processes(proc_snapshots: DataFrame,
     )
 
 
-def _first_per(sorted_items: Column, field: str) -> Column:
-    """Items of an array sorted by ``field`` first, keeping the first item of each ``field`` value."""
-    return F.filter(sorted_items, lambda x, i: (i == 0) | (F.get(sorted_items, i - 1)[field] != x[field]))
+def process_facts(proc_snapshots: DataFrame) -> DataFrame:
+    """What the metrics need to know of each process, without its command.
 
-
-def host_processes(proc_snapshots: DataFrame, profile: str | Column = "belle_metrics") -> DataFrame:
-    """One row per host round with processes: counts, payload owners and the
-    maps the pilot walk reads.
-
-    * ``payloads``, ``pilots``: distinct processes tagged so;
-    * ``payload_owners``: owners of payload processes;
-    * ``first_child``: parent pid -> its child with the lowest pid;
-    * ``sandboxes``: parent pid -> directory of the first argument of its
-      lowest-pid child whose command contains 'condor';
-    * ``stops``: pids whose command contains the payload text of the walk;
-    * ``pilot_pids``: pids of pilots.
-
-    The flags are computed at the scan, so the shuffle carries a few small
-    fields per process instead of whole commands. One shuffle by (cloud,
-    snapshot_ts, ip): the per-host set of process facts is built as a partial
-    aggregate on the map side, which also drops repeated captures there, so
-    even a row copied millions of times crosses the network once per map
-    task. Everything else is derived from the sorted set inside the JVM. A
-    set is one machine's process table at one time.
+    ``stops_walk`` marks commands with the payload text of the walk. ``names_sandbox``
+    marks those that contain 'condor'; ``sandbox`` is the directory of their first argument.
     """
-    payload = is_payload(profile, "cmd")
-    has_condor = F.col("cmd").contains(SANDBOX_CHILD_TEXT)
-    fact = F.struct(
-        F.col("ppid").alias("ppid"), F.col("pid").alias("pid"),
-        is_pilot("cmd").alias("is_pilot"), payload.alias("is_payload"),
-        F.when(payload, F.col("owner")).alias("payload_owner"),
-        F.trim("cmd").contains(WALK_PAYLOAD_TEXT).alias("walk_stop"),
-        has_condor.alias("has_condor"),
-        F.when(has_condor, first_argument_dir("cmd")).alias("condor_dir"))
-    procs = (proc_snapshots.groupBy(*HOST).agg(F.array_sort(F.collect_set(fact)).alias("procs"))
-             .select(*HOST, "procs", F.filter("procs", lambda x: x["has_condor"]).alias("condor")))
-    p = F.col("procs")
-
-    def pids(flag: str) -> Column:
-        return F.transform(F.filter(p, lambda x: x[flag]), lambda x: x["pid"])
-
-    return procs.select(
-        *HOST,
-        F.size(F.filter(p, lambda x: x["is_payload"])).cast("long").alias("payloads"),
-        F.size(F.filter(p, lambda x: x["is_pilot"])).cast("long").alias("pilots"),
-        F.array_distinct(F.filter(F.transform(p, lambda x: x["payload_owner"]), lambda o: o.isNotNull()))
-        .alias("payload_owners"),
-        F.map_from_entries(F.transform(_first_per(p, "ppid"),
-                                       lambda x: F.struct(x["ppid"], x["pid"]))).alias("first_child"),
-        F.map_from_entries(F.transform(_first_per(F.col("condor"), "ppid"),
-                                       lambda x: F.struct(x["ppid"], x["condor_dir"]))).alias("sandboxes"),
-        pids("walk_stop").alias("stops"),
-        pids("is_pilot").alias("pilot_pids"))
+    names_sandbox = F.col("cmd").contains(SANDBOX_CHILD_TEXT)
+    return proc_snapshots.select(
+        *HOST, "pid", "ppid", is_pilot("cmd").alias("is_pilot"), is_payload("belle_metrics", "cmd").alias("is_payload"),
+        F.trim("cmd").contains(WALK_PAYLOAD_TEXT).alias("stops_walk"), names_sandbox.alias("names_sandbox"),
+        F.when(names_sandbox, first_argument_dir("cmd")).alias("sandbox"))
 
 
 def process_counts(proc_snapshots: DataFrame, profile: str | Column = "belle_metrics") -> DataFrame:
@@ -100,16 +61,13 @@ def process_counts(proc_snapshots: DataFrame, profile: str | Column = "belle_met
     """
     tagged = proc_snapshots.select(*HOST, "pid", "owner", is_pilot("cmd").alias("is_pilot"),
                                    is_payload(profile, "cmd").alias("is_payload"))
-    tagged = tagged.filter(F.col("is_pilot") | F.col("is_payload")).distinct()
-    return tagged.groupBy(*HOST).agg(
-        F.count_if("is_payload").alias("payloads"), F.count_if("is_pilot").alias("pilots"),
-        F.collect_set(F.when(F.col("is_payload"), F.col("owner"))).alias("payload_owners"))
+    return _tagged_counts(tagged, F.collect_set(F.when(F.col("is_payload"), F.col("owner"))).alias("payload_owners"))
 
 
-def on_pilot_hosts(proc_snapshots: DataFrame) -> DataFrame:
-    """Processes of the host rounds that have a pilot."""
-    pilots = proc_snapshots.filter(is_pilot("cmd")).select(*HOST).distinct()
-    return proc_snapshots.join(pilots, HOST, "left_semi")
+def _tagged_counts(tagged: DataFrame, *more: Column) -> DataFrame:
+    tagged = tagged.filter(F.col("is_pilot") | F.col("is_payload")).distinct()
+    return tagged.groupBy(*HOST).agg(
+        F.count_if("is_payload").alias("payloads"), F.count_if("is_pilot").alias("pilots"), *more)
 
 
 def host_counts(host_rounds: DataFrame, proc_snapshots: DataFrame,
@@ -119,8 +77,16 @@ def host_counts(host_rounds: DataFrame, proc_snapshots: DataFrame,
     A host that answered with no processes counts 0; a host that did not
     answer has NULL counts, so silent and empty hosts stay apart.
     """
+    return _listed_counts(host_rounds, process_counts(proc_snapshots, profile).drop("payload_owners"))
+
+
+def fact_counts(host_rounds: DataFrame, facts: DataFrame) -> DataFrame:
+    """``host_counts`` under the metrics profile, from ``process_facts``."""
+    return _listed_counts(host_rounds, _tagged_counts(facts.select(*HOST, "pid", "is_pilot", "is_payload")))
+
+
+def _listed_counts(host_rounds: DataFrame, counts: DataFrame) -> DataFrame:
     hosts = listed_hosts(host_rounds)
-    counts = process_counts(proc_snapshots, profile).drop("payload_owners")
     reach = F.col("reachable")
     return hosts.join(counts, HOST, "left").select(
         *HOST, "pos", "reachable",
@@ -130,52 +96,51 @@ def host_counts(host_rounds: DataFrame, proc_snapshots: DataFrame,
     )
 
 
-def pilot_walks(host_procs: DataFrame, max_depth: int = 32) -> DataFrame:
+def pilot_walks(facts: DataFrame, max_depth: int = 32) -> DataFrame:
     """Walk each pilot down its first child until a payload or a leaf.
 
-    ``host_procs`` is ``host_processes``. A walk stops at a process whose
-    command contains the payload text or that has no child, after at most
-    ``max_depth`` moves; ``hit_cap`` marks walks stopped only by the cap.
-    The walk is a fold over the host's first-child map inside the JVM: no
-    join per tree level. ``sandbox`` is the pilot's sandbox directory.
+    ``facts`` is ``process_facts``. A walk stops at a process whose command
+    contains the payload text or that has no child, after at most ``max_depth``
+    moves; ``hit_cap`` marks walks stopped only by the cap. ``sandbox`` is the
+    directory that the pilot's first child to name one names.
+
+    All pilots move together. A pass makes MOVES moves with one shuffled table of
+    first children and stores where the pilots are; only those that are still on
+    their way take part in the next pass.
     """
-    fc, stops_at = F.col("first_child"), F.col("stops")
-
-    def stops(pid: Column) -> Column:
-        return F.array_contains(stops_at, pid) | ~F.map_contains_key(fc, pid)
-
-    def step(acc: Column, _: Column) -> Column:
-        cur, depth, done = acc["cur"], acc["depth"], acc["done"]
-        return F.when(done | stops(cur), F.struct(cur.alias("cur"), depth.alias("depth"),
-                                                    F.lit(True).alias("done"))
-                      ).otherwise(F.struct(F.element_at(fc, cur).alias("cur"),
-                                           (depth + 1).alias("depth"),
-                                           F.lit(False).alias("done")))
-
-    moves = F.sequence(F.lit(1), F.lit(max_depth)) if max_depth >= 1 else F.array().cast("array<int>")
-
-    def walk(pilot: Column) -> Column:
-        start = F.struct(pilot.alias("cur"), F.lit(0).cast("long").alias("depth"),
-                         F.lit(False).alias("done"))
-        return F.struct(pilot.alias("pilot_pid"), F.aggregate(moves, start, step).alias("end"))
-
-    # The fold runs once per pilot inside the lambda; its fields are read after
-    # the explode, where reading them is free. explode_outer adds no inferred
-    # filter that would run every walk a second time.
-    end = F.col("w.end")
-    return (host_procs.filter(F.size("pilot_pids") > 0)
-            .select(*HOST, "first_child", "stops", "sandboxes",
-                    F.explode_outer(F.transform("pilot_pids", walk)).alias("w"))
-            .filter(F.col("w").isNotNull())
-            .select(*HOST, "w.pilot_pid", end["cur"].alias("leaf_pid"), end["depth"].alias("depth"),
-                    F.array_contains(stops_at, end["cur"]).alias("has_payload"),
-                    (~(end["done"] | stops(end["cur"]))).alias("hit_cap"),
-                    F.try_element_at(F.col("sandboxes"), F.col("w.pilot_pid")).alias("sandbox")))
+    children = facts.groupBy(*HOST, F.col("ppid").alias("leaf_pid")).agg(
+        F.min(F.struct("pid", "stops_walk")).alias("child"),
+        F.min(F.when(F.col("names_sandbox"), F.struct("pid", "sandbox"))).alias("named"))
+    child, has_payload = F.col("child"), F.col("has_payload")
+    more = ~has_payload & child.isNotNull()
+    moves = more & (F.col("depth") < max_depth)
+
+    def move(pilots: DataFrame) -> DataFrame:
+        return pilots.join(children, [*HOST, "leaf_pid"], "left").select(
+            *HOST, "pilot_pid", F.when(moves, child["pid"]).otherwise(F.col("leaf_pid")).alias("leaf_pid"),
+            (F.col("depth") + moves.cast("long")).alias("depth"),
+            F.when(moves, child["stops_walk"]).otherwise(has_payload).alias("has_payload"), (more & ~moves).alias("hit_cap"),
+            F.when(F.col("leaf_pid") == F.col("pilot_pid"), F.col("named.sandbox")).otherwise(F.col("sandbox")).alias("sandbox"),
+            moves.alias("moving"))
+
+    pilots = facts.filter("is_pilot").select(*HOST, "pid", "stops_walk").distinct().select(
+        *HOST, F.col("pid").alias("pilot_pid"), F.col("pid").alias("leaf_pid"), F.lit(0).cast("long").alias("depth"),
+        F.col("stops_walk").alias("has_payload"), F.lit(None).cast("string").alias("sandbox"))
+    arrived = None
+    while True:
+        for _ in range(MOVES):
+            pilots = move(pilots)
+        pilots = stored(pilots, "pilot_walks")
+        there = pilots.filter("not moving").drop("moving")
+        arrived = there if arrived is None else arrived.unionByName(there)
+        pilots = pilots.filter("moving").drop("moving", "hit_cap")
+        if pilots.isEmpty():
+            return arrived
 
 
 def pilot_leaves(proc_snapshots: DataFrame, max_depth: int = 32) -> DataFrame:
     """End of each pilot's first-child walk, per host round."""
-    return pilot_walks(host_processes(on_pilot_hosts(proc_snapshots)), max_depth).drop("sandbox")
+    return pilot_walks(process_facts(proc_snapshots), max_depth).drop("sandbox")
 
 
 def orphan_processes(proc_snapshots: DataFrame) -> DataFrame:

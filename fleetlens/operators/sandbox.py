@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.processes import host_counts, host_processes, on_pilot_hosts, pilot_walks
+from fleetlens.operators.processes import fact_counts, pilot_walks, process_facts
 from fleetlens.schemas import HOST
 
 FILE_COLUMNS = ["cloud", "snapshot_ts", "ip", "sandbox", "pilot_dir", "kind", "job_id",
@@ -83,7 +83,12 @@ def pilot_idle_age(proc_snapshots: DataFrame, sandbox_files: DataFrame,
     newest work file gives the age, and with no job description the newest
     pilot log does. Times are truncated to the minute; nothing found is 0.
     """
-    idle = pilot_walks(host_processes(on_pilot_hosts(proc_snapshots)), max_depth).filter(~F.col("has_payload"))
+    return idle_ages(process_facts(proc_snapshots), sandbox_files, max_depth)
+
+
+def idle_ages(facts: DataFrame, sandbox_files: DataFrame, max_depth: int = 32) -> DataFrame:
+    """``pilot_idle_age`` from ``process_facts``."""
+    idle = pilot_walks(facts, max_depth).filter(~F.col("has_payload"))
     activity = sandbox_activity(sandbox_files)
     joined = idle.join(activity, HOST + ["sandbox"], "left")
     idle_s = (F.when(F.col("has_jdl"), F.coalesce(_age_s(F.col("work_mtime")), F.lit(0)))
@@ -93,17 +98,19 @@ def pilot_idle_age(proc_snapshots: DataFrame, sandbox_files: DataFrame,
                          idle_s.cast("long").alias("idle_s"))
 
 
-def host_idle_max(host_rounds: DataFrame, proc_snapshots: DataFrame, sandbox_files: DataFrame,
-                  counts: DataFrame | None = None) -> DataFrame:
+def host_idle_max(host_rounds: DataFrame, proc_snapshots: DataFrame, sandbox_files: DataFrame) -> DataFrame:
     """Per answered host round, the longest pilot idle age, at least 0.
 
     It is 0 when every pilot runs a payload under the metrics profile, which
     is also when no pilot needs walking.
     """
-    if counts is None:
-        counts = host_counts(host_rounds, proc_snapshots, "belle_metrics")
-    ages = (pilot_idle_age(proc_snapshots, sandbox_files)
-            .groupBy(*HOST).agg(F.max("idle_s").alias("max_idle")))
+    facts = process_facts(proc_snapshots)
+    return longest_idle(fact_counts(host_rounds, facts), facts, sandbox_files)
+
+
+def longest_idle(counts: DataFrame, facts: DataFrame, sandbox_files: DataFrame) -> DataFrame:
+    """``host_idle_max`` from the host counts and ``process_facts``."""
+    ages = idle_ages(facts, sandbox_files).groupBy(*HOST).agg(F.max("idle_s").alias("max_idle"))
     answered = counts.filter(F.col("reachable"))
     return answered.join(ages, HOST, "left").select(
         *HOST,

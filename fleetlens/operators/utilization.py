@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import int_div, pct
-from fleetlens.operators.processes import host_counts
-from fleetlens.operators.sandbox import filler_jobs, host_idle_max
+from fleetlens.operators.processes import fact_counts, process_facts
+from fleetlens.operators.sandbox import filler_jobs, longest_idle
 from fleetlens.schemas import HOST, ROUND
 
 FIGURES = ["payload_jobs", "filler_jobs", "all_jobs", "cpus", "vms", "payload_ratio",
@@ -21,9 +21,14 @@ def host_summary(host_rounds: DataFrame, proc_snapshots: DataFrame,
     Reachable hosts get 0 for missing values; silent hosts keep NULLs. All
     parts are keyed by host round and joined on it.
     """
-    counts = host_counts(host_rounds, proc_snapshots, "belle_metrics")
+    return summary_of_facts(host_rounds, process_facts(proc_snapshots), sandbox_files)
+
+
+def summary_of_facts(host_rounds: DataFrame, facts: DataFrame, sandbox_files: DataFrame) -> DataFrame:
+    """``host_summary`` from ``process_facts``."""
+    counts = fact_counts(host_rounds, facts)
     fillers = filler_jobs(sandbox_files)
-    idle = host_idle_max(host_rounds, proc_snapshots, sandbox_files, counts=counts)
+    idle = longest_idle(counts, facts, sandbox_files)
     reach = F.col("reachable")
     return (counts.join(fillers, HOST, "left").join(idle, HOST, "left")
             .select(*HOST, "reachable", "payloads",

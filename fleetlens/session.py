@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "fleetlens",
@@ -58,6 +58,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """A table written to the shared folder and read back, which cuts the plan between steps."""
+    path = run_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def metrics_dir(spark: SparkSession, root: str) -> str:
     """The metrics table of one input folder, apart from those of other folders."""
     return f"{shared_dir(spark)}/metrics/{input_tag(root)}"

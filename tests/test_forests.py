@@ -29,7 +29,15 @@ def test_untagged_processes_reach_no_host_group(spark):
     proc = spark.createDataFrame(crowd + worker + worker, PROC_SNAPSHOTS)
     counts = processes.process_counts(proc).collect()
     assert [(r["ip"], r["payloads"], r["pilots"], r["payload_owners"]) for r in counts] == [("w", 1, 1, ["slot01"])]
-    assert {r["ip"] for r in processes.on_pilot_hosts(proc).collect()} == {"w"}
+    assert [(r["ip"], r["leaf_pid"]) for r in processes.pilot_leaves(proc).collect()] == [("w", 11)]
+
+
+def test_long_walks_take_several_passes_and_stop_exactly_at_the_cap(spark):
+    chain = [("c", AT, "h", i, i - 1, "u", "condor_starter" if i in (1, 90) else "x") for i in range(1, 100)]
+    proc = spark.createDataFrame(chain, PROC_SNAPSHOTS)
+    for cap in (0, 1, 4, 5, 32):
+        ends = {r["pilot_pid"]: (r["leaf_pid"], r["depth"], r["hit_cap"]) for r in processes.pilot_leaves(proc, cap).collect()}
+        assert ends == {1: (1 + cap, cap, True), 90: (min(90 + cap, 99), min(cap, 9), cap < 9)}
 
 
 def test_address_is_the_text_after_the_first_equals_sign(spark):
