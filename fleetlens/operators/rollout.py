@@ -7,7 +7,9 @@ row per host, so a round's hosts are all that one window task holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.asof import last_value, running_sum
@@ -28,25 +30,39 @@ ACTIONS = {
 }
 
 
-def feature_status(host_rounds: DataFrame, profile_lines: DataFrame) -> DataFrame:
-    """Lines turning each feature on or off, per listed host and profile capture.
+def _marked(profile_lines: DataFrame, features: Mapping[str, str]) -> DataFrame:
+    """Lines that turn features on or off, counted per host and feature that has any.
 
-    Counts are NULL for a host with no profile lines in that capture. Lines
-    are matched as captured: no blanks are trimmed, case counts.
+    Beginnings of a line as long as some marker are looked up among the markers,
+    so the cost follows the number of different marker lengths.
     """
-    lines = profile_lines.dropDuplicates(HOST + ["line_no"])
+    markers = profile_lines.sparkSession.createDataFrame(list(features.items()), "feature string, marker string")
+    lengths = F.array(*[F.lit(n) for n in sorted({len(m) for m in features.values()})])
+
+    def beginnings(text: Column, on: bool) -> Column:
+        fitting = F.filter(lengths, lambda n: n <= F.length(text))
+        return F.transform(fitting, lambda n: F.struct(F.substring(text, F.lit(1), n).alias("marker"), F.lit(on).alias("on")))
+
     line = F.col("line")
-    aggs = []
-    for feat, marker in FEATURES.items():
-        aggs.append(F.count_if(line.startswith(marker)).alias(f"{feat}_on"))
-        aggs.append(F.count_if(line.startswith("#" + marker)).alias(f"{feat}_off"))
-    counts = lines.groupBy(*HOST).agg(*aggs)
-    captures = lines.select("snapshot_ts").distinct()
-    hosts = listed_hosts(host_rounds).join(captures, "snapshot_ts", "left_semi").select(*HOST, "pos")
-    wide = hosts.join(counts, HOST, "left")
-    stack = ", ".join(f"'{f}', `{f}_on`, `{f}_off`" for f in FEATURES)
-    return wide.select(*HOST, "pos", F.expr(
-        f"stack({len(FEATURES)}, {stack}) AS (feature, on_lines, off_lines)"))
+    off = F.when(line.startswith("#"), beginnings(F.substring(line, 2, 1 << 30), False))
+    found = profile_lines.select(*HOST, "line_no", F.inline(F.concat(beginnings(line, True), F.coalesce(off, F.array()))))
+    return (found.join(F.broadcast(markers), "marker").distinct().groupBy(*HOST, "feature")
+            .agg(F.count_if("on").alias("on"), F.count_if(~F.col("on")).alias("off")))
+
+
+def feature_status(host_rounds: DataFrame, profile_lines: DataFrame, features: Mapping[str, str] = FEATURES) -> DataFrame:
+    """Lines turning each feature on or off, per listed host and profile capture.
+
+    ``features`` maps any number of feature names to their markers. Counts are
+    NULL for a host with no profile lines in that capture. Lines are matched as
+    captured: no blanks are trimmed, case counts.
+    """
+    captured = profile_lines.select(*HOST, F.lit(0).cast("long").alias("none")).distinct()
+    captures = profile_lines.select("snapshot_ts").distinct()
+    hosts = listed_hosts(host_rounds).join(captures, "snapshot_ts", "left_semi").select(*HOST, "pos").join(captured, HOST, "left")
+    each = hosts.withColumn("feature", F.explode(F.array(*[F.lit(f) for f in features])))
+    return each.join(_marked(profile_lines, features), [*HOST, "feature"], "left").select(
+        *HOST, "pos", "feature", F.coalesce("on", "none").alias("on_lines"), F.coalesce("off", "none").alias("off_lines"))
 
 
 # Hosts of a cloud round are counted per block of this many list positions,

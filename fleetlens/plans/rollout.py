@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,12 @@ from fleetlens.operators.hosts import listed_hosts
 from fleetlens.sources import read_table
 
 
-def feature_status(spark: SparkSession, root: str) -> DataFrame:
-    """Lines enabling or disabling each feature per host and profile capture."""
-    return R.feature_status(read_table(spark, root, "host_rounds"), read_table(spark, root, "profile_lines"))
+def feature_status(spark: SparkSession, root: str, features: Mapping[str, str] = R.FEATURES) -> DataFrame:
+    """Lines enabling or disabling each feature per host and profile capture.
+
+    ``features`` maps feature names to the text that their profile lines start with.
+    """
+    return R.feature_status(read_table(spark, root, "host_rounds"), read_table(spark, root, "profile_lines"), features)
 
 
 def rollout_plan(spark: SparkSession, root: str, action: str = "mount", quantity: int = 20) -> DataFrame:
@@ -41,14 +46,14 @@ def rollout_preview(spark: SparkSession, root: str, action: str = "mount", quant
     return R.rollout_preview(rollout_plan(spark, root, action, quantity), lines, action)
 
 
-def feature_coverage(spark: SparkSession, root: str) -> DataFrame:
+def feature_coverage(spark: SparkSession, root: str, features: Mapping[str, str] = R.FEATURES) -> DataFrame:
     """Hosts with each feature on, off or absent per capture."""
-    return R.feature_coverage(feature_status(spark, root))
+    return R.feature_coverage(feature_status(spark, root, features))
 
 
-def profile_drift(spark: SparkSession, root: str) -> DataFrame:
+def profile_drift(spark: SparkSession, root: str, features: Mapping[str, str] = R.FEATURES) -> DataFrame:
     """Feature state changes between consecutive captures of a host."""
-    return R.profile_drift(feature_status(spark, root))
+    return R.profile_drift(feature_status(spark, root, features))
 
 
 def profile_outliers(spark: SparkSession, root: str) -> DataFrame:

@@ -37,7 +37,7 @@ DAY = "_day"
 
 # Version of the working-folder layout (staged rows, outputs, state). A job
 # never resumes from a folder written in another layout.
-LAYOUT = "v3"
+LAYOUT = "v4"
 
 
 def stream_folder(spark: SparkSession, name: str, root: str) -> str:

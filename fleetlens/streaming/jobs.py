@@ -18,7 +18,7 @@ from fleetlens.operators import utilization as U
 from fleetlens.operators.capacity import queue_depth
 from fleetlens.operators.metrics import cloud_metric_rows, egress_metric_rows
 from fleetlens.operators.network import DEFAULT_TZ, baseline_samples, egress_since
-from fleetlens.operators.processes import classify_processes
+from fleetlens.operators.processes import classify_processes, process_facts
 from fleetlens.operators.hosts import listed_hosts
 from fleetlens.schemas import HOST, ROUND
 from fleetlens.session import metrics_dir
@@ -51,8 +51,8 @@ def stream_cloud_utilization(spark: SparkSession, root: str, metrics_path: str |
                              folder: str | None = None, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Cloud figures per round from host rounds, processes and sandbox files as streams.
 
-    Host rows collected more than 10 minutes after their round are ignored.
-    Each micro-batch recomputes the rounds it touched with the batch
+    Host rows collected more than 10 minutes after their round are ignored. Of
+    each process only narrow facts are kept, not its command. Each micro-batch recomputes the rounds it touched with the batch
     operators and publishes their metric rows, so the result equals the batch
     job over the on-time host rounds, whichever micro-batch a round's host,
     process and file rows arrive in. ``max_files`` limits the files read per
@@ -61,11 +61,11 @@ def stream_cloud_utilization(spark: SparkSession, root: str, metrics_path: str |
     hosts = (read_stream(spark, root, "host_rounds", max_files).withWatermark("snapshot_ts", WATERMARK)
              .filter(_on_time("snapshot_ts", "collected_ts")))
     inputs = {"host_rounds": hosts,
-              "proc_snapshots": read_stream(spark, root, "proc_snapshots", max_files),
+              "process_facts": process_facts(read_stream(spark, root, "proc_snapshots", max_files)),
               "sandbox_files": read_stream(spark, root, "sandbox_files", max_files)}
 
     def recompute(staged: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
-        summary = U.host_summary(staged["host_rounds"], staged["proc_snapshots"], staged["sandbox_files"])
+        summary = U.summary_of_facts(staged["host_rounds"], staged["process_facts"], staged["sandbox_files"])
         return U.cloud_figures(summary)
 
     metrics = metrics_path or metrics_dir(spark, root)

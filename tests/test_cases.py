@@ -322,3 +322,17 @@ def test_readers_pin_the_session_time_zone_to_utc(spark):
         assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_own_feature_markers_by_the_hundred(spark):
+    """Also markers that begin with others, with '#', and two features of one marker."""
+    at = dt.datetime(2026, 3, 6)
+    hosts = spark.createDataFrame([("c", at, ip, i, True, 1, at) for i, ip in enumerate(["h", "bare"])], HOST_ROUNDS)
+    texts = ["export A=1", "export AB=2", "#export AB", "##export A", "# note", "exp", "export A=1", ""]
+    lines = spark.createDataFrame([("c", at, "h", i, t) for i, t in enumerate(texts)], PROFILE_LINES)
+    features = {"a": "export A", "ab": "export AB", "same": "export AB", "note": "# note"}
+    features |= {f"f{i}": "marker " + "x" * (i % 7) + str(i) for i in range(300)}
+    got = {(r["ip"], r["feature"]): (r["on_lines"], r["off_lines"]) for r in R.feature_status(hosts, lines, features).collect()}
+    assert len(got) == 2 * len(features) and all(v == (None, None) for (ip, _), v in got.items() if ip == "bare")
+    assert {f: v for (ip, f), v in got.items() if ip == "h" and v != (0, 0)} == {
+        "a": (3, 1), "ab": (1, 1), "same": (1, 1), "note": (1, 0)}
