@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import random
+import zlib
+from itertools import product
 
+import pytest
+
+from fleetlens.llm import queries
 from fleetlens.llm.sharding import cheapest_transfers, reshard
 
 
@@ -27,3 +32,52 @@ def test_shards_are_even_and_whole(spark, odd_documents, no_documents, tmp_path)
     for name, docs in (("odd", odd_documents), ("none", no_documents)):
         docs.write.parquet(str(tmp_path / name))
         assert reshard(spark, str(tmp_path / name), str(tmp_path / f"{name}-new"), 4).count() == docs.count()
+
+
+def splits(total: int, parts: int):
+    """All ways to send ``total`` units to so many shards."""
+    return [(*head, total - sum(head)) for head in product(range(total + 1), repeat=parts - 1) if sum(head) <= total]
+
+
+def test_no_other_transfers_cost_less():
+    rng = random.Random(7)
+    for _ in range(60):
+        sizes, cost = [rng.randint(0, 4) for _ in range(3)], [[rng.randint(0, 5) for _ in range(3)] for _ in range(3)]
+        room = list(rng.choice(splits(sum(sizes), 3)))
+
+        def price(sent):
+            return sum(a * c for row, costs in zip(sent, cost) for a, c in zip(row, costs))
+
+        fitting = [m for m in product(*[splits(n, 3) for n in sizes]) if [sum(col) for col in zip(*m)] == room]
+        found = cheapest_transfers(sizes, room, cost)
+        assert [sum(row) for row in found] == sizes and [sum(col) for col in zip(*found)] == room
+        assert price(found) == min(map(price, fitting))
+
+
+def test_few_bytes_move_and_own_output_stays_whole(spark, tmp_path):
+    """Files of partition folders share their names, as those that resharding writes do."""
+    rng = random.Random(8)
+    rows = [(i, "x" * rng.randint(1, 60), i % 4 if i % 10 else 0) for i in range(8000)]
+    (spark.createDataFrame(rows, "doc_id bigint, text string, part int").repartition(1, "part").write
+     .partitionBy("part").parquet(str(tmp_path / "old")))
+    first = reshard(spark, str(tmp_path / "old"), str(tmp_path / "new"), 4).select("row.*", "shard", "slot").collect()
+    assert sorted(r["doc_id"] for r in first) == list(range(8000))
+    size = {i: len(t) + 1 for i, t, _ in rows}
+    held = [sum(size[i] for i, _, p in rows if p == part) for part in range(4)]
+    moved = sum(size[r["doc_id"]] for r in first if r["shard"] != r["part"])
+    assert moved <= sum(max(0, n - sum(held) / 4) for n in held) + 4 * 61
+    again = reshard(spark, str(tmp_path / "new"), str(tmp_path / "newer"), 3, text="row.text").select("row.row.doc_id", "shard", "slot").collect()
+    assert sorted(r["doc_id"] for r in again) == list(range(8000))
+    for found, shards in ((first, 4), (again, 3)):
+        for s in range(shards):
+            assert sorted(r["slot"] for r in found if r["shard"] == s) == list(range(sum(r["shard"] == s for r in found)))
+
+
+@pytest.mark.parametrize("files", [1, 20])
+def test_digests_of_whole_tables(spark, odd_documents, tmp_path, files):
+    odd_documents.repartition(files).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.balanced_shards(spark, str(tmp_path)).collect()
+    texts = [(r["doc_id"], (r["text"] or "").encode()) for r in odd_documents.collect()]
+    assert sorted(((r["doc_id"], r["size"], r["text_crc32"]) for r in rows), key=repr) == sorted(
+        ((i, len(t) + 1, zlib.crc32(t)) for i, t in texts), key=repr)
+    assert {r["shard"] for r in rows} <= set(range(16)) and {r["law"] for r in rows} == {"bytes"}
