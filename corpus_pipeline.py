@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.bpe import decode, encode
+from fleetlens.llm import secrets
+from fleetlens.llm.bpe import round_trip
 from fleetlens.llm.mixing import mix_documents
 from fleetlens.llm.near_duplicates import near_duplicates
 from fleetlens.llm.quality import judge_quality
 from fleetlens.llm.queries import tokenizer_file
-from fleetlens.llm.secrets import redact, secret_spans
 from fleetlens.llm.storage import documents, written
 
 
@@ -34,23 +34,26 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with secrets in their texts replaced by a mark."""
-    clean = docs.withColumn("text", redact(F.col("text"), secret_spans(F.col("text"))))
+    """All documents, with secrets in their texts replaced by a mark; null and empty texts and repeated rows stay."""
+    clean = docs.withColumn("text", secrets.redact_secrets(F.col("text")))
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """A sample whose tokens are spread more evenly over sources, languages and topics."""
+    """A sample whose tokens are spread more evenly over sources, languages and topics.
+
+    Rows are drawn one by one, repeated ones too; an empty table stays empty.
+    """
     return mix_documents(docs).where("sampled").select("row.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text again."""
+    """Token ids of each document, and whether they decode to its text again; a null text has none."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"),
-                          encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                          (decode(F.col("ids"), ranks) == F.col("text").cast("binary")).alias("restored"))
+    coded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"),
+                        round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select("doc_id", "lang", "source", F.size("coded.ids").cast("long").alias("n_tokens"), "coded.ids",
+                        (F.col("coded.decoded") == F.col("text").cast("binary")).alias("restored"))
 
 
 STAGES = [
