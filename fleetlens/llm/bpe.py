@@ -10,6 +10,7 @@ stays affordable.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -27,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Pieces up to SHORT_PIECE bytes are merged side by side, so many at a time.
 SHORT_PIECE = 64
 SIDE_BY_SIDE = 8192
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 # Last bytes of the blanks outside ASCII, which the split pattern joins to blanks after them.
 WIDE_BLANKS = np.array([int.from_bytes(chr(c).encode()) for c in (
     0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
@@ -273,24 +274,47 @@ def encode(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = _encoder(ranks, pattern)
-        parts = [encoder.encode(data, offsets) for _, _, data, offsets in text_slices(texts)]
-        flat = np.concatenate([ids for ids, _ in parts] or [np.zeros(0, dtype=np.int32)])
-        sizes = np.concatenate([np.zeros(1, dtype=np.int64), *[size for _, size in parts]])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), type=pa.int32()), pa.array(flat))
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *_encoded(texts, encoder)])
 
     return encoded(text)
 
 
+def _encoded(texts: pa.Array, encoder: Encoder) -> Iterator[pa.ListArray]:
+    """Lists of ids, one for each text, slice by slice."""
+    for _, _, data, offsets in text_slices(texts):
+        ids, sizes = encoder.encode(data, offsets)
+        yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), type=pa.int32()), pa.array(ids))
+
+
+def _decoded(lists: pa.ListArray, ranks: bytes) -> pa.Array:
+    data, start, length = _vocabulary(ranks)
+    out = []
+    for row in lists:
+        own = row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.zeros(0, dtype=np.int64)
+        out.append(take_runs(data, start[own], length[own]).tobytes())
+    return pa.array(out, type=pa.binary())
+
+
 def decode(ids: Column, ranks: bytes) -> Column:
     """Bytes of a column of token ids; null ids give no bytes."""
 
     @F.arrow_udf("binary")
     def decoded(batch: pa.Array) -> pa.Array:
-        data, start, length = _vocabulary(ranks)
-        out = []
-        for row in batch:
-            own = row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.zeros(0, dtype=np.int64)
-            out.append(take_runs(data, start[own], length[own]).tobytes())
-        return pa.array(out, type=pa.binary())
+        return _decoded(batch, ranks)
 
     return decoded(ids)
+
+
+def round_trip(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """Struct of the ids of a text (``encode``) and the bytes they decode to, computed in one go."""
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(ranks, pattern)
+        ids, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.binary())]
+        for part in _encoded(texts, encoder):
+            ids.append(part)
+            decoded.append(_decoded(part, ranks))
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["ids", "decoded"])
+
+    return both(text)

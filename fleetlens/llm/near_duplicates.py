@@ -32,6 +32,7 @@ MISS = 1e-9
 FACTORS = np.random.default_rng(20250101).integers(0, 1 << 63, ROWS * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BLOCK = 4096
 TILE = 192
+FILTER_BITS = 26
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -99,6 +100,23 @@ def fingerprint_texts(docs: DataFrame, shingle: int) -> DataFrame:
               "bands array<bigint>")
 
 
+def probably_in(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """Rows whose 64-bit ``key`` is probably among those of ``chosen``; none that is gets lost.
+
+    The keys of ``chosen`` are set in a bitmap of at most 2 ** FILTER_BITS bits,
+    which is broadcast in words of 64, so that most rows are left out before they move.
+    """
+    def place(column: str) -> Column:
+        return F.shiftrightunsigned(column, 64 - FILTER_BITS)
+
+    def bit(column: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place(column).bitwiseAND(F.lit(63)).cast("int"))
+
+    words = chosen.groupBy(F.shiftright(place(key), 6).alias("word")).agg(F.bit_or(bit(key)).alias("bits"))
+    return rows.join(F.broadcast(words), F.shiftright(place(key), 6) == F.col("word")).where(
+        F.col("bits").bitwiseAND(bit(key)) != 0).select(*rows.columns)
+
+
 def full_sets(docs: DataFrame, chosen: DataFrame, shingle: int) -> DataFrame:
     """The ``chosen`` nodes with their full shingle sets, read again from the text of one row each."""
 
@@ -110,7 +128,8 @@ def full_sets(docs: DataFrame, chosen: DataFrame, shingle: int) -> DataFrame:
                     [pa.array([digest(own) for own in sets], pa.binary()), pa.array([own.tobytes() for own in sets], pa.binary())],
                     names=["node", "shingles"])
 
-    texts = docs.select(row_key(), "text").join(chosen.select("row_key"), "row_key", "left_semi").select("text")
+    texts = probably_in(docs.select(row_key(), "text"), chosen, "row_key").join(
+        chosen.select("row_key"), "row_key", "left_semi").select("text")
     sets = texts.mapInArrow(scan, "node binary, shingles binary")
     return chosen.drop("row_key").join(sets, "node").dropDuplicates(["node"])
 

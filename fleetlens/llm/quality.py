@@ -79,7 +79,8 @@ def count_text(text: Column) -> Column:
                 lines, sums_by_document(repeated, words.first)]))
         return pa.StructArray.from_arrays(list(map(pa.array, np.concatenate(parts).T)), names=list(COUNTS))
 
-    return counts(text)
+    # Not to be repeated: Spark would count again for a filter on the verdict, in a second Python worker.
+    return counts.asNondeterministic()(text)
 
 
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

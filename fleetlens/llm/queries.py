@@ -8,14 +8,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.bpe import decode, encode
+from fleetlens.llm import bpe, pieces
 from fleetlens.llm.divergence import divergence
 from fleetlens.llm.markov import score_texts
 from fleetlens.llm.merkle import LEVELS, manifest, row_digest
 from fleetlens.llm.mixing import mix_documents
 from fleetlens.llm.near_duplicates import near_duplicates
 from fleetlens.llm.order_minhash import as_text, fingerprint, likeness, with_next
-from fleetlens.llm.pieces import round_trip
 from fleetlens.llm.quality import judge_quality
 from fleetlens.llm.repeats import remove_repeats
 from fleetlens.llm.secrets import secret_spans
@@ -69,23 +68,23 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Byte-level BPE ids of each document and what they decode to, as digests."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = documents(spark, root).select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    return _digests(documents(spark, root).select("doc_id", bpe.round_trip(F.col("text"), ranks).alias("coded")))
 
 
-def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """SentencePiece ids of each document, an end id last, and what they decode to, as digests."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    coded = documents(spark, root).select("doc_id", round_trip(F.col("text"), model).alias("coded"))
+def _digests(coded: DataFrame) -> DataFrame:
+    """Number of ids, and digests of the ids and of what they decode to."""
     return coded.select(
         "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of each document, an end id last, and what they decode to, as digests."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    return _digests(documents(spark, root).select("doc_id", pieces.round_trip(F.col("text"), model).alias("coded")))
+
+
 def dataset_manifest(spark: SparkSession, root: str, levels: int = LEVELS) -> DataFrame:
     """Merkle manifest of the documents by language, and a check of rows against its root.
 

@@ -133,6 +133,15 @@ def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     return scan(text)
 
 
+def without_spans(text: str, spans: list[tuple[int, int]], mark: str) -> str:
+    """The text with every span replaced by ``mark``; overlapping spans become one mark."""
+    parts, at = [], 0
+    for begin, end in _joined(spans):
+        parts += [text[at:begin], mark]
+        at = end
+    return "".join([*parts, text[at:]])
+
+
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with every span replaced by ``mark``; overlapping spans become one mark.
 
@@ -141,16 +150,24 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for text, spans in zip(texts, found, strict=True):
-            text, spans = text.as_py(), spans.as_py()
-            if text and spans:
-                parts, at = [], 0
-                for begin, end in _joined([(s["start"], s["end"]) for s in spans]):
-                    parts += [text[at:begin], mark]
-                    at = end
-                text = "".join([*parts, text[at:]])
-            out.append(text)
-        return pa.array(out, type=pa.string())
+        rows = zip(texts.to_pylist(), found.to_pylist(), strict=True)
+        return pa.array([without_spans(t, [(s["start"], s["end"]) for s in spans], mark) if t and spans else t
+                         for t, spans in rows], type=pa.string())
 
     return cut(text, spans)
+
+
+def redact_secrets(text: Column, allowed: Sequence[str] = ALLOWED, mark: str = "[secret]") -> Column:
+    """``redact`` of a text's own ``secret_spans``, found and replaced in one go."""
+    allow = "|".join(f"(?:{p})" for p in allowed) or r"(?!)"
+
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array) -> pa.Array:
+        pattern, out = re.compile(allow, re.DOTALL), []
+        for text in texts:
+            text = text.as_py()
+            spans = [(begin, end) for begin, _, end in find_secrets(text or "", pattern)]
+            out.append(without_spans(text, spans, mark) if spans else text)
+        return pa.array(out, type=pa.string())
+
+    return clean(text)
