@@ -1,16 +1,17 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 Counts per text come from a vectorized scan. Rates made of them are summarized
-per language and source in mergeable quantile sketches, and a text is rejected
-when a rate lies far outside what is usual for its own group. The fewer texts a
-group has, the more the merged sketches of its language count.
+per language and source in quantile sketches, which count texts in logarithmic
+bins: they merge by addition and give the same result in every run. A text is
+rejected when a rate lies far outside what is usual for its own group. The fewer
+texts a group has, the more the merged sketches of its language count.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.storage import written
@@ -20,6 +21,7 @@ SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 WINDOW = 8
+BINS = 200  # bins for each factor of e, so rates are told apart to half a percent
 
 # Rates that are judged: the expression, whether low values are suspicious too,
 # and the least distance from the median that may count as unusual.
@@ -93,6 +95,18 @@ def failed_basics(counts: Column) -> Column:
     return (counts["n_words"] < 20) | (100 * counts["n_repeat_words"] > 30 * counts["n_words"])
 
 
+def percentiles(sketches: DataFrame, group: list[str], name: str) -> DataFrame:
+    """Texts and 5th, 50th and 95th percentile of every rate of each group, as struct ``name``."""
+    rate = Window.partitionBy(*group, "rate")
+    bins = sketches.groupBy(*group, "rate", "bin").agg(F.sum("n").alias("n")).withColumns({
+        "below": F.sum("n").over(rate.orderBy("bin")), "texts": F.sum("n").over(rate)})
+    found = bins.groupBy(*group, "rate").agg(F.first("texts").alias("texts"), F.struct(*[
+        F.expm1(F.min(F.when(F.col("below") >= q * F.col("texts"), F.col("bin"))) / BINS).alias(side)
+        for side, q in (("low", 0.05), ("middle", 0.5), ("high", 0.95))]).alias("at"))
+    return found.groupBy(*group).agg(F.struct(F.max("texts").alias("texts"), *[
+        F.max(F.when(F.col("rate") == r, F.col("at"))).alias(r) for r in RATES]).alias(name))
+
+
 def usual_ranges(counted: DataFrame, reach: float = 3.0, least_texts: int = 200) -> DataFrame:
     """Accepted range of every rate per ``lang`` and ``source``.
 
@@ -102,21 +116,16 @@ def usual_ranges(counted: DataFrame, reach: float = 3.0, least_texts: int = 200)
     percentiles of a group under ``least_texts`` texts are a mean of its own and
     its language's; its own weigh as much as it has of that number.
     """
-    texts = counted.where(~failed_basics(F.col("counts")))
-    sketches = texts.groupBy("lang", "source").agg(
-        F.count("*").alias("texts"),
-        *[F.kll_sketch_agg_double(rate(F.col("counts")).cast("double")).alias(name)
-          for name, (rate, _, _) in RATES.items()])
-    sketches = written(sketches, "quality-sketches")
-    merged = sketches.groupBy("lang").agg(
-        *[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in RATES])
-    joined = sketches.join(merged, "lang")
-    own = F.least(F.col("texts") / F.lit(max(least_texts, 1)), F.lit(1.0))
+    rates = F.array(*[F.struct(F.lit(name).alias("rate"), F.round(F.log1p(rate(F.col("counts"))) * BINS).cast("int").alias("bin"))
+                      for name, (rate, _, _) in RATES.items()])
+    texts = counted.where(~failed_basics(F.col("counts"))).select("lang", "source", F.inline(rates))
+    sketches = written(texts.groupBy("lang", "source", "rate", "bin").agg(F.count("*").alias("n")), "quality-sketches")
+    joined = percentiles(sketches, ["lang", "source"], "own").join(percentiles(sketches, ["lang"], "all"), "lang")
+    weight = F.least(F.col("own.texts") / F.lit(max(least_texts, 1)), F.lit(1.0))
 
     def limits(name: str) -> Column:
         _, both_sides, tolerance = RATES[name]
-        low, middle, high = (own * F.kll_sketch_get_quantile_double(name, F.lit(q))
-                             + (1 - own) * F.kll_sketch_get_quantile_double(f"all_{name}", F.lit(q)) for q in (0.05, 0.5, 0.95))
+        low, middle, high = (weight * F.col(f"own.{name}.{at}") + (1 - weight) * F.col(f"all.{name}.{at}") for at in ("low", "middle", "high"))
         down = middle - F.greatest(reach * (middle - low), F.lit(tolerance)) if both_sides else F.lit(float("-inf"))
         up = middle + F.greatest(reach * (high - middle), F.lit(tolerance))
         return F.struct(down.alias("low"), up.alias("high")).alias(name)

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from fleetlens.llm.quality import count_text, judge_quality
+from fleetlens.llm.quality import count_text, judge_quality, usual_ranges
 from tests.llm.brute import quality_counts
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -53,3 +53,15 @@ def test_one_text_less_does_not_change_the_verdicts_of_a_source(spark):
         docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
         judged = judge_quality(docs, least_texts=20).where("row.source = 'tables' and not failed")
         assert judged.count() > 15 and judged.where("not kept").count() == 0
+
+
+def test_ranges_are_the_same_in_every_run_and_order(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join("w" * rng.randint(1, 12) for _ in range(rng.randint(20, 60))), "en", f"s{i % 3}") for i in range(2000)]
+    verdicts = []
+    for parts in (1, 7):
+        rng.shuffle(rows)
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string").repartition(parts)
+        counted = docs.select("lang", "source", count_text(docs["text"]).alias("counts"))
+        verdicts.append(sorted(map(repr, usual_ranges(counted).collect())))
+    assert len(verdicts[0]) == 3 and verdicts[0] == verdicts[1]
