@@ -303,8 +303,9 @@ def group_nodes(docs: DataFrame, prints: DataFrame, shingle: int, percent: int)
     keyed = prints.where("bands is not null").withColumn("key", F.xxhash64("node"))
     buckets = keyed.select(F.posexplode("bands").alias("band", "bucket"), "key")
     shared = buckets.groupBy("bucket").agg(F.min("key").alias("leader_key"), F.max("key").alias("last")).where("leader_key < last")
-    found = written(buckets.join(shared.drop("last"), "bucket").distinct(), "near-found")
-    chosen = written(keyed.join(found.select("key").distinct(), "key", "left_semi").select(
+    shared = written(shared.drop("last"), "near-shared")
+    found = written(probably_in(buckets, shared, "bucket").join(shared, "bucket").distinct(), "near-found")
+    chosen = written(probably_in(keyed, found, "key").join(found.select("key").distinct(), "key", "left_semi").select(
         "node", "key", "row_key", "n_shingles", "signature").dropDuplicates(["node"]), "near-chosen")
     names = chosen.select("key", "node")
     members = written(found.join(names, "key").join(names.toDF("leader_key", "leader"), "leader_key").select(
