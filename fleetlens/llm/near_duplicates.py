@@ -105,6 +105,7 @@ def probably_in(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
 
     The keys of ``chosen`` are set in a bitmap of at most 2 ** FILTER_BITS bits,
     which is broadcast in words of 64, so that most rows are left out before they move.
+    Follow it by an inner join: Spark would put a semi-join before it.
     """
     def place(column: str) -> Column:
         return F.shiftrightunsigned(column, 64 - FILTER_BITS)
@@ -129,7 +130,7 @@ def full_sets(docs: DataFrame, chosen: DataFrame, shingle: int) -> DataFrame:
                     names=["node", "shingles"])
 
     texts = probably_in(docs.select(row_key(), "text"), chosen, "row_key").join(
-        chosen.select("row_key"), "row_key", "left_semi").select("text")
+        chosen.select("row_key").distinct(), "row_key").select("text")
     sets = texts.mapInArrow(scan, "node binary, shingles binary")
     return chosen.drop("row_key").join(sets, "node").dropDuplicates(["node"])
 
@@ -305,7 +306,7 @@ def group_nodes(docs: DataFrame, prints: DataFrame, shingle: int, percent: int)
     shared = buckets.groupBy("bucket").agg(F.min("key").alias("leader_key"), F.max("key").alias("last")).where("leader_key < last")
     shared = written(shared.drop("last"), "near-shared")
     found = written(probably_in(buckets, shared, "bucket").join(shared, "bucket").distinct(), "near-found")
-    chosen = written(probably_in(keyed, found, "key").join(found.select("key").distinct(), "key", "left_semi").select(
+    chosen = written(probably_in(keyed, found, "key").join(found.select("key").distinct(), "key").select(
         "node", "key", "row_key", "n_shingles", "signature").dropDuplicates(["node"]), "near-chosen")
     names = chosen.select("key", "node")
     members = written(found.join(names, "key").join(names.toDF("leader_key", "leader"), "leader_key").select(
