@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.asof import last_value
 from fleetlens.schemas import ROUND
 
 # Idle jobs needed before a cloud may grow, and the payload gate.
@@ -105,3 +106,22 @@ def job_lifecycle(queue_jobs: DataFrame) -> DataFrame:
         "job_id", "first_seen", "last_seen", "first_running", "completed_ts",
         (F.unix_seconds("first_running") - F.unix_seconds("first_seen")).alias("wait_s"),
         "max_run_seconds", "final_status")
+
+
+def batch_accounting(queue_jobs: DataFrame) -> DataFrame:
+    """Run time used and jobs completed per user and UTC day.
+
+    Listings give a job's run time so far, so each adds what it grew by since
+    the job's listing before; a run time that fell is that of a new start. The
+    user is the home directory's owner in the submit directory, else NULL.
+    """
+    readings = distinct_jobs(queue_jobs).filter(F.col("status").isin("R", "C") & F.col("run_seconds").isNotNull())
+    readings = last_value(readings, ["job_id"], ["snapshot_ts"], F.col("run_seconds"), "before",
+                          F.to_date("snapshot_ts"), inclusive=False)
+    run = F.col("run_seconds")
+    usage = F.when(run >= F.col("before"), run - F.col("before")).otherwise(run)
+    user = F.when(F.col("submit_dir").startswith("/home/"), F.regexp_extract("submit_dir", "^/home/([^/]*)", 1))
+    jobs = readings.groupBy(user.alias("user_name"), F.to_date("snapshot_ts").alias("day"), "job_id").agg(
+        F.sum(usage).alias("run_seconds"), F.bool_or(F.col("status") == "C").alias("done"))
+    return jobs.groupBy("user_name", "day").agg(
+        F.sum("run_seconds").alias("run_seconds"), F.count(F.lit(1)).alias("jobs"), F.count_if("done").alias("completed"))

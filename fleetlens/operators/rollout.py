@@ -135,6 +135,12 @@ def _state():
     return F.when(on > 0, "on").when(off > 0, "off").otherwise("absent")
 
 
+def feature_states(host_rounds: DataFrame, profile_lines: DataFrame, features: Mapping[str, str] = FEATURES) -> DataFrame:
+    """State ('on', 'off' or 'absent') of each feature per host and profile capture."""
+    status = feature_status(host_rounds, profile_lines, features)
+    return status.filter(F.col("on_lines").isNotNull()).select(*HOST, "feature", _state().alias("state"))
+
+
 def feature_coverage(status: DataFrame) -> DataFrame:
     """Hosts with each feature on, off or absent, per cloud and profile capture."""
     state = _state()

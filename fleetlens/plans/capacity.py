@@ -42,3 +42,8 @@ def job_readiness(spark: SparkSession, root: str) -> DataFrame:
 def job_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """Queue, run and completion times per job."""
     return C.job_lifecycle(read_table(spark, root, "queue_jobs"))
+
+
+def batch_accounting(spark: SparkSession, root: str) -> DataFrame:
+    """Run time and completed jobs of each user per day."""
+    return C.batch_accounting(read_table(spark, root, "queue_jobs"))

@@ -16,22 +16,27 @@ ARCHIVED = ("entity string, name string, unit string, start timestamp, samples b
             "total decimal(38,0), last struct<ts: timestamp, value: bigint>, period string, day date")
 
 
-def publish_metrics(metrics: DataFrame, path: str) -> None:
-    """Merge metric rows into the table at ``path``.
+def merge_by_day(table: DataFrame, path: str) -> None:
+    """Merge rows keyed by (entity, ts, name) into the table at ``path``.
 
-    Rows replace those of the same (entity, ts, name), so a rerun of a round
-    leaves each key once. Only the days that ``metrics`` has are rewritten.
+    Rows replace those of the same key, so a rerun of a round leaves each key
+    once. Only the days that ``table`` has are rewritten.
     """
-    spark = metrics.sparkSession
-    rows = metrics.select(*METRICS.fieldNames(), F.to_date("ts").alias("day"))
+    spark = table.sparkSession
+    rows = table.withColumn("day", F.to_date("ts"))
     if path_exists(spark, path):
         days = [r.day for r in rows.select("day").distinct().collect()]
-        stored = spark.read.schema(STORED).parquet(path).where(F.col("day").isin(days))
+        stored = spark.read.schema(rows.schema).parquet(path).where(F.col("day").isin(days))
         rows = stored.join(rows.select(*METRIC_KEY), METRIC_KEY, "left_anti").unionByName(rows)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 
+def publish_metrics(metrics: DataFrame, path: str) -> None:
+    """Merge metric rows into the metrics table at ``path``."""
+    merge_by_day(metrics.select(*METRICS.fieldNames()), path)
+
+
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     """All metric rows of the table at ``path``."""
     return spark.read.schema(STORED).parquet(path).select(*METRICS.fieldNames())
