@@ -24,12 +24,13 @@ WINDOW = 8
 BINS = 200  # bins for each factor of e, so rates are told apart to half a percent
 
 # Rates that are judged: the expression, whether low values are suspicious too,
-# and the least distance from the median that may count as unusual.
+# and the least distance from the median that may count as unusual. A text without
+# words has no rates; Spark may compute them for it all the same.
 RATES = {
-    "word_length": (lambda c: c["word_chars"] / c["n_words"], True, 3.0),
-    "symbols": (lambda c: c["n_symbols"] / c["n_words"], False, 0.3),
-    "repeated_lines": (lambda c: c["n_dup_lines"] / c["n_lines"], False, 0.5),
-    "repeated_words": (lambda c: c["n_repeat_words"] / c["n_words"], False, 0.2),
+    "word_length": (lambda c: F.try_divide(c["word_chars"], c["n_words"]), True, 3.0),
+    "symbols": (lambda c: F.try_divide(c["n_symbols"], c["n_words"]), False, 0.3),
+    "repeated_lines": (lambda c: F.try_divide(c["n_dup_lines"], c["n_lines"]), False, 0.5),
+    "repeated_words": (lambda c: F.try_divide(c["n_repeat_words"], c["n_words"]), False, 0.2),
 }
 
 
