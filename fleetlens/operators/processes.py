@@ -144,9 +144,11 @@ def pilot_leaves(proc_snapshots: DataFrame, max_depth: int = 32) -> DataFrame:
 
 
 def orphan_processes(proc_snapshots: DataFrame) -> DataFrame:
-    """Processes whose parent is not in the same host round, apart from ppid 0 and 1."""
-    p = distinct_processes(proc_snapshots)
-    parents = p.select(*HOST, F.col("pid").alias("ppid"))
-    return (p.filter(~F.col("ppid").isin(0, 1))
-            .join(parents, HOST + ["ppid"], "left_anti")
-            .select(*HOST, "pid", "ppid", "owner", "cmd"))
+    """Processes whose parent is not in the same host round, apart from ppid 0 and 1.
+
+    Repeats are removed from the few that are found, not from the whole table.
+    """
+    parents = proc_snapshots.select(*HOST, F.col("pid").alias("ppid"))
+    return (proc_snapshots.filter(~F.col("ppid").isin(0, 1))
+            .join(parents, ["ppid", *HOST], "left_anti")
+            .select(*HOST, "pid", "ppid", "owner", "cmd").distinct())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import first_network_ip
@@ -40,6 +41,28 @@ def test_long_walks_take_several_passes_and_stop_exactly_at_the_cap(spark):
         assert ends == {1: (1 + cap, cap, True), 90: (min(90 + cap, 99), min(cap, 9), cap < 9)}
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Joins are planned as for tables too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def plan_of(table) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_orphans_are_found_before_repeats_are_removed(spark, large_tables):
+    rows = [("c", AT, "h", 5, 4, "u", "lost"), ("c", AT, "h", 6, 5, "u", "x"), ("c", AT, "g", 7, 6, "u", "elsewhere"), ("c", AT, "g", 8, 1, "u", "y")]
+    orphans = processes.orphan_processes(spark.createDataFrame(rows + rows, PROC_SNAPSHOTS))
+    plan = plan_of(orphans)
+    assert "HashAggregate" not in plan[plan.index("SortMergeJoin"):]
+    assert sorted(r["pid"] for r in orphans.collect()) == [5, 7]
+
+
 def test_address_is_the_text_after_the_first_equals_sign(spark):
     rows = spark.createDataFrame([("private=; public=1.2.3.4",), ("net=10.0.0.1, 10.0.0.2",), ("",)], "networks string")
     assert [r[0] for r in rows.select(first_network_ip()).collect()] == [None, "10.0.0.1", None]
