@@ -13,7 +13,7 @@ from fleetlens.operators import uptake as UP
 from fleetlens.operators import utilization as U
 from fleetlens.operators.metrics import cloud_metric_rows
 from fleetlens.schemas import HOST, ROUND
-from fleetlens.session import metrics_dir, run_dir
+from fleetlens.session import metrics_dir, partitions_for, run_dir
 from fleetlens.sinks import publish_metrics
 from fleetlens.sources import read_table
 
@@ -23,9 +23,13 @@ def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def classify_processes(spark: SparkSession, root: str, profile: str = "belle_metrics") -> DataFrame:
-    """Every distinct captured process tagged as pilot and/or payload."""
+    """Every distinct captured process tagged as pilot and/or payload.
+
+    Repeats meet in as many partitions as the table needs, so that a task holds
+    no more commands as the table grows.
+    """
     (proc,) = _tables(spark, root, "proc_snapshots")
-    return P.classify_processes(proc, profile)
+    return P.classify_processes(proc.repartition(partitions_for(proc), *HOST, "pid"), profile)
 
 
 def host_counts(spark: SparkSession, root: str, profile: str = "belle_metrics") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import first_network_ip
 from fleetlens.operators import processes, trees
+from fleetlens.plans import fleet
 from fleetlens.schemas import PROC_SNAPSHOTS
 
 AT = dt.datetime(2026, 3, 6)
@@ -63,6 +64,14 @@ def test_orphans_are_found_before_repeats_are_removed(spark, large_tables):
     assert sorted(r["pid"] for r in orphans.collect()) == [5, 7]
 
 
+def test_processes_are_classified_in_more_partitions_as_they_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "PARTITION_ROWS", 10)
+    rows = [("c", AT, "h", i, 1, "u", "basf2") for i in range(200)]
+    spark.createDataFrame(rows + rows, PROC_SNAPSHOTS).write.parquet(f"{tmp_path}/proc_snapshots.parquet")
+    tagged = fleet.classify_processes(spark, str(tmp_path))
+    assert tagged.rdd.getNumPartitions() == 40 and tagged.count() == 200
+
+
 def test_address_is_the_text_after_the_first_equals_sign(spark):
     rows = spark.createDataFrame([("private=; public=1.2.3.4",), ("net=10.0.0.1, 10.0.0.2",), ("",)], "networks string")
     assert [r[0] for r in rows.select(first_network_ip()).collect()] == [None, "10.0.0.1", None]
