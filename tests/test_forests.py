@@ -56,6 +56,14 @@ def plan_of(table) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pilots_on_or_below_a_cycle_are_not_counted(spark):
+    rows = [("c", AT, "h", pid, ppid, "u", cmd) for pid, ppid, cmd in (
+        (1, 0, "init"), (2, 1, "condor_starter"), (3, 2, "sh"), (4, 3, "condor_starter"), (5, 4, "basf2 x"), (6, 5, "condor_starter"),
+        (10, 11, "a"), (11, 10, "b"), (12, 10, "condor_starter"), (13, 12, "basf2 y"), (20, 21, "condor_starter"), (21, 20, "c"))]
+    sizes = trees.pilot_subtree_sizes(spark.createDataFrame(rows + rows[:6], PROC_SNAPSHOTS))
+    assert {tuple(r)[3:] for r in sizes.collect()} == {(2, 4, 1), (4, 2, 1), (6, 0, 0)}
+
+
 def test_orphans_are_found_before_repeats_are_removed(spark, large_tables):
     rows = [("c", AT, "h", 5, 4, "u", "lost"), ("c", AT, "h", 6, 5, "u", "x"), ("c", AT, "g", 7, 6, "u", "elsewhere"), ("c", AT, "g", 8, 1, "u", "y")]
     orphans = processes.orphan_processes(spark.createDataFrame(rows + rows, PROC_SNAPSHOTS))
