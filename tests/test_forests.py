@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens import session
 from fleetlens.functions.columns import first_network_ip
 from fleetlens.operators import processes, trees
 from fleetlens.plans import fleet
@@ -56,6 +57,18 @@ def plan_of(table) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def test_steps_up_a_forest_leave_processes_in_their_partitions(spark, large_tables):
+    chain = [("c", AT, "h", i, i - 1, "u", "x") for i in range(1, 10)]
+    with session.joins_in_place(spark):
+        links = trees.process_links(spark.createDataFrame(chain, PROC_SNAPSHOTS))
+        found, kept = trees.follow(links, F.col("parent").isNull())
+        assert {(r["pid"], r["top"], r["steps"]) for r in found.collect()} == {(i, 1, i - 1) for i in range(1, 10)}
+        plan = plan_of(kept)
+    links.unpersist()
+    kept.unpersist()
+    assert "SortMergeJoin" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_pilots_on_or_below_a_cycle_are_not_counted(spark):
     rows = [("c", AT, "h", pid, ppid, "u", cmd) for pid, ppid, cmd in (
         (1, 0, "init"), (2, 1, "condor_starter"), (3, 2, "sh"), (4, 3, "condor_starter"), (5, 4, "basf2 x"), (6, 5, "condor_starter"),
