@@ -52,10 +52,10 @@ def stream_cloud_utilization(spark: SparkSession, root: str, metrics_path: str |
     """Cloud figures per round from host rounds, processes and sandbox files as streams.
 
     Host rows collected more than 10 minutes after their round are ignored. Of
-    each process only narrow facts are kept, not its command. Each micro-batch recomputes the rounds it touched with the batch
-    operators and publishes their metric rows, so the result equals the batch
-    job over the on-time host rounds, whichever micro-batch a round's host,
-    process and file rows arrive in. ``max_files`` limits the files read per
+    each process only narrow facts are kept, not its command. A run computes each
+    round that new rows touched once, with the batch operators, and publishes its
+    metric rows, so the result equals the batch job over the on-time host rounds,
+    whichever micro-batch a round's host, process and file rows arrive in. ``max_files`` limits the files read per
     micro-batch.
     """
     hosts = (read_stream(spark, root, "host_rounds", max_files).withWatermark("snapshot_ts", WATERMARK)
@@ -122,8 +122,8 @@ def stream_slot_alerts(spark: SparkSession, root: str, folder: str | None = None
 
     def recompute(staged: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
         listed = listed_hosts(staged["host_rounds"]).join(accepted, ["cloud", "ip"], "left_anti")
-        # The batch's time range reaches the Parquet scan as a pushed filter, so a
-        # batch reads the row groups of its own rounds, not the whole table.
+        # The run's time range reaches the Parquet scan as a pushed filter, so a
+        # run reads the row groups of its own rounds, not the whole table.
         lo, hi = touched.agg(F.min("snapshot_ts"), F.max("snapshot_ts")).first()
         in_range = procs.filter(F.col("snapshot_ts").between(lo, hi) if lo is not None else F.lit(False))
         counts = (classify_processes(in_range.join(touched, HOST, "left_semi"), "belle_audit")

@@ -14,6 +14,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.operators import capacity as C
 from fleetlens.operators import network as N
@@ -24,6 +25,7 @@ from fleetlens.schemas import HOST
 from fleetlens.sinks import read_metrics
 from fleetlens.sources import read_table
 from fleetlens.streaming import jobs as S
+from fleetlens.streaming.incremental import latest_rows, run_incremental
 from tests.compare import rows_of_spark
 
 # Split time between the two files of every table.
@@ -150,6 +152,33 @@ def test_rounds_split_across_micro_batches_equal_batch(spark, staged):
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
 
 
+def test_a_run_computes_each_key_once_however_many_files_it_reads(spark, tmp_path):
+    """Every file holds rows of every listing; a later run computes only the listings it adds to."""
+    at, schema = [dt.datetime(2026, 3, 6, hour) for hour in range(3)], "job_id string, snapshot_ts timestamp"
+    source, work, calls = str(tmp_path / "jobs"), str(tmp_path / "work"), []
+
+    def add(name: str, times: list[dt.datetime]) -> None:
+        spark.createDataFrame([(name, t) for t in times], schema).coalesce(1).write.mode("append").parquet(source)
+
+    def count_jobs(rows, touched):
+        calls.append(touched.count())
+        return rows["jobs"].groupBy("snapshot_ts").agg(F.count("*").alias("jobs"))
+
+    out_schema = T.StructType([T.StructField("snapshot_ts", T.TimestampType()), T.StructField("jobs", T.LongType())])
+
+    def run() -> dict:
+        jobs = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+        out = run_incremental(spark, work, {"jobs": jobs}, ["snapshot_ts"], count_jobs, out_schema)
+        return {r["snapshot_ts"]: r["jobs"] for r in latest_rows(spark, out, out_schema, ["snapshot_ts"]).collect()}
+
+    for name in "abcd":
+        add(name, at)
+    assert run() == dict.fromkeys(at, 4) and calls == [3]
+    assert run() == dict.fromkeys(at, 4) and calls == [3]
+    add("e", at[:1])
+    assert run() == {at[0]: 5, at[1]: 4, at[2]: 4} and calls == [3, 1]
+
+
 def test_alerts_are_complete_when_the_newest_file_comes_first(spark, tmp_path):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     for name in ("accepted_hosts", "proc_snapshots"):
