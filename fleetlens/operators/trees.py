@@ -23,8 +23,9 @@ from fleetlens.session import joins_in_place, partitions_for, stored
 
 # In join keys the pid comes first: sorting then seldom has to compare names of clouds and hosts.
 PROCESS = [*HOST, "pid"]
-# Each step multiplies the plan, so pointers are written and dealt again after some.
-STEPS_IN_A_PLAN = 3
+# Each step doubles the plan, so pointers are written and dealt again after some. Trees of
+# up to 8 levels end before that, and their processes cross the network once.
+STEPS_IN_A_PLAN = 4
 
 
 def process_links(proc_snapshots: DataFrame) -> DataFrame:
@@ -57,9 +58,6 @@ def follow(links: DataFrame, goal: Column) -> tuple[DataFrame, DataFrame]:
                          F.when(goal, 0).otherwise(1).cast("long").alias("steps"), goal.alias("there"))
     kept, before = None, None
     for step in count(1):
-        if step % STEPS_IN_A_PLAN == 0:
-            state = stored(state, "forests/pointers")
-            state = state.repartition(partitions_for(state), *HOST)
         state = state.persist(StorageLevel.DISK_ONLY)
         left = state.where(~F.col("there")).count()
         if kept is not None:
@@ -68,6 +66,13 @@ def follow(links: DataFrame, goal: Column) -> tuple[DataFrame, DataFrame]:
         if left in (0, before):
             return state.withColumn("top", F.when(F.col("there"), F.col("at"))).drop("at", "there"), kept
         before = left
+        if step % STEPS_IN_A_PLAN == 0:
+            state = stored(state, "forests/pointers")
+            state = state.repartition(partitions_for(state), *HOST).persist(StorageLevel.DISK_ONLY)
+            # Once kept, the next join sees how its rows are dealt and leaves them there.
+            state.count()
+            kept.unpersist()
+            kept = state
         ahead = state.select(*HOST, F.col("pid").alias("going"), F.col("at").alias("next"),
                              F.col("steps").alias("more"), F.col("there").alias("arrived"))
         moved = F.col("next").isNotNull()

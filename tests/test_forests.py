@@ -69,6 +69,15 @@ def test_steps_up_a_forest_leave_processes_in_their_partitions(spark, large_tabl
     assert "SortMergeJoin" in plan and "ENSURE_REQUIREMENTS" not in plan
 
 
+def test_trees_of_usual_depth_are_dealt_and_written_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(trees, "stored", lambda table, name: written.append(name) or session.stored(table, name))
+    chain = [("c", AT, "h", i, i - 1, "u", "x") for i in range(1, 9)]
+    depths = trees.process_tree_depth(spark.createDataFrame(chain, PROC_SNAPSHOTS))
+    assert {(r["pid"], r["depth"], r["root_pid"]) for r in depths.collect()} == {(i, i - 1, 1) for i in range(1, 9)}
+    assert written == ["forests/depths"]
+
+
 def test_pilots_on_or_below_a_cycle_are_not_counted(spark):
     rows = [("c", AT, "h", pid, ppid, "u", cmd) for pid, ppid, cmd in (
         (1, 0, "init"), (2, 1, "condor_starter"), (3, 2, "sh"), (4, 3, "condor_starter"), (5, 4, "basf2 x"), (6, 5, "condor_starter"),
