@@ -1,20 +1,25 @@
 """Process snapshots: tagging, per-host counts and pilot walks.
 
 All of them work on narrow facts about each process, so whole commands never
-cross the network. A pilot's walk down its first children is a chain of joins
+cross the network. Facts are dealt by host round once; counts and walks then
+run where they are. A pilot's walk down its first children is a chain of joins
 with a table of first children: a machine's process table is never gathered,
 however crowded it is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import first_argument_dir, is_payload, is_pilot
 from fleetlens.operators.hosts import listed_hosts
 from fleetlens.schemas import HOST
-from fleetlens.session import stored
+from fleetlens.session import joins_in_place, partitions_for, stored
 
 # Text a payload command contains in the pilot walk and the stall audit.
 WALK_PAYLOAD_TEXT = "basf2"
@@ -80,9 +85,25 @@ def host_counts(host_rounds: DataFrame, proc_snapshots: DataFrame,
     return _listed_counts(host_rounds, process_counts(proc_snapshots, profile).drop("payload_owners"))
 
 
-def fact_counts(host_rounds: DataFrame, facts: DataFrame) -> DataFrame:
-    """``host_counts`` under the metrics profile, from ``process_facts``."""
-    return _listed_counts(host_rounds, _tagged_counts(facts.select(*HOST, "pid", "is_pilot", "is_payload")))
+@contextmanager
+def dealt_by_host(facts: DataFrame) -> Iterator[DataFrame]:
+    """``facts`` dealt by host round and kept on disk, for steps that leave them in their partitions."""
+    with joins_in_place(facts.sparkSession):
+        dealt = facts.repartition(partitions_for(facts), *HOST).persist(StorageLevel.DISK_ONLY)
+        try:
+            # Once kept, later steps see how the rows are dealt and leave them there.
+            dealt.count()
+            yield dealt
+        finally:
+            dealt.unpersist()
+
+
+def counts_and_walks(host_rounds: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``host_counts`` under the metrics profile and ``pilot_walks``, from one reading of ``process_facts``."""
+    with dealt_by_host(facts) as dealt:
+        counts = stored(_tagged_counts(dealt.select(*HOST, "pid", "is_pilot", "is_payload")), "process_counts")
+        walks = walks_in_place(dealt)
+    return _listed_counts(host_rounds, counts), walks
 
 
 def _listed_counts(host_rounds: DataFrame, counts: DataFrame) -> DataFrame:
@@ -103,20 +124,29 @@ def pilot_walks(facts: DataFrame, max_depth: int = 32) -> DataFrame:
     contains the payload text or that has no child, after at most ``max_depth``
     moves; ``hit_cap`` marks walks stopped only by the cap. ``sandbox`` is the
     directory that the pilot's first child to name one names.
+    """
+    with dealt_by_host(facts) as dealt:
+        return walks_in_place(dealt, max_depth)
+
+
+def walks_in_place(facts: DataFrame, max_depth: int = 32) -> DataFrame:
+    """``pilot_walks`` of facts that are ``dealt_by_host``.
 
-    All pilots move together. A pass makes MOVES moves with one shuffled table of
-    first children and stores where the pilots are; only those that are still on
-    their way take part in the next pass.
+    All pilots move together. A pass makes MOVES moves with one table of first
+    children, sorted once, and stores where the pilots are; only those that are
+    still on their way take part in the next pass.
     """
-    children = facts.groupBy(*HOST, F.col("ppid").alias("leaf_pid")).agg(
+    # The pid comes first in join keys: sorting then seldom has to compare names of clouds and hosts.
+    children = facts.groupBy(F.col("ppid").alias("leaf_pid"), *HOST).agg(
         F.min(F.struct("pid", "stops_walk")).alias("child"),
-        F.min(F.when(F.col("names_sandbox"), F.struct("pid", "sandbox"))).alias("named"))
+        F.min(F.when(F.col("names_sandbox"), F.struct("pid", "sandbox"))).alias("named")).persist(StorageLevel.DISK_ONLY)
+    children.count()
     child, has_payload = F.col("child"), F.col("has_payload")
     more = ~has_payload & child.isNotNull()
     moves = more & (F.col("depth") < max_depth)
 
     def move(pilots: DataFrame) -> DataFrame:
-        return pilots.join(children, [*HOST, "leaf_pid"], "left").select(
+        return pilots.join(children, ["leaf_pid", *HOST], "left").select(
             *HOST, "pilot_pid", F.when(moves, child["pid"]).otherwise(F.col("leaf_pid")).alias("leaf_pid"),
             (F.col("depth") + moves.cast("long")).alias("depth"),
             F.when(moves, child["stops_walk"]).otherwise(has_payload).alias("has_payload"), (more & ~moves).alias("hit_cap"),
@@ -135,7 +165,9 @@ def pilot_walks(facts: DataFrame, max_depth: int = 32) -> DataFrame:
         arrived = there if arrived is None else arrived.unionByName(there)
         pilots = pilots.filter("moving").drop("moving", "hit_cap")
         if pilots.isEmpty():
+            children.unpersist()
             return arrived
+        pilots = pilots.repartition(children.rdd.getNumPartitions(), *HOST)
 
 
 def pilot_leaves(proc_snapshots: DataFrame, max_depth: int = 32) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.processes import fact_counts, pilot_walks, process_facts
+from fleetlens.operators.processes import counts_and_walks, pilot_walks, process_facts
 from fleetlens.schemas import HOST
 
 FILE_COLUMNS = ["cloud", "snapshot_ts", "ip", "sandbox", "pilot_dir", "kind", "job_id",
@@ -83,12 +83,12 @@ def pilot_idle_age(proc_snapshots: DataFrame, sandbox_files: DataFrame,
     newest work file gives the age, and with no job description the newest
     pilot log does. Times are truncated to the minute; nothing found is 0.
     """
-    return idle_ages(process_facts(proc_snapshots), sandbox_files, max_depth)
+    return idle_ages(pilot_walks(process_facts(proc_snapshots), max_depth), sandbox_files)
 
 
-def idle_ages(facts: DataFrame, sandbox_files: DataFrame, max_depth: int = 32) -> DataFrame:
-    """``pilot_idle_age`` from ``process_facts``."""
-    idle = pilot_walks(facts, max_depth).filter(~F.col("has_payload"))
+def idle_ages(walks: DataFrame, sandbox_files: DataFrame) -> DataFrame:
+    """``pilot_idle_age`` from ``pilot_walks``."""
+    idle = walks.filter(~F.col("has_payload"))
     activity = sandbox_activity(sandbox_files)
     joined = idle.join(activity, HOST + ["sandbox"], "left")
     idle_s = (F.when(F.col("has_jdl"), F.coalesce(_age_s(F.col("work_mtime")), F.lit(0)))
@@ -104,13 +104,12 @@ def host_idle_max(host_rounds: DataFrame, proc_snapshots: DataFrame, sandbox_fil
     It is 0 when every pilot runs a payload under the metrics profile, which
     is also when no pilot needs walking.
     """
-    facts = process_facts(proc_snapshots)
-    return longest_idle(fact_counts(host_rounds, facts), facts, sandbox_files)
+    return longest_idle(*counts_and_walks(host_rounds, process_facts(proc_snapshots)), sandbox_files)
 
 
-def longest_idle(counts: DataFrame, facts: DataFrame, sandbox_files: DataFrame) -> DataFrame:
-    """``host_idle_max`` from the host counts and ``process_facts``."""
-    ages = idle_ages(facts, sandbox_files).groupBy(*HOST).agg(F.max("idle_s").alias("max_idle"))
+def longest_idle(counts: DataFrame, walks: DataFrame, sandbox_files: DataFrame) -> DataFrame:
+    """``host_idle_max`` from the host counts and ``pilot_walks``."""
+    ages = idle_ages(walks, sandbox_files).groupBy(*HOST).agg(F.max("idle_s").alias("max_idle"))
     answered = counts.filter(F.col("reachable"))
     return answered.join(ages, HOST, "left").select(
         *HOST,

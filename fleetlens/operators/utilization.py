@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import int_div, pct
-from fleetlens.operators.processes import fact_counts, process_facts
+from fleetlens.operators.processes import counts_and_walks, process_facts
 from fleetlens.operators.sandbox import filler_jobs, longest_idle
 from fleetlens.schemas import HOST, ROUND
 
@@ -26,9 +26,9 @@ def host_summary(host_rounds: DataFrame, proc_snapshots: DataFrame,
 
 def summary_of_facts(host_rounds: DataFrame, facts: DataFrame, sandbox_files: DataFrame) -> DataFrame:
     """``host_summary`` from ``process_facts``."""
-    counts = fact_counts(host_rounds, facts)
+    counts, walks = counts_and_walks(host_rounds, facts)
     fillers = filler_jobs(sandbox_files)
-    idle = longest_idle(counts, facts, sandbox_files)
+    idle = longest_idle(counts, walks, sandbox_files)
     reach = F.col("reachable")
     return (counts.join(fillers, HOST, "left").join(idle, HOST, "left")
             .select(*HOST, "reachable", "payloads",

@@ -78,6 +78,15 @@ def test_trees_of_usual_depth_are_dealt_and_written_once(spark, monkeypatch):
     assert written == ["forests/depths"]
 
 
+def test_pilot_walks_leave_processes_in_their_partitions(spark, large_tables, monkeypatch):
+    plans = []
+    monkeypatch.setattr(processes, "stored", lambda table, name: plans.append(plan_of(table)) or session.stored(table, name))
+    chain = [("c", AT, "h", i, i - 1, "u", "condor_starter" if i == 1 else "x") for i in range(1, 8)]
+    walks = processes.pilot_leaves(spark.createDataFrame(chain, PROC_SNAPSHOTS))
+    assert [(r["leaf_pid"], r["depth"]) for r in walks.collect()] == [(7, 6)]
+    assert len(plans) == 2 and all("SortMergeJoin" in p and "ENSURE_REQUIREMENTS" not in p for p in plans)
+
+
 def test_pilots_on_or_below_a_cycle_are_not_counted(spark):
     rows = [("c", AT, "h", pid, ppid, "u", cmd) for pid, ppid, cmd in (
         (1, 0, "init"), (2, 1, "condor_starter"), (3, 2, "sh"), (4, 3, "condor_starter"), (5, 4, "basf2 x"), (6, 5, "condor_starter"),
