@@ -2,10 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.schemas import HOST
+from fleetlens.session import stored
+
+
+def host_hash(seed: int) -> Column:
+    """64-bit hash of a host round; missing parts count too."""
+    return F.xxhash64(F.lit(seed), *HOST, *(F.col(c).isNull() for c in HOST))
+
+
+def numbered_hosts(table: DataFrame) -> tuple[DataFrame, Column]:
+    """The host rounds of ``table`` with a number ``host_no`` each, and the expression that gives it.
+
+    Steps that sort or join many rows of a host round can carry one number instead
+    of its names. Numbers are hashes; should two host rounds share one, others are taken.
+    """
+    hosts = table.select(*HOST).distinct()
+    for seed in count():
+        number = host_hash(seed)
+        hosts = stored(hosts.select(*HOST, number.alias("host_no")), "host_numbers")
+        if hosts.groupBy("host_no").count().where("count > 1").isEmpty():
+            return hosts, number
 
 
 def listed_hosts(host_rounds: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Process snapshots: tagging, per-host counts and pilot walks.
 
 All of them work on narrow facts about each process, so whole commands never
-cross the network. Facts are dealt by host round once; counts and walks then
-run where they are. A pilot's walk down its first children is a chain of joins
+cross the network. Facts are dealt by host round once, under a number that
+stands for the names of the host round; counts and walks then run where they are. A pilot's walk down its first children is a chain of joins
 with a table of first children: a machine's process table is never gathered,
 however crowded it is.
 """
@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import first_argument_dir, is_payload, is_pilot
-from fleetlens.operators.hosts import listed_hosts
+from fleetlens.operators.hosts import listed_hosts, numbered_hosts
 from fleetlens.schemas import HOST
 from fleetlens.session import joins_in_place, partitions_for, stored
 
@@ -66,12 +68,12 @@ def process_counts(proc_snapshots: DataFrame, profile: str | Column = "belle_met
     """
     tagged = proc_snapshots.select(*HOST, "pid", "owner", is_pilot("cmd").alias("is_pilot"),
                                    is_payload(profile, "cmd").alias("is_payload"))
-    return _tagged_counts(tagged, F.collect_set(F.when(F.col("is_payload"), F.col("owner"))).alias("payload_owners"))
+    return _tagged_counts(tagged, HOST, F.collect_set(F.when(F.col("is_payload"), F.col("owner"))).alias("payload_owners"))
 
 
-def _tagged_counts(tagged: DataFrame, *more: Column) -> DataFrame:
+def _tagged_counts(tagged: DataFrame, host: list[str], *more: Column) -> DataFrame:
     tagged = tagged.filter(F.col("is_pilot") | F.col("is_payload")).distinct()
-    return tagged.groupBy(*HOST).agg(
+    return tagged.groupBy(*host).agg(
         F.count_if("is_payload").alias("payloads"), F.count_if("is_pilot").alias("pilots"), *more)
 
 
@@ -86,24 +88,36 @@ def host_counts(host_rounds: DataFrame, proc_snapshots: DataFrame,
 
 
 @contextmanager
-def dealt_by_host(facts: DataFrame) -> Iterator[DataFrame]:
-    """``facts`` dealt by host round and kept on disk, for steps that leave them in their partitions."""
+def dealt_by_host(facts: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """``facts`` dealt by host round and kept on disk, for steps that leave them in their partitions.
+
+    They have a ``host_no`` in place of the names of their host round, which the second table holds.
+    """
+    hosts, number = numbered_hosts(facts)
+    # Without all its names a host round is unknown, and its processes have no relatives.
+    known = reduce(and_, (F.col(c).isNotNull() for c in HOST))
+    rest = [F.when(known, F.col(c)).alias(c) if c == "ppid" else c for c in facts.columns if c not in HOST]
     with joins_in_place(facts.sparkSession):
-        dealt = facts.repartition(partitions_for(facts), *HOST).persist(StorageLevel.DISK_ONLY)
+        dealt = facts.select(number.alias("host_no"), *rest).repartition(partitions_for(facts), "host_no").persist(StorageLevel.DISK_ONLY)
         try:
             # Once kept, later steps see how the rows are dealt and leave them there.
             dealt.count()
-            yield dealt
+            yield dealt, hosts
         finally:
             dealt.unpersist()
 
 
 def counts_and_walks(host_rounds: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``host_counts`` under the metrics profile and ``pilot_walks``, from one reading of ``process_facts``."""
-    with dealt_by_host(facts) as dealt:
-        counts = stored(_tagged_counts(dealt.select(*HOST, "pid", "is_pilot", "is_payload")), "process_counts")
+    with dealt_by_host(facts) as (dealt, hosts):
+        counts = stored(_tagged_counts(dealt.select("host_no", "pid", "is_pilot", "is_payload"), ["host_no"]), "process_counts")
         walks = walks_in_place(dealt)
-    return _listed_counts(host_rounds, counts), walks
+    return _listed_counts(host_rounds, _named(counts, hosts)), _named(walks, hosts)
+
+
+def _named(table: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``table`` with the names of its host rounds in place of their numbers."""
+    return table.join(hosts, "host_no").select(*HOST, *(c for c in table.columns if c != "host_no"))
 
 
 def _listed_counts(host_rounds: DataFrame, counts: DataFrame) -> DataFrame:
@@ -125,37 +139,38 @@ def pilot_walks(facts: DataFrame, max_depth: int = 32) -> DataFrame:
     moves; ``hit_cap`` marks walks stopped only by the cap. ``sandbox`` is the
     directory that the pilot's first child to name one names.
     """
-    with dealt_by_host(facts) as dealt:
-        return walks_in_place(dealt, max_depth)
+    with dealt_by_host(facts) as (dealt, hosts):
+        return _named(walks_in_place(dealt, max_depth), hosts)
 
 
 def walks_in_place(facts: DataFrame, max_depth: int = 32) -> DataFrame:
-    """``pilot_walks`` of facts that are ``dealt_by_host``.
+    """``pilot_walks`` of facts that are ``dealt_by_host``, with the numbers of their host rounds.
 
     All pilots move together. A pass makes MOVES moves with one table of first
     children, sorted once, and stores where the pilots are; only those that are
     still on their way take part in the next pass.
     """
-    # The pid comes first in join keys: sorting then seldom has to compare names of clouds and hosts.
-    children = facts.groupBy(F.col("ppid").alias("leaf_pid"), *HOST).agg(
-        F.min(F.struct("pid", "stops_walk")).alias("child"),
-        F.min(F.when(F.col("names_sandbox"), F.struct("pid", "sandbox"))).alias("named")).persist(StorageLevel.DISK_ONLY)
+    going = F.min(F.when(~F.col("stops_walk"), F.col("pid")))
+    children = facts.groupBy("host_no", F.col("ppid").alias("leaf_pid")).agg(
+        F.min("pid").alias("child"), (~going.eqNullSafe(F.min("pid"))).alias("child_stops"),
+    ).sortWithinPartitions("host_no", "leaf_pid").persist(StorageLevel.DISK_ONLY)
     children.count()
     child, has_payload = F.col("child"), F.col("has_payload")
     more = ~has_payload & child.isNotNull()
     moves = more & (F.col("depth") < max_depth)
 
     def move(pilots: DataFrame) -> DataFrame:
-        return pilots.join(children, ["leaf_pid", *HOST], "left").select(
-            *HOST, "pilot_pid", F.when(moves, child["pid"]).otherwise(F.col("leaf_pid")).alias("leaf_pid"),
+        return pilots.join(children, ["host_no", "leaf_pid"], "left").select(
+            "host_no", "pilot_pid", F.when(moves, child).otherwise(F.col("leaf_pid")).alias("leaf_pid"),
             (F.col("depth") + moves.cast("long")).alias("depth"),
-            F.when(moves, child["stops_walk"]).otherwise(has_payload).alias("has_payload"), (more & ~moves).alias("hit_cap"),
-            F.when(F.col("leaf_pid") == F.col("pilot_pid"), F.col("named.sandbox")).otherwise(F.col("sandbox")).alias("sandbox"),
-            moves.alias("moving"))
-
-    pilots = facts.filter("is_pilot").select(*HOST, "pid", "stops_walk").distinct().select(
-        *HOST, F.col("pid").alias("pilot_pid"), F.col("pid").alias("leaf_pid"), F.lit(0).cast("long").alias("depth"),
-        F.col("stops_walk").alias("has_payload"), F.lit(None).cast("string").alias("sandbox"))
+            F.when(moves, F.col("child_stops")).otherwise(has_payload).alias("has_payload"), (more & ~moves).alias("hit_cap"),
+            "sandbox", moves.alias("moving"))
+
+    named = facts.filter("names_sandbox").select("host_no", F.col("ppid").alias("leaf_pid"), F.struct("pid", "sandbox").alias("named"))
+    pilots = facts.filter("is_pilot").select("host_no", F.col("pid").alias("leaf_pid"), "stops_walk").join(
+        named, ["host_no", "leaf_pid"], "left").groupBy("host_no", "leaf_pid").agg(
+        F.min("stops_walk").alias("has_payload"), F.min("named").alias("named")).select(
+        "host_no", F.col("leaf_pid").alias("pilot_pid"), "leaf_pid", F.lit(0).cast("long").alias("depth"), "has_payload", "named.sandbox")
     arrived = None
     while True:
         for _ in range(MOVES):
@@ -167,7 +182,7 @@ def walks_in_place(facts: DataFrame, max_depth: int = 32) -> DataFrame:
         if pilots.isEmpty():
             children.unpersist()
             return arrived
-        pilots = pilots.repartition(children.rdd.getNumPartitions(), *HOST)
+        pilots = pilots.repartition(children.rdd.getNumPartitions(), "host_no")
 
 
 def pilot_leaves(proc_snapshots: DataFrame, max_depth: int = 32) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import first_word
-from fleetlens.operators.asof import running_sum
 from fleetlens.operators.hosts import listed_hosts
 
 # Length of a collection round in minutes and seconds, and the lateness limit.
@@ -126,18 +125,19 @@ def stall_episodes(idle_ages: DataFrame) -> DataFrame:
 
     ``idle_ages`` is ``pilot_idle_age``: one row per idle pilot and round. A
     pilot is (cloud, ip, pilot_pid); its idle rounds form one episode while
-    each comes exactly one round length after the previous one. The rank of
-    a round among the pilot's idle rounds is a running count bucketed by
-    day, and rounds whose time minus rank times the round length agree form
-    one episode. first_idle_s and last_idle_s show whether the stall grew.
+    each comes exactly one round length after the previous one: rounds whose
+    time minus rank times the round length agree. A pilot has one row a round
+    and lives for days, so its rounds are dealt, ranked and added up in one
+    place. first_idle_s and last_idle_s show whether the stall grew.
     """
-    pilot = ["cloud", "ip", "pilot_pid"]
-    ranked = running_sum(idle_ages, pilot, ["snapshot_ts"], F.lit(1), "rank",
-                         bucket=F.to_date("snapshot_ts"))
-    episode = (F.unix_seconds("snapshot_ts") - F.col("rank") * ROUND_S).alias("episode")
-    return (ranked.groupBy(*pilot, episode).agg(
+    # Led by a hash, pilots are seldom told apart by comparing names.
+    pilot = ["place", "cloud", "ip", "pilot_pid"]
+    placed = idle_ages.select(F.xxhash64(*pilot[1:]).alias("place"), *pilot[1:], "snapshot_ts", "idle_s")
+    rank = F.row_number().over(Window.partitionBy(*pilot).orderBy("snapshot_ts"))
+    ranked = placed.withColumn("episode", F.unix_seconds("snapshot_ts") - rank * ROUND_S)
+    return (ranked.groupBy(*pilot, "episode").agg(
         F.min("snapshot_ts").alias("start_ts"), F.max("snapshot_ts").alias("end_ts"),
         F.count(F.lit(1)).alias("rounds"),
         F.min_by("idle_s", "snapshot_ts").alias("first_idle_s"),
         F.max_by("idle_s", "snapshot_ts").alias("last_idle_s"))
-        .select(*pilot, "start_ts", "end_ts", "rounds", "first_idle_s", "last_idle_s"))
+        .select(*pilot[1:], "start_ts", "end_ts", "rounds", "first_idle_s", "last_idle_s"))

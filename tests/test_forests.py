@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import session
 from fleetlens.functions.columns import first_network_ip
-from fleetlens.operators import processes, trees
+from fleetlens.operators import hosts, processes, reports, trees
 from fleetlens.plans import fleet
 from fleetlens.schemas import PROC_SNAPSHOTS
 
@@ -87,6 +87,22 @@ def test_pilot_walks_leave_processes_in_their_partitions(spark, large_tables, mo
     assert len(plans) == 2 and all("SortMergeJoin" in p and "ENSURE_REQUIREMENTS" not in p for p in plans)
 
 
+def test_pilot_walks_carry_no_names_and_keep_hosts_apart_whose_numbers_clash(spark, large_tables, monkeypatch):
+    monkeypatch.setattr(hosts, "host_hash", lambda seed, exact=hosts.host_hash: exact(seed) if seed else F.lit(7).cast("long"))
+    plans = []
+    monkeypatch.setattr(processes, "stored", lambda table, name: plans.append(plan_of(table)) or session.stored(table, name))
+    rows = [("c", AT, ip, pid, pid - 1, "u", "condor_starter" if pid == 1 else "x")
+            for ip, last in (("g", 3), ("h", 2)) for pid in range(1, last + 1)]
+    walks = processes.pilot_leaves(spark.createDataFrame(rows, PROC_SNAPSHOTS))
+    assert {(r["ip"], r["leaf_pid"]) for r in walks.collect()} == {("g", 3), ("h", 2)}
+    assert all("cloud" not in p[:p.index("InMemoryRelation")] for p in plans)
+
+
+def test_stalls_are_dealt_once(spark, large_tables):
+    ages = spark.createDataFrame([("c", AT, "h", 7, 60)], "cloud string, snapshot_ts timestamp, ip string, pilot_pid bigint, idle_s bigint")
+    assert plan_of(reports.stall_episodes(ages)).count("Exchange hashpartitioning") == 1
+
+
 def test_pilots_on_or_below_a_cycle_are_not_counted(spark):
     rows = [("c", AT, "h", pid, ppid, "u", cmd) for pid, ppid, cmd in (
         (1, 0, "init"), (2, 1, "condor_starter"), (3, 2, "sh"), (4, 3, "condor_starter"), (5, 4, "basf2 x"), (6, 5, "condor_starter"),
