@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.processes import counts_and_walks, pilot_walks, process_facts
@@ -15,10 +15,16 @@ GROUPINGS = {
     "sandbox": HOST + ["sandbox"],
     "job": HOST + ["sandbox", "job_id"],
 }
+# A sandbox of a host round, led by a hash of it.
+SANDBOX = ["place", *HOST, "sandbox"]
 # Folders of pilots that announce filler jobs start with this text.
 FILLER_PILOT_PREFIX = "DIRAC"
 
 
+def _place() -> Column:
+    return F.xxhash64(*HOST, "sandbox").alias("place")
+
+
 def _newest_key():
     """Sort key of the newest file: greatest mtime, then smallest name."""
     return F.negative(F.unix_micros("mtime")), F.col("name")
@@ -36,8 +42,9 @@ def newest_files(sandbox_files: DataFrame, by: str = "pilot_dir", kind: str = "j
     keys = GROUPINGS[by]
     neg_mtime, name = _newest_key()
     rest = [c for c in FILE_COLUMNS if c not in keys]
+    # Led by a hash, groups are seldom told apart by comparing names.
     best = (sandbox_files.filter(F.col("kind") == kind)
-            .groupBy(*keys)
+            .groupBy(F.xxhash64(*keys).alias("place"), *keys)
             .agg(F.min(F.struct(neg_mtime.alias("k0"), name.alias("k1"),
                                 *[F.col(c) for c in rest])).alias("best")))
     return best.select(*[F.col(c) if c in keys else F.col(f"best.{c}").alias(c)
@@ -56,19 +63,23 @@ def filler_jobs(sandbox_files: DataFrame) -> DataFrame:
 
 def sandbox_activity(sandbox_files: DataFrame) -> DataFrame:
     """Per sandbox: its newest job description's job and that job's newest work
-    file time, and the newest pilot log time."""
+    file time, and the newest pilot log time.
+
+    Files are dealt by sandbox once. They are added up per job, then per sandbox,
+    where they are. ``place`` is a hash of the sandbox and its host round: sorted
+    by it first, rows are seldom told apart by comparing names.
+    """
     neg_mtime, name = _newest_key()
-    kind = F.col("kind")
-    per_sandbox = sandbox_files.groupBy(*HOST, "sandbox").agg(
-        F.min(F.when(kind == "jdl", F.struct(neg_mtime.alias("k0"), name.alias("k1"),
-                                             F.col("job_id")))).alias("jdl"),
-        F.max(F.when(kind == "pilot_log", F.col("mtime"))).alias("pilot_log_mtime"),
-    )
-    work = (sandbox_files.filter(kind == "work")
-            .groupBy(*HOST, "sandbox", "job_id").agg(F.max("mtime").alias("work_mtime")))
-    jobs = per_sandbox.select(*HOST, "sandbox", F.col("jdl.job_id").alias("job_id"),
-                              F.col("jdl").isNotNull().alias("has_jdl"), "pilot_log_mtime")
-    return jobs.join(work, HOST + ["sandbox", "job_id"], "left")
+    kind, job = F.col("kind"), F.col("job_id")
+    dealt = sandbox_files.select(_place(), *HOST, "sandbox", "kind", "job_id", "name", "mtime").repartition(*SANDBOX)
+    jobs = dealt.groupBy(*SANDBOX, "job_id").agg(
+        F.min(F.when(kind == "jdl", F.struct(neg_mtime.alias("k0"), name.alias("k1")))).alias("jdl"),
+        F.max(F.when(kind == "work", F.col("mtime"))).alias("work_mtime"),
+        F.max(F.when(kind == "pilot_log", F.col("mtime"))).alias("pilot_log_mtime"))
+    newest = F.struct("jdl", "job_id", F.when(job.isNotNull(), F.col("work_mtime")).alias("work_mtime"))
+    return jobs.groupBy(*SANDBOX).agg(
+        F.min(F.when(F.col("jdl").isNotNull(), newest)).alias("newest"), F.max("pilot_log_mtime").alias("pilot_log_mtime"),
+    ).select(*SANDBOX, "newest.job_id", F.col("newest").isNotNull().alias("has_jdl"), "pilot_log_mtime", "newest.work_mtime")
 
 
 def _age_s(mtime):
@@ -90,7 +101,7 @@ def idle_ages(walks: DataFrame, sandbox_files: DataFrame) -> DataFrame:
     """``pilot_idle_age`` from ``pilot_walks``."""
     idle = walks.filter(~F.col("has_payload"))
     activity = sandbox_activity(sandbox_files)
-    joined = idle.join(activity, HOST + ["sandbox"], "left")
+    joined = idle.withColumn("place", _place()).join(activity, SANDBOX, "left")
     idle_s = (F.when(F.col("has_jdl"), F.coalesce(_age_s(F.col("work_mtime")), F.lit(0)))
               .when(F.col("pilot_log_mtime").isNotNull(), _age_s(F.col("pilot_log_mtime")))
               .otherwise(F.lit(0)))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from fleetlens import session
 from fleetlens.functions.columns import first_network_ip
-from fleetlens.operators import hosts, processes, reports, trees
+from fleetlens.operators import hosts, processes, reports, sandbox, trees
 from fleetlens.plans import fleet
-from fleetlens.schemas import PROC_SNAPSHOTS
+from fleetlens.schemas import PROC_SNAPSHOTS, SANDBOX_FILES
 
 AT = dt.datetime(2026, 3, 6)
 
@@ -103,6 +103,19 @@ def test_stalls_are_dealt_once(spark, large_tables):
     assert plan_of(reports.stall_episodes(ages)).count("Exchange hashpartitioning") == 1
 
 
+def test_sandboxes_are_dealt_once(spark, large_tables):
+    def at(minute: int) -> dt.datetime:
+        return AT - dt.timedelta(minutes=minute)
+
+    # Made-up files: the newest job description names job 2; one without a job has no work files.
+    files = [("c", AT, "h", "/a", "p", "jdl", "1", "x", at(9), 1), ("c", AT, "h", "/a", "p", "jdl", "2", "y", at(8), 2),
+             ("c", AT, "h", "/a", "p", "work", "1", "w", at(1), None), ("c", AT, "h", "/a", "p", "work", "2", "w", at(5), None),
+             ("c", AT, "h", "/b", "p", "jdl", None, "x", at(9), 1), ("c", AT, "h", "/b", "p", "work", None, "w", at(3), None)]
+    activity = sandbox.sandbox_activity(spark.createDataFrame(files, SANDBOX_FILES))
+    assert plan_of(activity).count("Exchange hashpartitioning") == 1
+    assert {(r["sandbox"], r["job_id"], r["work_mtime"]) for r in activity.collect()} == {("/a", "2", at(5)), ("/b", None, None)}
+
+
 def test_pilots_on_or_below_a_cycle_are_not_counted(spark):
     rows = [("c", AT, "h", pid, ppid, "u", cmd) for pid, ppid, cmd in (
         (1, 0, "init"), (2, 1, "condor_starter"), (3, 2, "sh"), (4, 3, "condor_starter"), (5, 4, "basf2 x"), (6, 5, "condor_starter"),
