@@ -54,11 +54,13 @@ def newest_files(sandbox_files: DataFrame, by: str = "pilot_dir", kind: str = "j
 def filler_jobs(sandbox_files: DataFrame) -> DataFrame:
     """Per host round, filler jobs announced by the newest job description of each
     pilot directory; it sums lines, not files."""
-    newest = newest_files(
-        sandbox_files.filter(F.col("pilot_dir").startswith(FILLER_PILOT_PREFIX)),
-        by="pilot_dir", kind="jdl")
+    announced = sandbox_files.filter(F.col("pilot_dir").startswith(FILLER_PILOT_PREFIX) & (F.col("kind") == "jdl"))
+    neg_mtime, name = _newest_key()
+    # Of each file only what tells the newest one and its lines are moved.
+    newest = announced.groupBy(_place(), *HOST, "sandbox", "pilot_dir").agg(
+        F.min(F.struct(neg_mtime.alias("k0"), name.alias("k1"), "job_id", "filler_lines")).alias("newest"))
     return newest.groupBy(*HOST).agg(
-        F.sum(F.coalesce("filler_lines", F.lit(0))).cast("long").alias("fillers"))
+        F.sum(F.coalesce("newest.filler_lines", F.lit(0))).cast("long").alias("fillers"))
 
 
 def sandbox_activity(sandbox_files: DataFrame) -> DataFrame:

@@ -116,6 +116,12 @@ def test_sandboxes_are_dealt_once(spark, large_tables):
     assert {(r["sandbox"], r["job_id"], r["work_mtime"]) for r in activity.collect()} == {("/a", "2", at(5)), ("/b", None, None)}
 
 
+def test_filler_counts_move_only_what_they_need(spark):
+    files = [("c", AT, "h", "/a", "DIRAC_1", "jdl", "1", name, AT, lines) for name, lines in (("b", 5), ("a", 2))]
+    fillers = sandbox.filler_jobs(spark.createDataFrame(files, SANDBOX_FILES))
+    assert "kind, kind#" not in plan_of(fillers) and [r["fillers"] for r in fillers.collect()] == [2]
+
+
 def test_pilots_on_or_below_a_cycle_are_not_counted(spark):
     rows = [("c", AT, "h", pid, ppid, "u", cmd) for pid, ppid, cmd in (
         (1, 0, "init"), (2, 1, "condor_starter"), (3, 2, "sh"), (4, 3, "condor_starter"), (5, 4, "basf2 x"), (6, 5, "condor_starter"),
