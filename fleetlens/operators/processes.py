@@ -2,9 +2,10 @@
 
 All of them work on narrow facts about each process, so whole commands never
 cross the network. Facts are dealt by host round once, under a number that
-stands for the names of the host round; counts and walks then run where they are. A pilot's walk down its first children is a chain of joins
-with a table of first children: a machine's process table is never gathered,
-however crowded it is.
+stands for the names of the host round, and condensed to one table of pilots,
+payloads and first children; counts and walks then run where it is. A pilot's
+walk down its first children is a chain of joins with that table: a machine's
+process table is never gathered, however crowded it is.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def process_facts(proc_snapshots: DataFrame) -> DataFrame:
     names_sandbox = F.col("cmd").contains(SANDBOX_CHILD_TEXT)
     return proc_snapshots.select(
         *HOST, "pid", "ppid", is_pilot("cmd").alias("is_pilot"), is_payload("belle_metrics", "cmd").alias("is_payload"),
-        F.trim("cmd").contains(WALK_PAYLOAD_TEXT).alias("stops_walk"), names_sandbox.alias("names_sandbox"),
+        F.col("cmd").contains(WALK_PAYLOAD_TEXT).alias("stops_walk"), names_sandbox.alias("names_sandbox"),
         F.when(names_sandbox, first_argument_dir("cmd")).alias("sandbox"))
 
 
@@ -68,12 +69,12 @@ def process_counts(proc_snapshots: DataFrame, profile: str | Column = "belle_met
     """
     tagged = proc_snapshots.select(*HOST, "pid", "owner", is_pilot("cmd").alias("is_pilot"),
                                    is_payload(profile, "cmd").alias("is_payload"))
-    return _tagged_counts(tagged, HOST, F.collect_set(F.when(F.col("is_payload"), F.col("owner"))).alias("payload_owners"))
+    tagged = tagged.filter(F.col("is_pilot") | F.col("is_payload")).distinct()
+    return _counts(tagged, HOST, F.collect_set(F.when(F.col("is_payload"), F.col("owner"))).alias("payload_owners"))
 
 
-def _tagged_counts(tagged: DataFrame, host: list[str], *more: Column) -> DataFrame:
-    tagged = tagged.filter(F.col("is_pilot") | F.col("is_payload")).distinct()
-    return tagged.groupBy(*host).agg(
+def _counts(processes: DataFrame, host: list[str], *more: Column) -> DataFrame:
+    return processes.groupBy(*host).agg(
         F.count_if("is_payload").alias("payloads"), F.count_if("is_pilot").alias("pilots"), *more)
 
 
@@ -88,30 +89,45 @@ def host_counts(host_rounds: DataFrame, proc_snapshots: DataFrame,
 
 
 @contextmanager
-def dealt_by_host(facts: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """``facts`` dealt by host round and kept on disk, for steps that leave them in their partitions.
+def family_ties(facts: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """One row for each process that is a pilot, a payload or a parent, dealt by host round and kept on disk.
 
-    They have a ``host_no`` in place of the names of their host round, which the second table holds.
+    It tells what the process is, its first child, whether the walk stops there, and the sandbox
+    that its first child to name one names. Rows have a ``host_no`` in place of the names of their host
+    round, which the second table holds.
     """
     hosts, number = numbered_hosts(facts)
     # Without all its names a host round is unknown, and its processes have no relatives.
-    known = reduce(and_, (F.col(c).isNotNull() for c in HOST))
-    rest = [F.when(known, F.col(c)).alias(c) if c == "ppid" else c for c in facts.columns if c not in HOST]
+    known = reduce(and_, (F.col(c).isNotNull() for c in [*HOST, "ppid"]))
+    nothing, no = F.lit(None).cast("long"), F.lit(False)
+    # A process is seen twice: by its parent as a child, and by itself if it is counted.
+    as_child = F.struct(F.col("ppid").alias("pid"), F.col("pid").alias("child"), "stops_walk", no.alias("is_pilot"), no.alias("is_payload"),
+                        "names_sandbox", "sandbox")
+    as_itself = F.struct("pid", nothing.alias("child"), "stops_walk", "is_pilot", "is_payload",
+                         no.alias("names_sandbox"), F.lit(None).cast("string").alias("sandbox"))
+    counted = F.col("is_pilot") | F.col("is_payload")
+    seen = F.when(known & counted, F.array(as_child, as_itself)).when(known, F.array(as_child)).when(counted, F.array(as_itself))
+    child = F.col("child")
     with joins_in_place(facts.sparkSession):
-        dealt = facts.select(number.alias("host_no"), *rest).repartition(partitions_for(facts), "host_no").persist(StorageLevel.DISK_ONLY)
+        ties = facts.select(number.alias("host_no"), F.inline(seen)).repartition(partitions_for(facts), "host_no").groupBy("host_no", "pid").agg(
+            F.max("is_pilot").alias("is_pilot"), F.max("is_payload").alias("is_payload"), F.min(F.when(F.col("is_pilot"), F.col("stops_walk"))).alias("stops_walk"),
+            F.min(child).alias("child"), F.min(F.when(~F.col("stops_walk"), child)).alias("going"),
+            F.min(F.when(F.col("names_sandbox"), F.struct("child", "sandbox"))).alias("named"),
+        ).select("host_no", "pid", "is_pilot", "is_payload", "stops_walk", "child", (~F.col("going").eqNullSafe(child)).alias("child_stops"),
+                 "named.sandbox").sortWithinPartitions("host_no", "pid").persist(StorageLevel.DISK_ONLY)
         try:
-            # Once kept, later steps see how the rows are dealt and leave them there.
-            dealt.count()
-            yield dealt, hosts
+            # Once kept, later steps see how the rows are dealt and sorted and leave them there.
+            ties.count()
+            yield ties, hosts
         finally:
-            dealt.unpersist()
+            ties.unpersist()
 
 
 def counts_and_walks(host_rounds: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``host_counts`` under the metrics profile and ``pilot_walks``, from one reading of ``process_facts``."""
-    with dealt_by_host(facts) as (dealt, hosts):
-        counts = stored(_tagged_counts(dealt.select("host_no", "pid", "is_pilot", "is_payload"), ["host_no"]), "process_counts")
-        walks = walks_in_place(dealt)
+    with family_ties(facts) as (ties, hosts):
+        counts = stored(_counts(ties.filter("is_pilot or is_payload"), ["host_no"]), "process_counts")
+        walks = walks_in_place(ties)
     return _listed_counts(host_rounds, _named(counts, hosts)), _named(walks, hosts)
 
 
@@ -139,50 +155,43 @@ def pilot_walks(facts: DataFrame, max_depth: int = 32) -> DataFrame:
     moves; ``hit_cap`` marks walks stopped only by the cap. ``sandbox`` is the
     directory that the pilot's first child to name one names.
     """
-    with dealt_by_host(facts) as (dealt, hosts):
-        return _named(walks_in_place(dealt, max_depth), hosts)
+    with family_ties(facts) as (ties, hosts):
+        return _named(walks_in_place(ties, max_depth), hosts)
 
 
-def walks_in_place(facts: DataFrame, max_depth: int = 32) -> DataFrame:
-    """``pilot_walks`` of facts that are ``dealt_by_host``, with the numbers of their host rounds.
+def walks_in_place(ties: DataFrame, max_depth: int = 32) -> DataFrame:
+    """``pilot_walks`` along ``family_ties``, with the numbers of their host rounds.
 
-    All pilots move together. A pass makes MOVES moves with one table of first
-    children, sorted once, and stores where the pilots are; only those that are
-    still on their way take part in the next pass.
+    All pilots move together. A pass makes MOVES moves and stores where the pilots
+    are; only those that are still on their way take part in the next pass.
     """
-    going = F.min(F.when(~F.col("stops_walk"), F.col("pid")))
-    children = facts.groupBy("host_no", F.col("ppid").alias("leaf_pid")).agg(
-        F.min("pid").alias("child"), (~going.eqNullSafe(F.min("pid"))).alias("child_stops"),
-    ).sortWithinPartitions("host_no", "leaf_pid").persist(StorageLevel.DISK_ONLY)
-    children.count()
+    children = ties.filter("child is not null").select("host_no", F.col("pid").alias("leaf_pid"), "child", "child_stops")
     child, has_payload = F.col("child"), F.col("has_payload")
     more = ~has_payload & child.isNotNull()
     moves = more & (F.col("depth") < max_depth)
 
     def move(pilots: DataFrame) -> DataFrame:
-        return pilots.join(children, ["host_no", "leaf_pid"], "left").select(
+        return pilots.select(
             "host_no", "pilot_pid", F.when(moves, child).otherwise(F.col("leaf_pid")).alias("leaf_pid"),
             (F.col("depth") + moves.cast("long")).alias("depth"),
             F.when(moves, F.col("child_stops")).otherwise(has_payload).alias("has_payload"), (more & ~moves).alias("hit_cap"),
             "sandbox", moves.alias("moving"))
 
-    named = facts.filter("names_sandbox").select("host_no", F.col("ppid").alias("leaf_pid"), F.struct("pid", "sandbox").alias("named"))
-    pilots = facts.filter("is_pilot").select("host_no", F.col("pid").alias("leaf_pid"), "stops_walk").join(
-        named, ["host_no", "leaf_pid"], "left").groupBy("host_no", "leaf_pid").agg(
-        F.min("stops_walk").alias("has_payload"), F.min("named").alias("named")).select(
-        "host_no", F.col("leaf_pid").alias("pilot_pid"), "leaf_pid", F.lit(0).cast("long").alias("depth"), "has_payload", "named.sandbox")
-    arrived = None
+    # Pilots know their own first child, so their first move needs no join.
+    pilots = move(ties.filter("is_pilot").select(
+        "host_no", F.col("pid").alias("pilot_pid"), F.col("pid").alias("leaf_pid"), F.lit(0).cast("long").alias("depth"),
+        F.col("stops_walk").alias("has_payload"), "sandbox", "child", "child_stops"))
+    arrived, moved = None, 1
     while True:
-        for _ in range(MOVES):
-            pilots = move(pilots)
-        pilots = stored(pilots, "pilot_walks")
+        for _ in range(moved, MOVES):
+            pilots = move(pilots.join(children, ["host_no", "leaf_pid"], "left"))
+        pilots, moved = stored(pilots, "pilot_walks"), 0
         there = pilots.filter("not moving").drop("moving")
         arrived = there if arrived is None else arrived.unionByName(there)
         pilots = pilots.filter("moving").drop("moving", "hit_cap")
         if pilots.isEmpty():
-            children.unpersist()
             return arrived
-        pilots = pilots.repartition(children.rdd.getNumPartitions(), "host_no")
+        pilots = pilots.repartition(ties.rdd.getNumPartitions(), "host_no")
 
 
 def pilot_leaves(proc_snapshots: DataFrame, max_depth: int = 32) -> DataFrame:

@@ -56,8 +56,11 @@ def filler_jobs(sandbox_files: DataFrame) -> DataFrame:
     pilot directory; it sums lines, not files."""
     announced = sandbox_files.filter(F.col("pilot_dir").startswith(FILLER_PILOT_PREFIX) & (F.col("kind") == "jdl"))
     neg_mtime, name = _newest_key()
-    # Of each file only what tells the newest one and its lines are moved.
-    newest = announced.groupBy(_place(), *HOST, "sandbox", "pilot_dir").agg(
+    # Of each file only what tells the newest one and its lines are moved. Folders hold few
+    # descriptions, so adding them up before they are dealt would sort them twice for little.
+    folder = [*SANDBOX, "pilot_dir"]
+    dealt = announced.select(_place(), *HOST, "sandbox", "pilot_dir", "mtime", "name", "job_id", "filler_lines").repartition(*folder)
+    newest = dealt.groupBy(*folder).agg(
         F.min(F.struct(neg_mtime.alias("k0"), name.alias("k1"), "job_id", "filler_lines")).alias("newest"))
     return newest.groupBy(*HOST).agg(
         F.sum(F.coalesce("newest.filler_lines", F.lit(0))).cast("long").alias("fillers"))
@@ -117,15 +120,12 @@ def host_idle_max(host_rounds: DataFrame, proc_snapshots: DataFrame, sandbox_fil
     It is 0 when every pilot runs a payload under the metrics profile, which
     is also when no pilot needs walking.
     """
-    return longest_idle(*counts_and_walks(host_rounds, process_facts(proc_snapshots)), sandbox_files)
+    counts, walks = counts_and_walks(host_rounds, process_facts(proc_snapshots))
+    return with_longest_idle(counts.filter("reachable"), walks, sandbox_files).select(*HOST, "idle_s")
 
 
-def longest_idle(counts: DataFrame, walks: DataFrame, sandbox_files: DataFrame) -> DataFrame:
-    """``host_idle_max`` from the host counts and ``pilot_walks``."""
+def with_longest_idle(counts: DataFrame, walks: DataFrame, sandbox_files: DataFrame) -> DataFrame:
+    """The host counts with ``idle_s`` as in ``host_idle_max``, from ``pilot_walks``; NULL for hosts that did not answer."""
     ages = idle_ages(walks, sandbox_files).groupBy(*HOST).agg(F.max("idle_s").alias("max_idle"))
-    answered = counts.filter(F.col("reachable"))
-    return answered.join(ages, HOST, "left").select(
-        *HOST,
-        F.when(F.col("payloads") == F.col("pilots"), F.lit(0))
-        .otherwise(F.greatest(F.coalesce("max_idle", F.lit(0)), F.lit(0)))
-        .cast("long").alias("idle_s"))
+    longest = F.when(F.col("payloads") == F.col("pilots"), F.lit(0)).otherwise(F.greatest(F.coalesce("max_idle", F.lit(0)), F.lit(0)))
+    return counts.join(ages, HOST, "left").withColumn("idle_s", F.when(F.col("reachable"), longest).cast("long")).drop("max_idle")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import int_div, pct
 from fleetlens.operators.processes import counts_and_walks, process_facts
-from fleetlens.operators.sandbox import filler_jobs, longest_idle
+from fleetlens.operators.sandbox import filler_jobs, with_longest_idle
 from fleetlens.schemas import HOST, ROUND
 
 FIGURES = ["payload_jobs", "filler_jobs", "all_jobs", "cpus", "vms", "payload_ratio",
@@ -27,14 +27,11 @@ def host_summary(host_rounds: DataFrame, proc_snapshots: DataFrame,
 def summary_of_facts(host_rounds: DataFrame, facts: DataFrame, sandbox_files: DataFrame) -> DataFrame:
     """``host_summary`` from ``process_facts``."""
     counts, walks = counts_and_walks(host_rounds, facts)
-    fillers = filler_jobs(sandbox_files)
-    idle = longest_idle(counts, walks, sandbox_files)
-    reach = F.col("reachable")
-    return (counts.join(fillers, HOST, "left").join(idle, HOST, "left")
-            .select(*HOST, "reachable", "payloads",
-                    F.when(reach, F.coalesce("fillers", F.lit(0))).cast("long").alias("fillers"),
-                    "pilots", "cpus",
-                    F.when(reach, F.coalesce("idle_s", F.lit(0))).cast("long").alias("idle_s")))
+    hosts = with_longest_idle(counts, walks, sandbox_files)
+    return hosts.join(filler_jobs(sandbox_files), HOST, "left").select(
+        *HOST, "reachable", "payloads",
+        F.when(F.col("reachable"), F.coalesce("fillers", F.lit(0))).cast("long").alias("fillers"),
+        "pilots", "cpus", "idle_s")
 
 
 def _stalled(count_unreachable: bool) -> Column:

@@ -98,6 +98,18 @@ def test_pilot_walks_carry_no_names_and_keep_hosts_apart_whose_numbers_clash(spa
     assert all("cloud" not in p[:p.index("InMemoryRelation")] for p in plans)
 
 
+def test_pilot_walks_keep_only_pilots_payloads_and_parents(spark):
+    crowd = [("c", AT, "h", pid, 1, "root", "daemon") for pid in range(100, 600)]
+    jobs = [("c", AT, "h", 1, 0, "root", "init"), ("c", AT, "h", 10, 1, "u", "condor_starter"), ("c", AT, "h", 11, 10, "u", "sh /x/condor/run"),
+            ("c", AT, "h", 12, 11, "u", "basf2 x"), ("c", AT, "h", 13, 11, "u", "sleep 60")]
+    facts = processes.process_facts(spark.createDataFrame(crowd + jobs + jobs, PROC_SNAPSHOTS))
+    with processes.family_ties(facts) as (ties, _):
+        kept = {r["pid"]: (r["is_pilot"], r["is_payload"], r["child"], r["child_stops"], r["sandbox"]) for r in ties.collect()}
+        assert ties.count() == 5
+    assert kept == {0: (False, False, 1, False, None), 1: (False, False, 10, False, None), 10: (True, False, 11, False, "/x/condor"),
+                    11: (False, False, 12, True, None), 12: (False, True, None, False, None)}
+
+
 def test_stalls_are_dealt_once(spark, large_tables):
     ages = spark.createDataFrame([("c", AT, "h", 7, 60)], "cloud string, snapshot_ts timestamp, ip string, pilot_pid bigint, idle_s bigint")
     assert plan_of(reports.stall_episodes(ages)).count("Exchange hashpartitioning") == 1
